@@ -1,0 +1,51 @@
+"""Tables replaced atomically by writing versions.
+
+A versioned table writes each full version to a new folder below ``<root>/data`` and
+lists complete versions in ``<root>/_commits``. A version is committed only after its
+data is written, so readers, which take the highest committed version, never see a
+half-written table. A retried write goes to a new folder and commits again; readers
+take the newest commit of a version. Nothing is overwritten or deleted, so old
+versions stay as snapshots.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class VersionedTable:
+    def __init__(self, root: str):
+        self.root = root.rstrip("/")
+
+    def _latest_commit(self, spark: SparkSession, below: int | None = None):
+        try:
+            commits = spark.read.parquet(f"{self.root}/_commits")
+        except AnalysisException:
+            return None
+        if below is not None:
+            commits = commits.where(F.col("version") < below)
+        rows = commits.orderBy(F.col("version").desc(), F.col("committed_at").desc()).limit(1).collect()
+        return rows[0] if rows else None
+
+    def latest_version(self, spark: SparkSession, below: int | None = None) -> int | None:
+        commit = self._latest_commit(spark, below)
+        return None if commit is None else commit["version"]
+
+    def read(self, spark: SparkSession, below: int | None = None) -> DataFrame | None:
+        """The latest committed version (below ``below`` when given); None when there is none."""
+        commit = self._latest_commit(spark, below)
+        return None if commit is None else spark.read.parquet(commit["path"])
+
+    def commit(self, spark: SparkSession, df: DataFrame, version: int) -> DataFrame:
+        """Write ``df`` as ``version`` to a new folder, then record it as complete; return it read back."""
+        path = f"{self.root}/data/version={int(version)}/write-{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(path)
+        record = spark.createDataFrame([(int(version), path)], "version long, path string").withColumn(
+            "committed_at", F.current_timestamp()
+        )
+        record.write.mode("append").parquet(f"{self.root}/_commits")
+        return spark.read.parquet(path)
