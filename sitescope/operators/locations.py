@@ -129,3 +129,77 @@ def rank_within(df: DataFrame, group: str, k: int | None = None) -> DataFrame:
     if k is not None:
         ranked = ranked.where(F.col("rank") <= k)
     return ranked
+
+
+def location_sentiment(businesses: DataFrame, business_rollup: DataFrame) -> DataFrame:
+    """Mean positive probability over all reviews of each location's businesses.
+
+    Reviews are first rolled up per business (count and sum), then spread over the
+    business's locations and summed, so each review weighs the same and the join
+    carries one row per business instead of one per review.
+    """
+    per_business = business_rollup.select("business_id", "review_count", "sum_probability")
+    return (
+        located_categories(businesses)
+        .join(per_business, "business_id", "left")
+        .groupBy("postal_code", "category")
+        .agg(
+            F.coalesce(F.sum("review_count"), F.lit(0)).cast("bigint").alias("review_count"),
+            F.sum("sum_probability").alias("sum_probability"),
+        )
+        .withColumn(
+            "sentiment",
+            F.when(F.col("review_count") > 0, F.col("sum_probability") / F.col("review_count")).cast("double"),
+        )
+        .drop("sum_probability")
+    )
+
+
+def most_frequent(df: DataFrame, keys: list[str], value: str, alias: str) -> DataFrame:
+    """Per ``keys``: the most frequent non-NULL ``value``, ties to the smallest."""
+    counts = df.where(F.col(value).isNotNull()).groupBy(*keys, value).agg(F.count(F.lit(1)).alias("__n"))
+    best = F.min(F.struct((-F.col("__n")).alias("neg"), F.col(value).alias("v")))
+    return counts.groupBy(*keys).agg(best.alias("__best")).select(*keys, F.col("__best.v").alias(alias))
+
+
+# Weights of the location score: affordability is reported but does not count.
+RANK_WEIGHTS = {"sentiment": 1.0, "affordability": 0.0, "accessibility": 1.0, "availability": 1.0}
+
+
+def location_rank(
+    businesses: DataFrame,
+    business_rollup: DataFrame,
+    affordability: DataFrame,
+    highest_pop: DataFrame,
+    weights: dict[str, float] | None = None,
+) -> DataFrame:
+    """The business_rank table: scaled dimensions, combined score and rank per location."""
+    weights = weights or RANK_WEIGHTS
+    keys = ["postal_code", "category"]
+    rows = located_categories(businesses, "city", "state")
+    places = most_frequent(rows, keys, "city", "city").join(most_frequent(rows, keys, "state", "state"), keys, "left")
+    raw = (
+        raw_dimensions(businesses, affordability)
+        .join(location_sentiment(businesses, business_rollup), keys, "left")
+        .join(places, keys, "left")
+        .join(highest_pop.select(F.col("zipcode").alias("postal_code"), "highest_pop"), "postal_code", "left")
+        .withColumn("business_count", F.col("availability").cast("bigint"))
+    )
+    scaled = scale_within(raw, "category", DIMENSIONS, invert=LOWER_IS_BETTER)
+    scored = composite_score(scaled, weights)
+    ranked = rank_within(scored, "category")
+    return ranked.select(
+        "postal_code",
+        F.col("category").alias("categories"),
+        "city",
+        "state",
+        F.coalesce(F.col("review_count"), F.lit(0)).cast("bigint").alias("review_count"),
+        "business_count",
+        "sentiment",
+        "affordability",
+        "accessibility",
+        "availability",
+        "highest_pop",
+        "score",
+        F.col("rank").cast("int").alias("rank"),
+    )
