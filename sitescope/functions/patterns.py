@@ -20,7 +20,7 @@ def like_pattern(term: Column) -> Column:
 
 def category_matches(categories: Column, term: Column) -> Column:
     """Case-insensitive substring pattern match of ``term`` in ``categories``."""
-    return F.lower(categories).like(like_pattern(term))
+    return F.like(F.lower(categories), like_pattern(term))
 
 
 def literal_probe(term: Column, width: int = 3) -> Column:
@@ -43,6 +43,6 @@ def text_grams(text: Column, width: int = 3) -> Column:
     n = F.length(low)
     grams = F.when(
         n >= width,
-        F.transform(F.sequence(F.lit(1), n - (width - 1)), lambda i: F.substring(low, i, width)),
+        F.transform(F.sequence(F.lit(1), n - (width - 1)), lambda i: low.substr(i, F.lit(width))),
     ).otherwise(F.array().cast("array<string>"))
     return F.array_distinct(F.concat(F.array(F.lit("")), grams))
