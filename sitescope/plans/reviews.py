@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sitescope.operators import reviews as rv
 from sitescope.operators import vocabulary as voc
@@ -138,3 +137,9 @@ SELECT business_id, count(*) AS reviews, min(date) AS first_date, max(date) AS l
 FROM r WHERE business_id NOT IN (SELECT business_id FROM businesses WHERE business_id IS NOT NULL)
 GROUP BY business_id
 """
+
+
+def approx_ngram_vocabulary(spark: SparkSession, data_dir: str, size: int = voc.VOCABULARY_SIZE,
+                            error: float = voc.APPROX_ERROR) -> DataFrame:
+    """An approximate vocabulary within a stated count error, for very large review sets."""
+    return voc.approx_vocabulary(_stacked(spark, data_dir), size, error)

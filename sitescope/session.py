@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -29,15 +30,19 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir`` (or the context's checkpoint dir).
 
     Jobs keep models, lineage cuts and their default outputs below it, so that every
-    executor sees them. It is an error to run such a job without one.
+    executor sees them. On a cluster it is an error to run such a job without one; a
+    local-mode session, whose executors share the driver's file system, gets a new
+    folder of its own.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; name a folder that every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; name a folder that every executor can reach")
+        root = tempfile.mkdtemp(prefix="sitescope-checkpoints-")
+        spark.conf.set("spark.checkpoint.dir", root)
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -47,5 +52,10 @@ def fresh_path(spark: SparkSession, kind: str) -> str:
 
 
 def cut_lineage(df):
-    """Materialise ``df`` in the shared checkpoint folder and return the truncated frame."""
+    """Materialise ``df`` in the shared checkpoint folder and return the truncated frame.
+
+    The data survives the loss of the executors that computed it, and later plans read
+    it instead of recomputing its lineage.
+    """
+    checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)

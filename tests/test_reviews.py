@@ -93,3 +93,27 @@ def test_term_counts_and_tfidf_agree_with_brute_force(spark, sf0001):
     }
     assert tfidf.keys() == want.keys()
     assert all(abs(tfidf[k] - want[k]) < 1e-9 for k in want)
+
+
+@pytest.mark.parametrize("error", [0.0001, 0.002])
+def test_approx_vocabulary_bounds(spark, sf001, error):
+    stacked = q._stacked(spark, sf001).repartition(6)
+    size = 300
+    exact = {(r.n, r.term): r.occurrences for r in voc.gram_occurrences(stacked).collect()}
+    totals = {}
+    for (n, _), c in exact.items():
+        totals[n] = totals.get(n, 0) + c
+    got = {(r.n, r.term): r.estimated_count for r in voc.approx_vocabulary(stacked, size=size, error=error).collect()}
+    for n in (1, 2, 3):
+        slack = error * totals[n]
+        counts = sorted((c for (m, _), c in exact.items() if m == n), reverse=True)
+        cutoff = counts[size - 1] if len(counts) >= size else 0
+        returned = {t for (m, t) in got if m == n}
+        assert len(returned) == min(size, len(counts))
+        for t in returned:
+            c = exact[(n, t)]
+            assert c <= got[(n, t)] <= c + slack
+            assert c >= cutoff - slack
+        for (m, t), c in exact.items():
+            if m == n and c > cutoff + slack:
+                assert t in returned
