@@ -16,7 +16,7 @@ def business_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_skip_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Skipped feed lines per reason."""
+    """Skipped feed lines per reason: empty, short (fewer than four fields) or header."""
     return fd.skipped_lines(read_table(spark, data_dir, "business_feed"))
 
 
@@ -38,3 +38,4 @@ def business_feed_latest(spark: SparkSession, data_dir: str, table_root: str | N
     root = table_root or fresh_path(spark, "business_positions")
     current = apply_feed(spark, root, business_feed_parse(spark, data_dir))
     return current.select("key", "name", "longitude", "latitude", "lines")
+

@@ -143,3 +143,15 @@ def approx_ngram_vocabulary(spark: SparkSession, data_dir: str, size: int = voc.
                             error: float = voc.APPROX_ERROR) -> DataFrame:
     """An approximate vocabulary within a stated count error, for very large review sets."""
     return voc.approx_vocabulary(_stacked(spark, data_dir), size, error)
+
+
+def review_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Review rows unusable for training or scoring, once each: blank text or stars outside 1 to 5."""
+    _, invalid = rv.review_ingest(_reviews(spark, data_dir))
+    return invalid
+
+
+REVIEW_QUARANTINE_SQL = """
+SELECT DISTINCT * FROM reviews
+WHERE NOT coalesce(text IS NOT NULL AND regexp_matches(text, '[^ \\t\\n\\r\\x0b\\x0c]') AND stars IN (1, 2, 3, 4, 5), false)
+"""
