@@ -173,27 +173,49 @@ def location_rank(
     highest_pop: DataFrame,
     weights: dict[str, float] | None = None,
 ) -> DataFrame:
-    """The business_rank table: scaled dimensions, combined score and rank per location."""
+    """The business_rank table: scaled dimensions, combined score and rank per location.
+
+    One aggregation over the located business categories gives business count,
+    distance to the zip code's centre and the review sums of each location; the
+    business roll-up and the centres are one row per key, so the joins cannot fan out.
+    """
     weights = weights or RANK_WEIGHTS
     keys = ["postal_code", "category"]
-    rows = located_categories(businesses, "city", "state")
+    rows = located_categories(businesses, "city", "state", "latitude", "longitude")
+    per_business = business_rollup.select("business_id", "review_count", "sum_probability")
+    dist = haversine_km(F.col("latitude"), F.col("longitude"), F.col("centre_lat"), F.col("centre_lon"))
+    measures = (
+        rows.join(zip_centres(businesses), "postal_code", "left")
+        .join(per_business, "business_id", "left")
+        .withColumn("km", F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(), dist))
+        .groupBy(*keys)
+        .agg(
+            F.count(F.lit(1)).alias("business_count"),
+            F.avg("km").alias("accessibility"),
+            F.coalesce(F.sum("review_count"), F.lit(0)).cast("bigint").alias("review_count"),
+            F.sum("sum_probability").alias("sum_probability"),
+        )
+        .withColumn("availability", F.col("business_count").cast("double"))
+        .withColumn(
+            "sentiment",
+            F.when(F.col("review_count") > 0, F.col("sum_probability") / F.col("review_count")).cast("double"),
+        )
+    )
     places = most_frequent(rows, keys, "city", "city").join(most_frequent(rows, keys, "state", "state"), keys, "left")
+    income = affordability.select(F.col("zipcode").alias("postal_code"), F.col("mean_income").alias("affordability"))
     raw = (
-        raw_dimensions(businesses, affordability)
-        .join(location_sentiment(businesses, business_rollup), keys, "left")
+        measures.join(income, "postal_code", "left")
         .join(places, keys, "left")
         .join(highest_pop.select(F.col("zipcode").alias("postal_code"), "highest_pop"), "postal_code", "left")
-        .withColumn("business_count", F.col("availability").cast("bigint"))
     )
     scaled = scale_within(raw, "category", DIMENSIONS, invert=LOWER_IS_BETTER)
-    scored = composite_score(scaled, weights)
-    ranked = rank_within(scored, "category")
+    ranked = rank_within(composite_score(scaled, weights), "category")
     return ranked.select(
         "postal_code",
         F.col("category").alias("categories"),
         "city",
         "state",
-        F.coalesce(F.col("review_count"), F.lit(0)).cast("bigint").alias("review_count"),
+        "review_count",
         "business_count",
         "sentiment",
         "affordability",

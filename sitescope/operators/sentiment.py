@@ -29,6 +29,10 @@ REG_PARAM = 0.0001
 ELASTIC_NET = 1.0
 MAX_ITER = 100
 TOLERANCE = 1e-6
+# Each optimizer step is one pass over the training rows and one aggregation of a
+# gradient as long as the feature vector; partitions far below this size only add
+# per-step scheduling and gradient traffic.
+TRAIN_ROWS_PER_PARTITION = 100_000
 
 
 def text_stages(orders=NGRAM_ORDERS) -> list:
@@ -75,7 +79,8 @@ def fit_sentiment_model(
             weighted = counted
             for idf in idfs:
                 weighted = idf.transform(weighted)
-            features = assembler.transform(weighted).select("label", "features").persist(StorageLevel.MEMORY_AND_DISK)
+            features = assembler.transform(weighted).select("label", "features")
+            features = _right_sized(features).persist(StorageLevel.MEMORY_AND_DISK)
             try:
                 lr = LogisticRegression(
                     featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_param,
@@ -91,6 +96,14 @@ def fit_sentiment_model(
     return PipelineModel(text_stages(orders) + counters + idfs + [assembler, lr])
 
 
+def _right_sized(df: DataFrame) -> DataFrame:
+    """Coalesce to about TRAIN_ROWS_PER_PARTITION rows per partition, never splitting further."""
+    rows = df.count()
+    target = max(1, -(-rows // TRAIN_ROWS_PER_PARTITION))
+    current = df.rdd.getNumPartitions()
+    return df.coalesce(target) if target < current else df
+
+
 def positive_probability(col: str = "probability"):
     """Element 1 of the class probability vector: the probability of a positive review."""
     return vector_to_array(F.col(col))[1]

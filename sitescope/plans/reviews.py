@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitescope.operators import reviews as rv
 from sitescope.operators import vocabulary as voc
+from sitescope.session import cut_lineage
 from sitescope.sources.tables import read_table
 
 
@@ -108,7 +109,8 @@ def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = rv.prepare_reviews(_reviews(spark, data_dir))
     stacked = rv.review_ngrams(prepared)
     vocab = voc.vocabulary(stacked)
-    counts = voc.term_counts(stacked, vocab)
+    # The counts feed both the document frequencies and the features: written once, read twice.
+    counts = cut_lineage(voc.term_counts(stacked, vocab))
     idf = voc.inverse_document_frequency(counts, vocab, prepared.count())
     return voc.tfidf_features(counts, idf, voc.feature_offsets(vocab))
 

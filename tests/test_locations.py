@@ -76,3 +76,46 @@ def test_negative_keywords_match_brute_force(spark, sf0001):
         ranked = sorted(counts[loc].items(), key=lambda kv: (-kv[1], kv[0]))[:5]
         assert got[loc].negative_reviews == n
         assert got[loc].keywords == [w for w, _ in ranked]
+
+
+def test_business_rank_equals_composition_of_measures(spark, sf0001):
+    from sitescope.plans import businesses as bq
+    from sitescope.plans import demographics as dq
+
+    def keys(r):
+        return (r.postal_code, r.category)
+
+    avail = {keys(r): r.business_count for r in bq.location_availability(spark, sf0001).collect()}
+    access = {keys(r): r.mean_km for r in bq.location_accessibility(spark, sf0001).collect()}
+    senti = {keys(r): r for r in q.location_sentiment(spark, sf0001).collect()}
+    income = {r.zipcode: r.mean_income for r in dq.location_affordability(spark, sf0001).collect()}
+    pop = {r.zipcode: r.highest_pop for r in dq.location_highest_pop(spark, sf0001).collect()}
+    raw = {
+        k: {"sentiment": senti[k].sentiment, "affordability": income.get(k[0]), "accessibility": access[k], "availability": float(n)}
+        for k, n in avail.items()
+    }
+    cats = defaultdict(list)
+    for k in raw:
+        cats[k[1]].append(k)
+    scaled = {k: {} for k in raw}
+    for cat, ks in cats.items():
+        for dim in ("sentiment", "affordability", "accessibility", "availability"):
+            vals = [raw[k][dim] for k in ks if raw[k][dim] is not None]
+            for k in ks:
+                x = raw[k][dim]
+                if x is None:
+                    v = None
+                elif max(vals) == min(vals):
+                    v = 0.5
+                else:
+                    v = (x - min(vals)) / (max(vals) - min(vals))
+                if v is not None and dim != "sentiment":
+                    v = 1 - v
+                scaled[k][dim] = v
+    got = {(r.postal_code, r.categories): r for r in q.business_rank(spark, sf0001).collect()}
+    assert got.keys() == raw.keys()
+    for k, r in got.items():
+        assert r.review_count == senti[k].review_count and r.business_count == avail[k]
+        assert r.highest_pop == pop.get(k[0])
+        for dim in ("sentiment", "affordability", "accessibility", "availability"):
+            assert (r[dim] is None and scaled[k][dim] is None) or r[dim] == pytest.approx(scaled[k][dim], abs=1e-9)
