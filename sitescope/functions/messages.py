@@ -24,7 +24,8 @@ def message_text(value: Column) -> Column:
 def parsed_object(text: Column) -> Column:
     """The text as a VARIANT when it holds one JSON object, else NULL."""
     v = F.try_parse_json(text)
-    is_object = F.schema_of_variant(v).startswith("OBJECT") & F.rtrim(text).endswith("}")
+    # The parser stops after the first value; a closing brace last rules out trailing text.
+    is_object = F.schema_of_variant(v).startswith("OBJECT") & text.rlike(r"\}\s*$")
     return F.when(is_object, v)
 
 

@@ -73,24 +73,22 @@ def _dedup_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState)
         state.remove()
         return
     rows = pd.concat(list(batches), ignore_index=True)
-    candidates = rows[["timestamp", "partition", "offset", *DEDUP_FIELDS]].rename(columns={"timestamp": "first_seen"})
+    first = rows.sort_values(["timestamp", "partition", "offset"], kind="mergesort").iloc[0]
+    best = (pd.Timestamp(first["timestamp"]).to_pydatetime(), int(first["partition"]), int(first["offset"]),
+            *[_nullable(first[c]) for c in DEDUP_FIELDS])
     copies = len(rows)
     if state.exists:
         held = state.get
-        candidates = pd.concat(
-            [candidates, pd.DataFrame([held[:-1]], columns=list(candidates.columns))], ignore_index=True
-        )
         copies += int(held[-1])
-    best = candidates.sort_values(["first_seen", "partition", "offset"], kind="mergesort").iloc[0]
-    new_state = tuple(_nullable(best[c]) for c in candidates.columns) + (copies,)
-    state.update(new_state)
-    first_ms = int(pd.Timestamp(best["first_seen"]).value // 1_000_000)
-    watermark = state.getCurrentWatermarkMs()
-    state.setTimeoutTimestamp(max(first_ms + RETRY_HORIZON_MS, watermark + 1))
+        if tuple(held[:3]) <= best[:3]:
+            best = tuple(held[:-1])
+    state.update(best + (copies,))
+    first_ms = int(pd.Timestamp(best[0]).value // 1_000_000)
+    state.setTimeoutTimestamp(max(first_ms + RETRY_HORIZON_MS, state.getCurrentWatermarkMs() + 1))
+    business_id, star, text, event_time = best[3:]
     yield pd.DataFrame([{
-        "review_id": key[0], "business_id": _nullable(best["business_id"]),
-        "star": _nullable(best["star"]), "text": _nullable(best["text"]),
-        "event_time": _nullable(best["event_time"]), "first_seen": best["first_seen"], "copies": copies,
+        "review_id": key[0], "business_id": business_id, "star": star, "text": text,
+        "event_time": event_time, "first_seen": best[0], "copies": copies,
     }])
 
 

@@ -23,18 +23,19 @@ def test_decode_rules(spark):
         b'{"review_id":"r2","star":"4","text":5,"date":"2026-11-02"}',
         b'{"review_id":"r3","star":4.0,"extra":[1,2]}',
         b'{bad', b'key=value', None, b'\xff\xfe{}', b'[1,2]', b'{"review_id":"r4","text":null,"star":null}',
+        b'{"review_id":"r5"}\n', b'{"review_id":"r6"} trailing',
     ]
     df = pytest.importorskip("pyspark").sql.SparkSession.getActiveSession().createDataFrame(
         [(0, i, v) for i, v in enumerate(values)], "partition int, offset long, value binary"
     )
     got = {r.offset: r for r in msg.decode_messages(df).collect()}
-    assert set(got) == {0, 1, 2, 8}
+    assert set(got) == {0, 1, 2, 8, 9}
     assert got[0].text == "café ok" and got[0].star == 4 and str(got[0].event_time) == "2026-11-02 10:00:00"
     assert got[1].star is None and got[1].text is None and got[1].event_time is None and got[1].business_id is None
     assert got[2].star is None
     assert got[8].text is None and got[8].star is None
     rejected = {r.offset for r in msg.rejected_messages(df).collect()}
-    assert rejected == {3, 4, 5, 6, 7}
+    assert rejected == {3, 4, 5, 6, 7, 10}
 
 
 def test_decode_stream_equals_batch_and_restart_adds_nothing(spark, sf001, scratch_dir):
