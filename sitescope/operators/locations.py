@@ -42,14 +42,7 @@ def zip_centres(businesses: DataFrame) -> DataFrame:
 
 def location_accessibility(businesses: DataFrame) -> DataFrame:
     """Mean great-circle distance from a location's businesses to its zip code's centre."""
-    rows = located_categories(businesses, "latitude", "longitude")
-    dist = haversine_km(F.col("latitude"), F.col("longitude"), F.col("centre_lat"), F.col("centre_lon"))
-    return (
-        rows.join(zip_centres(businesses), "postal_code", "left")
-        .withColumn("km", F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(), dist))
-        .groupBy("postal_code", "category")
-        .agg(F.count("km").alias("located"), F.avg("km").alias("mean_km"))
-    )
+    return location_measures(businesses).select("postal_code", "category", "located", "mean_km")
 
 
 def scale_within(df: DataFrame, group: str, columns: list[str], invert: set[str] = frozenset()) -> DataFrame:
@@ -73,18 +66,33 @@ def scale_within(df: DataFrame, group: str, columns: list[str], invert: set[str]
     return out.drop(*[f"__min_{c}" for c in columns], *[f"__max_{c}" for c in columns])
 
 
+def location_measures(businesses: DataFrame, business_rollup: DataFrame | None = None) -> DataFrame:
+    """Business count, mean distance to the zip code's centre and review sums of every location.
+
+    One aggregation over the located business categories. The centres and the business
+    roll-up are one row per key, so their joins cannot fan out.
+    """
+    rows = located_categories(businesses, "latitude", "longitude").join(zip_centres(businesses), "postal_code", "left")
+    sums = []
+    if business_rollup is not None:
+        rows = rows.join(business_rollup.select("business_id", "review_count", "sum_probability"), "business_id", "left")
+        sums = [
+            F.coalesce(F.sum("review_count"), F.lit(0)).cast("bigint").alias("review_count"),
+            F.sum("sum_probability").alias("sum_probability"),
+        ]
+    dist = haversine_km(F.col("latitude"), F.col("longitude"), F.col("centre_lat"), F.col("centre_lon"))
+    rows = rows.withColumn("km", F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(), dist))
+    return rows.groupBy("postal_code", "category").agg(
+        F.count(F.lit(1)).alias("business_count"), F.count("km").alias("located"), F.avg("km").alias("mean_km"), *sums
+    )
+
+
 def raw_dimensions(businesses: DataFrame, affordability: DataFrame) -> DataFrame:
     """Raw affordability, accessibility and availability of every location."""
-    avail = location_availability(businesses)
-    access = location_accessibility(businesses).select("postal_code", "category", F.col("mean_km").alias("accessibility"))
     income = affordability.select(F.col("zipcode").alias("postal_code"), F.col("mean_income").alias("affordability"))
-    return (
-        avail.join(access, ["postal_code", "category"], "left")
-        .join(income, "postal_code", "left")
-        .select(
-            "postal_code", "category", "affordability", "accessibility",
-            F.col("business_count").cast("double").alias("availability"),
-        )
+    return location_measures(businesses).join(income, "postal_code", "left").select(
+        "postal_code", "category", "affordability", F.col("mean_km").alias("accessibility"),
+        F.col("business_count").cast("double").alias("availability"),
     )
 
 
@@ -173,29 +181,14 @@ def location_rank(
     highest_pop: DataFrame,
     weights: dict[str, float] | None = None,
 ) -> DataFrame:
-    """The business_rank table: scaled dimensions, combined score and rank per location.
-
-    One aggregation over the located business categories gives business count,
-    distance to the zip code's centre and the review sums of each location; the
-    business roll-up and the centres are one row per key, so the joins cannot fan out.
-    """
+    """The business_rank table: scaled dimensions, combined score and rank per location."""
     weights = weights or RANK_WEIGHTS
     keys = ["postal_code", "category"]
-    rows = located_categories(businesses, "city", "state", "latitude", "longitude")
-    per_business = business_rollup.select("business_id", "review_count", "sum_probability")
-    dist = haversine_km(F.col("latitude"), F.col("longitude"), F.col("centre_lat"), F.col("centre_lon"))
+    rows = located_categories(businesses, "city", "state")
     measures = (
-        rows.join(zip_centres(businesses), "postal_code", "left")
-        .join(per_business, "business_id", "left")
-        .withColumn("km", F.when(F.col("latitude").isNotNull() & F.col("longitude").isNotNull(), dist))
-        .groupBy(*keys)
-        .agg(
-            F.count(F.lit(1)).alias("business_count"),
-            F.avg("km").alias("accessibility"),
-            F.coalesce(F.sum("review_count"), F.lit(0)).cast("bigint").alias("review_count"),
-            F.sum("sum_probability").alias("sum_probability"),
-        )
+        location_measures(businesses, business_rollup)
         .withColumn("availability", F.col("business_count").cast("double"))
+        .withColumnRenamed("mean_km", "accessibility")
         .withColumn(
             "sentiment",
             F.when(F.col("review_count") > 0, F.col("sum_probability") / F.col("review_count")).cast("double"),
