@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from sitescope.functions.text import CLEAN_SQL
 from sitescope.operators.reviews import NGRAM_ORDERS, stack_ngrams
-from sitescope.operators.vocabulary import MIN_DOC_FREQ, VOCABULARY_SIZE, vocabulary
+from sitescope.operators.vocabulary import MIN_DOC_FREQ, VOCABULARY_SIZE, approx_vocabulary, vocabulary
 
 REG_PARAM = 0.0001
 ELASTIC_NET = 1.0
@@ -51,16 +51,28 @@ def fit_sentiment_model(
     min_doc_freq: int = MIN_DOC_FREQ,
     reg_param: float = REG_PARAM,
     max_iter: int = MAX_ITER,
+    vocabulary_error: float | None = None,
 ) -> PipelineModel:
-    """Fit the model on ``train`` (columns review_id, text, target)."""
+    """Fit the model on ``train`` (columns review_id, text, target).
+
+    With ``vocabulary_error`` the vocabulary is the approximate one (counts within that
+    share of all grams), whose shuffle does not grow with the number of distinct grams;
+    use it when the train half is too large to count every distinct n-gram exactly.
+    """
     prefix = PipelineModel(text_stages(orders))
     grams = prefix.transform(train.select("review_id", "text", F.col("target").cast("double").alias("label")))
     grams = grams.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        vocab = vocabulary(stack_ngrams(grams, orders), vocabulary_size, orders)
+        stacked = stack_ngrams(grams, orders)
+        if vocabulary_error is None:
+            vocab = vocabulary(stacked, vocabulary_size, orders)
+        else:
+            vocab = approx_vocabulary(stacked, vocabulary_size, vocabulary_error, orders).withColumnRenamed(
+                "estimated_count", "occurrences"
+            )
         # The vocabulary is bounded by orders x vocabulary_size terms, so it may live on the driver.
         terms = {n: [] for n in orders}
-        for row in vocab.orderBy("n", "term_index").collect():
+        for row in vocab.orderBy("n", F.col("occurrences").desc(), "term").collect():
             terms[row["n"]].append(row["term"])
         counters = [
             CountVectorizerModel.from_vocabulary(terms[n], inputCol=f"grams_{n}", outputCol=f"tf_{n}")

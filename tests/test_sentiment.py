@@ -63,3 +63,11 @@ def test_label_is_target_even_when_positives_dominate(spark):
     got = {r.review_id: r.probability_positive for r in sm.score(model, probe, "review_id").collect()}
     assert got["a"] > 0.5 > got["b"]
     assert got["c"] is not None
+
+
+def test_training_with_approximate_vocabulary(spark, data):
+    train = q.labelled_split(spark, data).where("split = 'train'").drop("split")
+    model = sm.fit_sentiment_model(train, vocabulary_size=200, vocabulary_error=0.001)
+    scored = sm.score(model, q.labelled_split(spark, data).where("split = 'test'"), "review_id")
+    rows = scored.collect()
+    assert rows and all(0.0 <= r.probability_positive <= 1.0 for r in rows)
