@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -53,6 +53,8 @@ class UpdateLog:
         return writer.start()
 
     def current(self, spark: SparkSession, keys: list[str]) -> DataFrame:
+        """The last row per key: one aggregation, combined map-side however often a key changed."""
         log = spark.read.parquet(self.path)
-        w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-        return log.withColumn("__rn", F.row_number().over(w)).where("__rn = 1").drop("__rn", "batch_id")
+        values = [c for c in log.columns if c not in keys and c != "batch_id"]
+        last = F.max(F.struct("batch_id", *values)).alias("__last")
+        return log.groupBy(*keys).agg(last).select(*keys, *[F.col(f"__last.{c}").alias(c) for c in values])
