@@ -20,3 +20,9 @@ def write_table(df: DataFrame, path: str, sort_key: str | None = None, fmt: str
 def write_and_read(spark: SparkSession, df: DataFrame, path: str, sort_key: str | None = None) -> DataFrame:
     write_table(df, path, sort_key)
     return spark.read.parquet(path)
+
+
+def register_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose ``df`` to SQL under ``name`` and return it as read through SQL."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(f"SELECT * FROM `{name}`")

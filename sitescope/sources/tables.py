@@ -139,3 +139,20 @@ def read_zipcodes_csv(spark: SparkSession, path: str) -> DataFrame:
 def read_businesses_json(spark: SparkSession, path: str) -> DataFrame:
     """The business listing as JSON lines, read with the declared schema."""
     return spark.read.schema(BUSINESSES).json(path)
+
+
+BUSINESS_FEED_FIELDS = T.StructType([
+    T.StructField("key", T.StringType()),
+    T.StructField("name", T.StringType()),
+    T.StructField("longitude", T.StringType()),
+    T.StructField("latitude", T.StringType()),
+])
+
+
+def read_business_feed_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Business CSV files read by position: key, name, longitude, latitude as text; later fields ignored.
+
+    Header lines come through as data rows, as with any positional reader; the line
+    parser in ``operators.feed`` skips them and counts them instead.
+    """
+    return spark.read.schema(BUSINESS_FEED_FIELDS).option("header", "false").option("mode", "PERMISSIVE").csv(path)
