@@ -113,17 +113,34 @@ def business_sentiment_upsert_twice(spark: SparkSession, data_dir: str) -> DataF
     return business_sentiment_upsert(spark, root, scores)
 
 
-def location_rank_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Write the business_rank table."""
-    return write_and_read(spark, business_rank(spark, data_dir), output or fresh_path(spark, "business_rank"), sort_key="postal_code")
+def location_rank_job(spark: SparkSession, data_dir: str, output: str | None = None,
+                      business_sentiment: str | None = None, zipcode_income: str | None = None) -> DataFrame:
+    """Write the business_rank table.
+
+    ``business_sentiment`` and ``zipcode_income`` name tables written by the scoring and
+    income jobs; without them the job derives both from its inputs.
+    """
+    scores = spark.read.parquet(business_sentiment) if business_sentiment else None
+    income = spark.read.parquet(zipcode_income) if zipcode_income else None
+    rank = business_rank(spark, data_dir, review_scores=scores, zip_income=income)
+    return write_and_read(spark, rank, output or fresh_path(spark, "business_rank"), sort_key="postal_code")
 
 
 def location_search_job(spark: SparkSession, data_dir: str, output: str | None = None,
-                        requests_dir: str | None = None) -> DataFrame:
-    """Answer every location request in bulk; write one nested row per request."""
+                        requests_dir: str | None = None, business_attr: str | None = None,
+                        business_rank_table: str | None = None) -> DataFrame:
+    """Answer every location request in bulk; write one nested row per request.
+
+    ``business_attr`` and ``business_rank_table`` name the serving tables written by
+    their jobs; without them the job builds both from its inputs.
+    """
     requests = read_table(spark, requests_dir or data_dir, "location_requests")
-    attr = biz.business_attr(read_table(spark, data_dir, "businesses"))
-    rows = srch.search_responses(requests, attr, business_rank(spark, data_dir))
+    if business_attr:
+        attr = spark.read.parquet(business_attr)
+    else:
+        attr = biz.business_attr(read_table(spark, data_dir, "businesses"))
+    rank = spark.read.parquet(business_rank_table) if business_rank_table else business_rank(spark, data_dir)
+    rows = srch.search_responses(requests, attr, rank)
     return write_and_read(spark, rows, output or fresh_path(spark, "location_search"))
 
 
@@ -166,6 +183,10 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--model", help="sentiment model path")
     parser.add_argument("--seed", type=int, default=rv.DEFAULT_SEED)
     parser.add_argument("--overwrite-model", action="store_true")
+    parser.add_argument("--business-sentiment", help="business_sentiment table of the scoring job (location_rank)")
+    parser.add_argument("--zipcode-income", help="zipcode_income table of the income job (location_rank)")
+    parser.add_argument("--business-attr", help="business_attr table (location_search)")
+    parser.add_argument("--business-rank", help="business_rank table (location_search)")
     parser.add_argument("--checkpoint-dir", help="shared folder, used when spark.checkpoint.dir is unset")
     parser.add_argument("--master")
     args = parser.parse_args(argv)
@@ -188,6 +209,10 @@ def main(argv: list[str] | None = None) -> None:
         kwargs.update(seed=args.seed, model_path=args.model, overwrite=args.overwrite_model)
     elif args.job == "review_scoring":
         kwargs.update(model_path=args.model)
+    elif args.job == "location_rank":
+        kwargs.update(business_sentiment=args.business_sentiment, zipcode_income=args.zipcode_income)
+    elif args.job == "location_search":
+        kwargs.update(business_attr=args.business_attr, business_rank_table=args.business_rank)
     result = JOBS[args.job](spark, args.data, **kwargs)
     print(json.dumps({"job": args.job, "rows": result.count()}))
 

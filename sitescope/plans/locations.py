@@ -9,7 +9,7 @@ from sitescope.operators import keywords as kw
 from sitescope.operators import locations as loc
 from sitescope.operators import reviews as rv
 from sitescope.plans.demographics import zipcode_income_rows
-from sitescope.plans.sentiment import business_sentiment_rollup
+from sitescope.plans.sentiment import business_sentiment_rollup, sm_rollup
 from sitescope.sources.tables import read_table
 
 
@@ -18,12 +18,18 @@ def location_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return loc.location_sentiment(read_table(spark, data_dir, "businesses"), business_sentiment_rollup(spark, data_dir))
 
 
-def business_rank(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The business_rank table: per zip code and category, scaled measures, score and rank."""
-    zip_income = zipcode_income_rows(spark, data_dir)
+def business_rank(spark: SparkSession, data_dir: str, review_scores: DataFrame | None = None,
+                  zip_income: DataFrame | None = None) -> DataFrame:
+    """The business_rank table: per zip code and category, scaled measures, score and rank.
+
+    ``review_scores`` (the business_sentiment table of the scoring job) and
+    ``zip_income`` (the zipcode_income table) are computed from the inputs when absent.
+    """
+    zip_income = zip_income if zip_income is not None else zipcode_income_rows(spark, data_dir)
+    rollup = sm_rollup(review_scores) if review_scores is not None else business_sentiment_rollup(spark, data_dir)
     return loc.location_rank(
         read_table(spark, data_dir, "businesses"),
-        business_sentiment_rollup(spark, data_dir),
+        rollup,
         demo.location_affordability(zip_income),
         demo.location_highest_pop(zip_income),
     )

@@ -94,3 +94,22 @@ def test_feed_replay_job_restart_publishes_once(spark, sf001, scratch_dir):
     want = Counter(json.dumps(json.loads(r.value), sort_keys=True) for r in feed.business_feed_replay(spark, sf001).collect())
     got = Counter(json.dumps(json.loads(r.value), sort_keys=True) for r in again.collect())
     assert got == want
+
+
+def test_jobs_chain_through_stored_tables(spark, sf0001, scratch_dir):
+    income = jobs.zipcode_income_job(spark, sf0001, f"{scratch_dir}/zipcode_income")
+    assert income.count() > 0
+    jobs.review_scoring_job(spark, sf0001, f"{scratch_dir}/business_sentiment")
+    chained = jobs.location_rank_job(
+        spark, sf0001, f"{scratch_dir}/business_rank",
+        business_sentiment=f"{scratch_dir}/business_sentiment", zipcode_income=f"{scratch_dir}/zipcode_income",
+    )
+    direct = jobs.location_rank_job(spark, sf0001, f"{scratch_dir}/business_rank_direct")
+    cols = ["postal_code", "categories", "review_count", "business_count", "rank"]
+    assert _rows(chained.select(cols)) == _rows(direct.select(cols))
+    jobs.business_attr_job(spark, sf0001, f"{scratch_dir}/business_attr")
+    searched = jobs.location_search_job(
+        spark, sf0001, f"{scratch_dir}/search",
+        business_attr=f"{scratch_dir}/business_attr", business_rank_table=f"{scratch_dir}/business_rank",
+    )
+    assert searched.count() == read_table(spark, sf0001, "location_requests").count()
