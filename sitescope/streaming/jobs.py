@@ -1,7 +1,7 @@
 """The streaming jobs, each runnable on its own with input and output locations as parameters.
 
-Every job reads ``review_messages`` from its folder as a file stream (a topic reader
-can replace it), checkpoints its progress so that a restart neither loses nor repeats
+Every job reads ``review_messages`` from its folder as a file stream, or any stream
+with the same columns passed as ``messages`` (``sources.topics.read_topic_stream``), checkpoints its progress so that a restart neither loses nor repeats
 output, and sets undecodable messages aside in a quarantine folder while the stream
 goes on.
 """
@@ -31,7 +31,11 @@ class StreamPaths:
     checkpoint: str
 
 
-def _source(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None) -> DataFrame:
+def _source(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None,
+            messages: DataFrame | None = None) -> DataFrame:
+    """The message stream: ``messages`` when given (e.g. a topic subscription), else the table folder."""
+    if messages is not None:
+        return messages
     return read_table_stream(spark, data_dir, "review_messages", max_files_per_trigger)
 
 
@@ -49,17 +53,17 @@ def _finish(queries, available_now: bool):
 
 
 def run_decode(spark: SparkSession, data_dir: str, paths: StreamPaths, available_now: bool = True,
-               max_files_per_trigger: int | None = None):
+               max_files_per_trigger: int | None = None, messages: DataFrame | None = None):
     """Decode review messages to ``paths.output``; undecodable ones to ``paths.quarantine``."""
-    messages = _source(spark, data_dir, max_files_per_trigger)
+    messages = _source(spark, data_dir, max_files_per_trigger, messages)
     decoded = start_folder_sink(msg.decode_messages(messages), paths.output, f"{paths.checkpoint}/decoded", available_now=available_now)
     return _finish([decoded, _start_quarantine(messages, paths, available_now)], available_now)
 
 
 def run_dedup(spark: SparkSession, data_dir: str, paths: StreamPaths, available_now: bool = True,
-              max_files_per_trigger: int | None = None):
+              max_files_per_trigger: int | None = None, messages: DataFrame | None = None):
     """Keep each review once (earliest copy) in an update log at ``paths.output``."""
-    messages = _source(spark, data_dir, max_files_per_trigger)
+    messages = _source(spark, data_dir, max_files_per_trigger, messages)
     decoded = msg.decode_messages(messages, "timestamp")
     dedup = UpdateLog(paths.output).start(msg.dedup_stream(decoded), f"{paths.checkpoint}/dedup", available_now)
     return _finish([dedup, _start_quarantine(messages, paths, available_now)], available_now)
@@ -75,13 +79,14 @@ def score_messages(model: PipelineModel, decoded: DataFrame) -> DataFrame:
 
 
 def run_scoring(spark: SparkSession, data_dir: str, model_path: str, paths: StreamPaths, available_now: bool = True,
-                max_files_per_trigger: int | None = None, kafka_servers: str | None = None, topic: str | None = None):
+                max_files_per_trigger: int | None = None, kafka_servers: str | None = None, topic: str | None = None,
+                messages: DataFrame | None = None):
     """Score every decodable message with the model loaded once at start; publish key/value rows.
 
     Rows go to ``topic`` when ``kafka_servers`` is given, else to the folder ``paths.output``.
     """
     model = load_model(model_path)
-    messages = _source(spark, data_dir, max_files_per_trigger)
+    messages = _source(spark, data_dir, max_files_per_trigger, messages)
     scores = score_messages(model, msg.decode_messages(messages))
     if kafka_servers:
         out = start_topic_sink(scores, kafka_servers, topic, f"{paths.checkpoint}/scores", available_now)
@@ -97,10 +102,10 @@ def scored_reviews_stream(model: PipelineModel, messages: DataFrame) -> DataFram
 
 
 def run_business_sentiment(spark: SparkSession, data_dir: str, model_path: str, paths: StreamPaths,
-                           available_now: bool = True, max_files_per_trigger: int | None = None):
+                           available_now: bool = True, max_files_per_trigger: int | None = None, messages: DataFrame | None = None):
     """Running count and mean positive probability of distinct reviews per business."""
     model = load_model(model_path)
-    messages = _source(spark, data_dir, max_files_per_trigger)
+    messages = _source(spark, data_dir, max_files_per_trigger, messages)
     scored = scored_reviews_stream(model, messages).where(F.col("business_id").isNotNull())
     running = scored.groupBy("business_id").agg(
         F.count(F.lit(1)).alias("reviews"), F.avg("probability_positive").alias("sentiment")
@@ -110,10 +115,10 @@ def run_business_sentiment(spark: SparkSession, data_dir: str, model_path: str,
 
 
 def run_location_sentiment(spark: SparkSession, data_dir: str, businesses_dir: str, model_path: str, paths: StreamPaths,
-                           available_now: bool = True, max_files_per_trigger: int | None = None):
+                           available_now: bool = True, max_files_per_trigger: int | None = None, messages: DataFrame | None = None):
     """Running count and mean positive probability of distinct reviews per location."""
     model = load_model(model_path)
-    messages = _source(spark, data_dir, max_files_per_trigger)
+    messages = _source(spark, data_dir, max_files_per_trigger, messages)
     places = located_categories(read_table(spark, businesses_dir, "businesses")).select("business_id", "postal_code", "category")
     scored = scored_reviews_stream(model, messages).join(places, "business_id")
     running = scored.groupBy("postal_code", "category").agg(
