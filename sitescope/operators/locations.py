@@ -218,3 +218,42 @@ def location_rank(
         "score",
         F.col("rank").cast("int").alias("rank"),
     )
+
+
+def location_review_trend(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Reviews and mean stars per location and calendar month of the review date.
+
+    Reviews are counted per (business, month) first, so the spread over a business's
+    locations carries one row per business and month.
+    """
+    per_business = (
+        reviews.select("review_id", "business_id", "stars", F.date_trunc("month", "date").alias("month"))
+        .distinct()
+        .groupBy("business_id", "month")
+        .agg(F.count(F.lit(1)).alias("reviews"), F.sum("stars").alias("sum_stars"), F.count("stars").alias("rated"))
+    )
+    places = located_categories(businesses).select("business_id", "postal_code", "category")
+    return (
+        per_business.join(places, "business_id")
+        .groupBy("postal_code", "category", "month")
+        .agg(F.sum("reviews").alias("reviews"), F.sum("sum_stars").alias("sum_stars"), F.sum("rated").alias("rated"))
+        .select(
+            "postal_code", "category", "month", F.col("reviews").cast("bigint").alias("reviews"),
+            F.when(F.col("rated") > 0, F.col("sum_stars") / F.col("rated")).alias("mean_stars"),
+        )
+    )
+
+
+def category_sentiment(businesses: DataFrame, business_rollup: DataFrame) -> DataFrame:
+    """Per category over all zip codes: reviewed businesses, scored reviews and their mean probability."""
+    per_business = business_rollup.select("business_id", "review_count", "sum_probability")
+    return (
+        explode_categories(businesses)
+        .join(per_business, "business_id")
+        .groupBy("category")
+        .agg(
+            F.count(F.lit(1)).alias("businesses"),
+            F.sum("review_count").cast("bigint").alias("reviews"),
+            (F.sum("sum_probability") / F.sum("review_count")).alias("sentiment"),
+        )
+    )

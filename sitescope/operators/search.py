@@ -143,3 +143,13 @@ def search_responses(requests: DataFrame, business_attr: DataFrame, business_ran
             F.coalesce("map_results", empty_map).alias("map_results"),
         )
     )
+
+
+def search_demand(requests: DataFrame) -> DataFrame:
+    """Searches per zip code, normalised term (trimmed, lower case) and month of the request."""
+    term = F.lower(F.trim(F.col("category")))
+    return (
+        requests.where(F.col("zipcode").isNotNull() & F.col("category").isNotNull())
+        .groupBy("zipcode", term.alias("term"), F.date_trunc("month", "requested_at").alias("month"))
+        .agg(F.count(F.lit(1)).alias("requests"))
+    )

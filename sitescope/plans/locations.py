@@ -39,3 +39,23 @@ def negative_keywords(spark: SparkSession, data_dir: str, k: int = kw.KEYWORDS)
     """The words found in most of each location's negative reviews."""
     labelled = rv.labelled_reviews(read_table(spark, data_dir, "reviews"), "business_id")
     return kw.negative_keywords(labelled, read_table(spark, data_dir, "businesses"), k)
+
+
+def location_review_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly reviews and mean stars of each location: how demand and satisfaction move."""
+    return loc.location_review_trend(read_table(spark, data_dir, "businesses"), read_table(spark, data_dir, "reviews"))
+
+
+LOCATION_REVIEW_TREND_SQL = """
+WITH r AS (SELECT DISTINCT review_id, business_id, stars, date_trunc('month', date) AS month FROM reviews),
+l AS (SELECT DISTINCT business_id, trim(unnest(string_split(categories, ','))) AS category, postal_code
+      FROM businesses WHERE categories IS NOT NULL AND postal_code IS NOT NULL AND postal_code <> '')
+SELECT l.postal_code, l.category, r.month, count(*) AS reviews, avg(r.stars) AS mean_stars
+FROM r JOIN l ON l.business_id = r.business_id WHERE l.category <> ''
+GROUP BY 1, 2, 3
+"""
+
+
+def category_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sentiment of each category over all zip codes."""
+    return loc.category_sentiment(read_table(spark, data_dir, "businesses"), business_sentiment_rollup(spark, data_dir))

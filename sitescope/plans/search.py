@@ -75,3 +75,14 @@ def location_lookup(spark: SparkSession, data_dir: str, zipcode: str | None, cat
     """One search answered: exactly one row of table and map results."""
     request = spark.createDataFrame([(0, zipcode, category)], "request_id bigint, zipcode string, category string")
     return srch.search_responses(request, _attr(spark, data_dir), business_rank(spark, data_dir)).drop("request_id")
+
+
+def search_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What people search for: requests per zip code, term and month."""
+    return srch.search_demand(_requests(spark, data_dir))
+
+
+SEARCH_DEMAND_SQL = """
+SELECT zipcode, lower(trim(category)) AS term, date_trunc('month', requested_at) AS month, count(*) AS requests
+FROM location_requests WHERE zipcode IS NOT NULL AND category IS NOT NULL GROUP BY 1, 2, 3
+"""

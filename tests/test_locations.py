@@ -119,3 +119,29 @@ def test_business_rank_equals_composition_of_measures(spark, sf0001):
         assert r.highest_pop == pop.get(k[0])
         for dim in ("sentiment", "affordability", "accessibility", "availability"):
             assert (r[dim] is None and scaled[k][dim] is None) or r[dim] == pytest.approx(scaled[k][dim], abs=1e-9)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_review_trend_matches_sql(spark, request, folder):
+    from tests.oracle import assert_same_rows
+
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(q.location_review_trend(spark, data_dir), data_dir, q.LOCATION_REVIEW_TREND_SQL)
+
+
+def test_category_sentiment_matches_brute_force(spark, sf0001):
+    scores = defaultdict(list)
+    for r in sq.review_scores(spark, sf0001).collect():
+        scores[r.business_id].append(r.probability_positive)
+    want = defaultdict(lambda: [0, []])
+    for b in read_table(spark, sf0001, "businesses").collect():
+        if not b.categories or b.business_id not in scores:
+            continue
+        for c in {c.strip(" ") for c in b.categories.split(",")} - {""}:
+            want[c][0] += 1
+            want[c][1].extend(scores[b.business_id])
+    got = {r.category: r for r in q.category_sentiment(spark, sf0001).collect()}
+    assert got.keys() == want.keys()
+    for c, (n, probs) in want.items():
+        assert got[c].businesses == n and got[c].reviews == len(probs)
+        assert got[c].sentiment == pytest.approx(sum(probs) / len(probs))

@@ -63,3 +63,9 @@ def test_lookup_gives_one_row_even_without_match(spark, sf0001):
     assert len(rows) == 1 and rows[0].map_results == [] and rows[0].table_results == []
     rows = q.location_lookup(spark, sf0001, None, None).collect()
     assert len(rows) == 1 and rows[0].map_results == []
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
+def test_search_demand_matches_sql(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    assert_same_rows(q.search_demand(spark, data_dir), data_dir, q.SEARCH_DEMAND_SQL)
