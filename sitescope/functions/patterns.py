@@ -26,23 +26,25 @@ def category_matches(categories: Column, term: Column) -> Column:
 def literal_probe(term: Column, width: int = 3) -> Column:
     """An index key that every list matching ``term`` contains.
 
-    It is the first ``width`` characters of the term's longest literal run (the pieces
-    between ``%`` and ``_``), lower-cased. Terms whose longest run is shorter than
-    ``width`` get the empty key, which every non-NULL list carries.
+    It is the first ``width`` characters (fewer when the run is shorter) of the term's
+    longest literal run, the pieces between ``%`` and ``_``, lower-cased. A term with
+    no literal character at all gets the empty key, which every non-NULL list carries.
     """
     pieces = F.split(F.lower(term), "[%_]", -1)
     longest = F.aggregate(
         pieces, F.lit(""), lambda acc, p: F.when(F.length(p) > F.length(acc), p).otherwise(acc)
     )
-    return F.when(F.length(longest) >= width, F.substring(longest, 1, width)).otherwise(F.lit(""))
+    return F.substring(longest, 1, width)
 
 
 def text_grams(text: Column, width: int = 3) -> Column:
-    """Distinct lower-cased substrings of ``width`` characters of ``text``, plus the empty key."""
+    """Distinct lower-cased substrings of ``text`` of 1 to ``width`` characters, plus the empty key."""
     low = F.lower(text)
     n = F.length(low)
-    grams = F.when(
-        n >= width,
-        F.transform(F.sequence(F.lit(1), n - (width - 1)), lambda i: low.substr(i, F.lit(width))),
-    ).otherwise(F.array().cast("array<string>"))
-    return F.array_distinct(F.concat(F.array(F.lit("")), grams))
+    empty = F.array().cast("array<string>")
+
+    def substrings(w: int) -> Column:
+        starts = F.sequence(F.lit(1), n - (w - 1))
+        return F.when(n >= w, F.transform(starts, lambda i: low.substr(i, F.lit(w)))).otherwise(empty)
+
+    return F.array_distinct(F.concat(F.array(F.lit("")), *[substrings(w) for w in range(1, width + 1)]))

@@ -3,9 +3,11 @@
 A row matches a search when its postal code equals the zip code exactly and its
 category text contains the term as a case-insensitive LIKE pattern (see
 ``functions.patterns``). Matching is an equi-join, never a cross product: each term
-carries one probe key (three lower-cased characters every match must contain) and
-each candidate row carries all its three-character substrings, so the join only
-pairs a term with rows that can match; the pattern then filters those candidates.
+carries one probe key (up to three lower-cased characters every match must contain)
+and each candidate row carries all its substrings of one to three characters, so the
+join only pairs a term with rows that can match; the pattern then filters those
+candidates. Only a term without any literal character (empty, or wildcards only)
+meets every row of its zip code, and such a term matches nearly all of them.
 Searches are reduced to distinct (zip code, term) pairs before matching, so a
 popular search is matched once however many requests repeat it.
 """
