@@ -113,3 +113,20 @@ def test_jobs_chain_through_stored_tables(spark, sf0001, scratch_dir):
         business_attr=f"{scratch_dir}/business_attr", business_rank_table=f"{scratch_dir}/business_rank",
     )
     assert searched.count() == read_table(spark, sf0001, "location_requests").count()
+
+
+def test_job_runs_from_the_command_line(sf0001, scratch_dir):
+    import os
+    import subprocess
+    import sys
+
+    out = f"{scratch_dir}/cli_income"
+    result = subprocess.run(
+        [sys.executable, "-m", "sitescope.plans.jobs", "zipcode_income", "--data", sf0001, "--output", out,
+         "--master", "local[2]", "--checkpoint-dir", f"{scratch_dir}/ck"],
+        capture_output=True, text=True, timeout=600,
+        cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
+    )
+    assert result.returncode == 0, result.stderr[-2000:]
+    report = json.loads(result.stdout.strip().splitlines()[-1])
+    assert report["job"] == "zipcode_income" and report["rows"] > 0

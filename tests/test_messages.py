@@ -95,3 +95,20 @@ def test_sentiment_streams_equal_batch(spark, sf0001):
         for k in want:
             assert got[k].reviews == want[k].reviews
             assert got[k].sentiment == pytest.approx(want[k].sentiment, abs=1e-12)
+
+
+def test_scoring_and_sentiment_streams_survive_restart(spark, sf0001, scratch_dir):
+    from sitescope.plans.sentiment import default_model_path, trained_model
+
+    trained_model(spark, sf0001)
+    model_path = default_model_path(spark, sf0001)
+    paths = jobs.StreamPaths(f"{scratch_dir}/scores", f"{scratch_dir}/q", f"{scratch_dir}/ck")
+    jobs.run_scoring(spark, sf0001, model_path, paths)
+    first = _rows(spark.read.schema(q.SCORE_SCHEMA).json(paths.output))
+    jobs.run_scoring(spark, sf0001, model_path, paths)
+    assert _rows(spark.read.schema(q.SCORE_SCHEMA).json(paths.output)) == first
+    bpaths = jobs.StreamPaths(f"{scratch_dir}/business", f"{scratch_dir}/bq", f"{scratch_dir}/bck")
+    jobs.run_business_sentiment(spark, sf0001, model_path, bpaths)
+    before = _rows(UpdateLog(bpaths.output).current(spark, ["business_id"]))
+    jobs.run_business_sentiment(spark, sf0001, model_path, bpaths)
+    assert _rows(UpdateLog(bpaths.output).current(spark, ["business_id"])) == before
