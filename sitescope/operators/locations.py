@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from sitescope.functions.geo import haversine_km
 from sitescope.operators.businesses import explode_categories, has_postal_code
+from sitescope.session import cut_lineage
 
 DIMENSIONS = ["sentiment", "affordability", "accessibility", "availability"]
 # Dimensions where a lower raw value is better (cheaper, closer, fewer competitors).
@@ -126,17 +127,48 @@ def rank_order(score: str = "score", key: str = "postal_code"):
     return [F.round(F.col(score), 6).desc_nulls_last(), F.col(key).asc()]
 
 
-def rank_within(df: DataFrame, group: str, k: int | None = None) -> DataFrame:
+def rank_within(df: DataFrame, group: str, k: int | None = None, partitions: int | None = None) -> DataFrame:
     """Number rows from 1 within ``group`` by ``rank_order``; keep the first ``k`` when given.
 
     With ``k`` Spark plans a partial per-group limit before the shuffle, so only k rows
-    per group and map task move.
+    per group and map task move. Without ``k`` every row is ranked by ``rank_all``, which
+    never puts a whole group in one task.
     """
+    if k is None:
+        return rank_all(df, group, rank_order(), partitions)
     w = Window.partitionBy(group).orderBy(*rank_order())
-    ranked = df.withColumn("rank", F.row_number().over(w))
-    if k is not None:
-        ranked = ranked.where(F.col("rank") <= k)
-    return ranked
+    return df.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+
+
+# monotonically_increasing_id keeps the partition index above this bit and the row's
+# position within the partition below it.
+_ROW_BITS = 33
+
+
+def rank_all(df: DataFrame, group: str, order: list, partitions: int | None = None) -> DataFrame:
+    """Add ``rank``: the row's position from 1 within ``group`` under ``order`` (a total order).
+
+    A distributed sort: rows are range-partitioned and sorted by (group, order), so a
+    group may span several partitions, each holding a contiguous run of it. Every row
+    takes its position within its partition; a small table of per-(partition, group)
+    counts, at most partitions + groups rows, gives the number of the group's rows in
+    earlier partitions. No task ever holds a whole group. The numbered rows are
+    checkpointed so the positions are fixed before the counts are taken from them.
+    """
+    keys = [F.col(group).asc(), *order]
+    ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
+    numbered = cut_lineage(ranged.sortWithinPartitions(*keys).withColumn("__pos", F.monotonically_increasing_id()))
+    numbered = numbered.withColumn("__part", F.shiftright("__pos", _ROW_BITS)).withColumn(
+        "__row", F.col("__pos").bitwiseAND(F.lit((1 << _ROW_BITS) - 1))
+    )
+    runs = numbered.groupBy("__part", group).agg(F.min("__row").alias("__first"), F.count(F.lit(1)).alias("__n"))
+    before = Window.partitionBy(group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    runs = runs.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
+    return (
+        numbered.join(runs, ["__part", group])
+        .withColumn("rank", (F.col("__row") - F.col("__first") + F.col("__offset") + 1).cast("int"))
+        .drop("__pos", "__part", "__row", "__first", "__n", "__offset")
+    )
 
 
 def location_sentiment(businesses: DataFrame, business_rollup: DataFrame) -> DataFrame:

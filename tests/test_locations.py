@@ -145,3 +145,24 @@ def test_category_sentiment_matches_brute_force(spark, sf0001):
     for c, (n, probs) in want.items():
         assert got[c].businesses == n and got[c].reviews == len(probs)
         assert got[c].sentiment == pytest.approx(sum(probs) / len(probs))
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 7])
+def test_distributed_rank_equals_sorting(spark, partitions):
+    from sitescope.operators.locations import rank_within
+
+    # Made-up scores: one category holds most rows, ties on the rounded score, NULL scores.
+    rows = [("big", f"{i:05d}", None if i % 11 == 0 else round((i * 37 % 101) / 100, 7)) for i in range(300)]
+    rows += [("small", f"{i:05d}", (i % 3) / 3) for i in range(5)]
+    rows += [("tie", "00001", 0.1234561), ("tie", "00002", 0.1234564)]
+    df = spark.createDataFrame(rows, "category string, postal_code string, score double")
+    got = {(r.category, r.postal_code): r.rank for r in rank_within(df, "category", partitions=partitions).collect()}
+    want = {}
+    by_cat = defaultdict(list)
+    for cat, pc, score in rows:
+        by_cat[cat].append((pc, score))
+    for cat, items in by_cat.items():
+        items.sort(key=lambda t: (t[1] is None, -(round(t[1], 6) if t[1] is not None else 0), t[0]))
+        for i, (pc, _) in enumerate(items, 1):
+            want[(cat, pc)] = i
+    assert got == want
