@@ -112,3 +112,33 @@ def test_scoring_and_sentiment_streams_survive_restart(spark, sf0001, scratch_di
     before = _rows(UpdateLog(bpaths.output).current(spark, ["business_id"]))
     jobs.run_business_sentiment(spark, sf0001, model_path, bpaths)
     assert _rows(UpdateLog(bpaths.output).current(spark, ["business_id"])) == before
+
+
+def test_dedup_batch_matches_brute_force(spark, odd_dir):
+    decoded = msg.decode_messages(q._messages(spark, odd_dir), "timestamp").collect()
+    groups = {}
+    for r in decoded:
+        if r.review_id is None:
+            continue
+        groups.setdefault(r.review_id, []).append(r)
+    got = {r.review_id: r for r in q.review_message_dedup_batch(spark, odd_dir).collect()}
+    assert got.keys() == groups.keys()
+    for rid, copies in groups.items():
+        first = min(copies, key=lambda r: (r.timestamp, r.partition, r.offset))
+        row = got[rid]
+        assert row.copies == len(copies) and row.first_seen == first.timestamp
+        assert (row.business_id, row.star, row.text, row.event_time) == (first.business_id, first.star, first.text, first.event_time)
+
+
+def test_score_message_keys(spark, sf0001):
+    from sitescope.plans.sentiment import trained_model
+
+    # Made-up decoded messages: one with a business id, one without, one without text.
+    decoded = spark.createDataFrame(
+        [("B1", "great food"), (None, "cold and rude"), ("B2", None)], "business_id string, text string"
+    )
+    rows = jobs.score_messages(trained_model(spark, sf0001), decoded).collect()
+    assert [r.key for r in rows] == ['{"business_id":"B1"}', "{}", '{"business_id":"B2"}']
+    for r in rows:
+        p = json.loads(r.value)
+        assert len(p) == 2 and abs(sum(p) - 1) < 1e-9

@@ -71,3 +71,19 @@ def test_training_with_approximate_vocabulary(spark, data):
     scored = sm.score(model, q.labelled_split(spark, data).where("split = 'test'"), "review_id")
     rows = scored.collect()
     assert rows and all(0.0 <= r.probability_positive <= 1.0 for r in rows)
+
+
+def test_business_rollup_matches_brute_force(spark, data):
+    scores = {}
+    for r in q.review_scores(spark, data).collect():
+        scores[r.review_id] = r
+    want = {}
+    for r in scores.values():
+        n, total = want.get(r.business_id, (0, 0.0))
+        want[r.business_id] = (n + 1, total + r.probability_positive)
+    got = {r.business_id: r for r in q.business_sentiment_rollup(spark, data).collect()}
+    assert got.keys() == want.keys()
+    for b, (n, total) in want.items():
+        assert got[b].review_count == n
+        assert got[b].sum_probability == pytest.approx(total)
+        assert got[b].sentiment == pytest.approx(total / n)
