@@ -25,6 +25,7 @@ from sitescope.operators.sentiment import fit_sentiment_model, score
 from sitescope.plans.locations import business_rank
 from sitescope.plans.sentiment import default_model_path, labelled_split, score_all_reviews, trained_model
 from sitescope.session import build_session, fresh_path
+from sitescope.sources.jdbc import read_jdbc, write_jdbc
 from sitescope.sources.models import load_model, save_model
 from sitescope.sources.sinks import write_and_read, write_table
 from sitescope.sources.tables import read_census_csv, read_table, read_table_stream, read_zipcodes_csv
@@ -67,18 +68,18 @@ def business_geo_check_job(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def sentiment_training_job(spark: SparkSession, data_dir: str, output: str | None = None, seed: int = rv.DEFAULT_SEED,
-                           model_path: str | None = None, overwrite: bool = False) -> DataFrame:
+                           model_path: str | None = None) -> DataFrame:
     """Train on the train half, save the model (cleaning included), store test-half probabilities.
 
     Without ``model_path`` the model lives at the default location for this input and
-    seed, and is reused when already there.
+    seed, and is reused when already there. A given ``model_path`` must not exist yet.
     """
     split = labelled_split(spark, data_dir, seed)
     if model_path is None:
         model = trained_model(spark, data_dir, seed)
     else:
         model = fit_sentiment_model(split.where(F.col("split") == "train").drop("split"))
-        save_model(model, model_path, overwrite=overwrite)
+        save_model(model, model_path)
     test = split.where(F.col("split") == "test")
     rows = score(model, test, "review_id")
     return write_and_read(spark, rows, output or fresh_path(spark, "business_sentiment"))
@@ -162,6 +163,25 @@ def business_feed_replay_job(spark: SparkSession, data_dir: str, output: str | N
     return spark.read.text(output)
 
 
+def serving_tables_publish(spark: SparkSession, data_dir: str, url: str, properties: dict | None = None) -> DataFrame:
+    """Write zipcode_income and business_attr to the relational database at ``url`` and read them back.
+
+    Tables are created under those names and must not exist yet. Each partition writes
+    in its own transaction. Returns one row per table with the number of rows read back.
+    """
+    tables = [
+        ("zipcode_income", demo.zipcode_income(
+            read_table(spark, data_dir, "census_county"), read_table(spark, data_dir, "zip_county"),
+            read_table(spark, data_dir, "state_names"))),
+        ("business_attr", biz.business_attr(read_table(spark, data_dir, "businesses"))),
+    ]
+    counts = []
+    for name, df in tables:
+        write_jdbc(df, url, name, properties)
+        counts.append((name, read_jdbc(spark, url, name, properties).count()))
+    return spark.createDataFrame(counts, "table_name string, rows bigint")
+
+
 JOBS = {
     "zipcode_income": zipcode_income_job,
     "business_attr": business_attr_job,
@@ -182,7 +202,6 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--output", help="new folder for the job's table")
     parser.add_argument("--model", help="sentiment model path")
     parser.add_argument("--seed", type=int, default=rv.DEFAULT_SEED)
-    parser.add_argument("--overwrite-model", action="store_true")
     parser.add_argument("--business-sentiment", help="business_sentiment table of the scoring job (location_rank)")
     parser.add_argument("--zipcode-income", help="zipcode_income table of the income job (location_rank)")
     parser.add_argument("--business-attr", help="business_attr table (location_search)")
@@ -206,7 +225,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     kwargs = {"output": args.output}
     if args.job == "sentiment_training":
-        kwargs.update(seed=args.seed, model_path=args.model, overwrite=args.overwrite_model)
+        kwargs.update(seed=args.seed, model_path=args.model)
     elif args.job == "review_scoring":
         kwargs.update(model_path=args.model)
     elif args.job == "location_rank":

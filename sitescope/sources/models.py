@@ -6,7 +6,11 @@ from pyspark.ml import PipelineModel
 
 
 def save_model(model: PipelineModel, path: str, overwrite: bool = False) -> str:
-    """Save ``model`` at ``path``; replace an existing model only when ``overwrite`` is set."""
+    """Save ``model`` at ``path``.
+
+    An existing model there is an error unless ``overwrite`` is set; callers set it only
+    for paths they created themselves in the same run.
+    """
     writer = model.write()
     if overwrite:
         writer = writer.overwrite()
