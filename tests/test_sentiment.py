@@ -87,3 +87,12 @@ def test_business_rollup_matches_brute_force(spark, data):
         assert got[b].review_count == n
         assert got[b].sum_probability == pytest.approx(total)
         assert got[b].sentiment == pytest.approx(total / n)
+
+
+def test_refit_gives_same_sparse_weights(spark, data):
+    first = sm.classifier_weights(q.train_model(spark, data))
+    second = sm.classifier_weights(q.train_model(spark, data))
+    assert first == second
+    model = q.trained_model(spark, data)
+    features = sum(len(cv.vocabulary) for cv in model.stages if hasattr(cv, "vocabulary"))
+    assert len(first) - 1 < features
