@@ -119,10 +119,10 @@ def review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_sentiment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per business: scored reviews, sum and mean positive probability."""
-    return sm_rollup(review_scores(spark, data_dir))
+    return rollup_scores(review_scores(spark, data_dir))
 
 
-def sm_rollup(scores: DataFrame) -> DataFrame:
+def rollup_scores(scores: DataFrame) -> DataFrame:
     """Roll review scores up per business; the busiest business is one partial aggregate per task."""
     return scores.where(F.col("business_id").isNotNull()).groupBy("business_id").agg(
         F.count(F.lit(1)).alias("review_count"),
