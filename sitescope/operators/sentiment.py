@@ -126,6 +126,14 @@ def score(model: PipelineModel, df: DataFrame, *keep: str) -> DataFrame:
     return model.transform(df).select(*keep, positive_probability().alias("probability_positive"))
 
 
+def business_rollup(scores: DataFrame) -> DataFrame:
+    """Roll review scores up per business; the busiest business is one partial aggregate per task."""
+    return scores.where(F.col("business_id").isNotNull()).groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("review_count"),
+        F.sum("probability_positive").alias("sum_probability"),
+    ).withColumn("sentiment", F.col("sum_probability") / F.col("review_count"))
+
+
 def classifier_weights(model: PipelineModel, orders=NGRAM_ORDERS) -> list[tuple]:
     """(feature, term, n, weight) for non-zero weights, plus (-1, None, None, intercept).
 

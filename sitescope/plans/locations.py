@@ -9,7 +9,8 @@ from sitescope.operators import keywords as kw
 from sitescope.operators import locations as loc
 from sitescope.operators import reviews as rv
 from sitescope.plans.demographics import zipcode_income_rows
-from sitescope.plans.sentiment import business_sentiment_rollup, rollup_scores
+from sitescope.operators.sentiment import business_rollup
+from sitescope.plans.sentiment import business_sentiment_rollup
 from sitescope.sources.tables import read_table
 
 
@@ -26,7 +27,7 @@ def business_rank(spark: SparkSession, data_dir: str, review_scores: DataFrame |
     ``zip_income`` (the zipcode_income table) are computed from the inputs when absent.
     """
     zip_income = zip_income if zip_income is not None else zipcode_income_rows(spark, data_dir)
-    rollup = rollup_scores(review_scores) if review_scores is not None else business_sentiment_rollup(spark, data_dir)
+    rollup = business_rollup(review_scores) if review_scores is not None else business_sentiment_rollup(spark, data_dir)
     return loc.location_rank(
         read_table(spark, data_dir, "businesses"),
         rollup,

@@ -119,15 +119,7 @@ def review_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def business_sentiment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per business: scored reviews, sum and mean positive probability."""
-    return rollup_scores(review_scores(spark, data_dir))
-
-
-def rollup_scores(scores: DataFrame) -> DataFrame:
-    """Roll review scores up per business; the busiest business is one partial aggregate per task."""
-    return scores.where(F.col("business_id").isNotNull()).groupBy("business_id").agg(
-        F.count(F.lit(1)).alias("review_count"),
-        F.sum("probability_positive").alias("sum_probability"),
-    ).withColumn("sentiment", F.col("sum_probability") / F.col("review_count"))
+    return sm.business_rollup(review_scores(spark, data_dir))
 
 
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
