@@ -30,7 +30,7 @@ from sitescope.sources.models import load_model, save_model
 from sitescope.sources.sinks import write_and_read, write_table
 from sitescope.sources.tables import read_census_csv, read_table, read_table_stream, read_zipcodes_csv
 from sitescope.sources.versioned import VersionedTable
-from sitescope.streaming.sinks import start_folder_sink
+from sitescope.streaming.sinks import start_folder_sink, start_topic_sink
 
 
 def zipcode_income_job(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -146,20 +146,28 @@ def location_search_job(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def business_feed_replay_job(spark: SparkSession, data_dir: str, output: str | None = None,
-                             checkpoint: str | None = None, skip_counts: str | None = None) -> DataFrame:
+                             checkpoint: str | None = None, skip_counts: str | None = None,
+                             kafka_servers: str | None = None, topic: str | None = None) -> DataFrame:
     """Replay the business feed as one JSON message per business line, as a stream.
 
-    Messages go to the folder ``output``; the stream's checkpoint makes a rerun after a
-    stop publish every line (exactly once to a folder). Skipped lines per reason are
-    written to ``skip_counts``.
+    Messages go to ``topic`` when ``kafka_servers`` is given (at least once), else to the
+    folder ``output`` (exactly once); the stream's checkpoint makes a rerun after a stop
+    publish every line. Skipped lines per reason are written to ``skip_counts``.
+    Returns the messages published to the folder (empty when publishing to a topic).
     """
     root = fresh_path(spark, "business_feed_replay")
     output = output or f"{root}/messages"
     checkpoint = checkpoint or f"{root}/checkpoint"
     feed = read_table_stream(spark, data_dir, "business_feed")
-    query = start_folder_sink(fd.replay_messages(feed), output, checkpoint, fmt="text")
+    messages = fd.replay_messages(feed)
+    if kafka_servers:
+        query = start_topic_sink(messages, kafka_servers, topic, checkpoint, available_now=True)
+    else:
+        query = start_folder_sink(messages, output, checkpoint, fmt="text")
     query.awaitTermination()
     write_table(fd.skipped_lines(read_table(spark, data_dir, "business_feed")), skip_counts or f"{root}/skipped")
+    if kafka_servers:
+        return spark.createDataFrame([], "value string")
     return spark.read.text(output)
 
 
