@@ -190,6 +190,14 @@ def serving_tables_publish(spark: SparkSession, data_dir: str, url: str, propert
     return spark.createDataFrame(counts, "table_name string, rows bigint")
 
 
+STREAM_JOBS = {
+    "review_decode": "run_decode",
+    "review_dedup": "run_dedup",
+    "review_stream_scoring": "run_scoring",
+    "business_sentiment_stream": "run_business_sentiment",
+    "location_sentiment_stream": "run_location_sentiment",
+}
+
 JOBS = {
     "zipcode_income": zipcode_income_job,
     "business_attr": business_attr_job,
@@ -205,15 +213,16 @@ JOBS = {
 
 def main(argv: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description="Run one sitescope job.")
-    parser.add_argument("job", choices=sorted(JOBS) + ["review_stream_scoring"])
+    parser.add_argument("job", choices=sorted(JOBS) + sorted(STREAM_JOBS))
     parser.add_argument("--data", required=True, help="folder of input tables (<table>.parquet)")
-    parser.add_argument("--output", help="new folder for the job's table")
+    parser.add_argument("--output", help="new folder for the job's table (streams: for output, quarantine, checkpoint)")
     parser.add_argument("--model", help="sentiment model path")
     parser.add_argument("--seed", type=int, default=rv.DEFAULT_SEED)
     parser.add_argument("--business-sentiment", help="business_sentiment table of the scoring job (location_rank)")
     parser.add_argument("--zipcode-income", help="zipcode_income table of the income job (location_rank)")
     parser.add_argument("--business-attr", help="business_attr table (location_search)")
     parser.add_argument("--business-rank", help="business_rank table (location_search)")
+    parser.add_argument("--keep-running", action="store_true", help="streams: keep consuming new input")
     parser.add_argument("--checkpoint-dir", help="shared folder, used when spark.checkpoint.dir is unset")
     parser.add_argument("--master")
     args = parser.parse_args(argv)
@@ -222,14 +231,24 @@ def main(argv: list[str] | None = None) -> None:
     if args.checkpoint_dir and not (spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()):
         spark.conf.set("spark.checkpoint.dir", args.checkpoint_dir)
         spark.sparkContext.setCheckpointDir(args.checkpoint_dir)
-    if args.job == "review_stream_scoring":
+    if args.job in STREAM_JOBS:
         from sitescope.streaming import jobs as stream_jobs
 
-        model_path = args.model or default_model_path(spark, args.data, args.seed)
-        root = args.output or fresh_path(spark, "review_scoring_stream")
-        paths = stream_jobs.StreamPaths(f"{root}/scores", f"{root}/quarantine", f"{root}/checkpoint")
-        stream_jobs.run_scoring(spark, args.data, model_path, paths)
-        print(json.dumps({"job": args.job, "output": paths.output}))
+        root = args.output or fresh_path(spark, args.job)
+        paths = stream_jobs.StreamPaths(f"{root}/output", f"{root}/quarantine", f"{root}/checkpoint")
+        run = getattr(stream_jobs, STREAM_JOBS[args.job])
+        extra = {}
+        if args.job not in ("review_decode", "review_dedup"):
+            if not args.model:
+                trained_model(spark, args.data, args.seed)
+            extra["model_path"] = args.model or default_model_path(spark, args.data, args.seed)
+        if args.job == "location_sentiment_stream":
+            extra["businesses_dir"] = args.data
+        queries = run(spark, args.data, paths=paths, available_now=not args.keep_running, **extra)
+        if args.keep_running:
+            for q in queries:
+                q.awaitTermination()
+        print(json.dumps({"job": args.job, "output": paths.output, "quarantine": paths.quarantine}))
         return
     kwargs = {"output": args.output}
     if args.job == "sentiment_training":

@@ -130,3 +130,23 @@ def test_job_runs_from_the_command_line(sf0001, scratch_dir):
     assert result.returncode == 0, result.stderr[-2000:]
     report = json.loads(result.stdout.strip().splitlines()[-1])
     assert report["job"] == "zipcode_income" and report["rows"] > 0
+
+
+def test_stream_job_runs_from_the_command_line(spark, sf0001, scratch_dir):
+    import os
+    import subprocess
+    import sys
+
+    from sitescope.plans import messages
+
+    out = f"{scratch_dir}/decode"
+    result = subprocess.run(
+        [sys.executable, "-m", "sitescope.plans.jobs", "review_decode", "--data", sf0001, "--output", out,
+         "--master", "local[2]", "--checkpoint-dir", f"{scratch_dir}/ck"],
+        capture_output=True, text=True, timeout=600,
+        cwd=os.path.dirname(os.path.dirname(os.path.abspath(__file__))),
+    )
+    assert result.returncode == 0, result.stderr[-2000:]
+    report = json.loads(result.stdout.strip().splitlines()[-1])
+    decoded = spark.read.schema(messages.DECODED_SCHEMA).parquet(report["output"])
+    assert _rows(decoded) == _rows(messages.review_message_decode_batch(spark, sf0001))
