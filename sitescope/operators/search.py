@@ -20,7 +20,6 @@ from pyspark.sql import functions as F
 from sitescope.functions.patterns import category_matches, literal_probe, text_grams
 
 MAP_FIELDS = ["name", "stars", "latitude", "longitude"]
-TABLE_FIELDS = ["city", "state", "zipcode", "category", "sentiment", "affordability", "accessibility", "highest_pop"]
 
 
 def pattern_join(terms: DataFrame, term_col: str, rows: DataFrame, text_col: str, keys: list[tuple[str, str]] = ()) -> DataFrame:
