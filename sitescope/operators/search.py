@@ -22,22 +22,35 @@ from sitescope.functions.patterns import category_matches, literal_probe, text_g
 MAP_FIELDS = ["name", "stars", "latitude", "longitude"]
 
 
-def pattern_join(terms: DataFrame, term_col: str, rows: DataFrame, text_col: str, keys: list[tuple[str, str]] = ()) -> DataFrame:
+def pattern_join(terms: DataFrame, term_col: str, rows: DataFrame, text_col: str,
+                 keys: list[tuple[str, str]] = (), row_key: list[str] | None = None) -> DataFrame:
     """Pairs of ``terms`` and ``rows`` where ``rows[text_col]`` matches ``terms[term_col]``.
 
     ``keys`` lists (term-side column, row-side column) pairs that must also be equal.
-    NULL terms, texts and keys never match.
+    NULL terms, texts and keys never match. With ``row_key`` (columns that identify a
+    row) only the key, join and text columns are spread over the substring index and
+    the other columns are joined back to the matches, so the index does not copy wide
+    rows once per substring.
     """
     t = terms.where(F.col(term_col).isNotNull())
     for left, _ in keys:
         t = t.where(F.col(left).isNotNull())
     t = t.withColumn("__probe", literal_probe(F.col(term_col)))
-    r = rows.where(F.col(text_col).isNotNull()).withColumn("__probe", F.explode(text_grams(F.col(text_col))))
+    narrow_cols = None
+    if row_key:
+        narrow_cols = list(dict.fromkeys([*row_key, *[right for _, right in keys], text_col]))
+    source = rows.select(*narrow_cols) if narrow_cols else rows
+    r = source.where(F.col(text_col).isNotNull()).withColumn("__probe", F.explode(text_grams(F.col(text_col))))
     cond = t["__probe"] == r["__probe"]
     for left, right in keys:
         cond = cond & (t[left] == r[right])
     joined = t.join(r, cond, "inner").where(category_matches(r[text_col], t[term_col]))
-    return joined.drop(t["__probe"]).drop(r["__probe"])
+    joined = joined.drop(t["__probe"]).drop(r["__probe"])
+    if narrow_cols:
+        rest = [c for c in rows.columns if c not in narrow_cols]
+        if rest:
+            joined = joined.join(rows.select(*row_key, *rest), list(row_key))
+    return joined
 
 
 def search_pairs(requests: DataFrame) -> DataFrame:
@@ -55,9 +68,8 @@ def category_match(requests: DataFrame, businesses: DataFrame) -> DataFrame:
 def map_matches(pairs: DataFrame, business_attr: DataFrame) -> DataFrame:
     """business_attr rows matching each search pair."""
     rows = business_attr.select("business_id", F.col("postal_code").alias("__zip"), F.col("categories").alias("__text"), *MAP_FIELDS)
-    return pattern_join(pairs, "category", rows, "__text", [("zipcode", "__zip")]).select(
-        "zipcode", "category", "business_id", *MAP_FIELDS
-    )
+    matched = pattern_join(pairs, "category", rows, "__text", [("zipcode", "__zip")], row_key=["business_id"])
+    return matched.select("zipcode", "category", "business_id", *MAP_FIELDS)
 
 
 def table_matches(pairs: DataFrame, business_rank: DataFrame) -> DataFrame:
@@ -66,7 +78,7 @@ def table_matches(pairs: DataFrame, business_rank: DataFrame) -> DataFrame:
         F.col("postal_code").alias("__zip"), F.col("categories").alias("__text"),
         "city", "state", "sentiment", "affordability", "accessibility", "highest_pop",
     )
-    matched = pattern_join(pairs, "category", rows, "__text", [("zipcode", "__zip")])
+    matched = pattern_join(pairs, "category", rows, "__text", [("zipcode", "__zip")], row_key=["__zip", "__text"])
     return matched.select(
         "zipcode", F.col("category").alias("term"), "city", "state",
         F.col("__zip").alias("row_zipcode"), F.col("__text").alias("row_category"),
