@@ -61,7 +61,8 @@ def fit_sentiment_model(
     """
     prefix = PipelineModel(text_stages(orders))
     grams = prefix.transform(train.select("review_id", "text", F.col("target").cast("double").alias("label")))
-    grams = grams.persist(StorageLevel.MEMORY_AND_DISK)
+    # Keep only what the later stages read: the raw and cleaned text and the words are not needed again.
+    grams = grams.select("review_id", "label", *[f"grams_{n}" for n in orders]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stacked = stack_ngrams(grams, orders)
         if vocabulary_error is None:
