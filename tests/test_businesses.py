@@ -51,3 +51,47 @@ def test_scaling_and_weighted_mean(spark):
 def test_rank_plan_limits_before_shuffle(spark, sf001):
     plan = q.rank_locations(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "WindowGroupLimit" in plan or "AdaptiveSparkPlan" in plan
+
+
+def test_geo_check_rules(spark):
+    # Made-up businesses covering each way a business can fail to be placed.
+    businesses = spark.createDataFrame(
+        [
+            ("ok", "02134", 42.3, -71.1, "ma "),
+            ("plus4", "02134-1234", 42.3, -71.1, "MA"),
+            ("unknown", "99999", 42.3, -71.1, "MA"),
+            ("zero", "02134", 0.0, 0.0, "MA"),
+            ("nocoord", "02134", None, -71.1, "MA"),
+            ("far", "02134", 95.0, -71.1, "MA"),
+            ("wrongstate", "02135", 42.3, -71.1, "MA"),
+            ("nullzip", None, 42.3, -71.1, "MA"),
+        ],
+        "business_id string, postal_code string, latitude double, longitude double, state string",
+    )
+    zips = spark.createDataFrame(
+        [("02134", "MA", "A", "x"), ("02134", "NH", "B", "x"), ("02135", "RI", "C", "y"), ("99998", "MA", "D", "z")],
+        "zip_code string, state string, county string, city string",
+    )
+    got = {r.business_id: (r.postal_ok, r.coords_ok, r.zip_state, r.state_ok) for r in biz.business_geo_check(businesses, zips).collect()}
+    assert got == {
+        "ok": (True, True, "MA", True),
+        "plus4": (False, True, None, False),
+        "unknown": (False, True, None, False),
+        "zero": (True, False, "MA", True),
+        "nocoord": (True, False, "MA", True),
+        "far": (True, False, "MA", True),
+        "wrongstate": (True, True, "RI", False),
+        "nullzip": (False, True, None, False),
+    }
+    assert {r.business_id for r in biz.failing_geo_checks(biz.business_geo_check(businesses, zips)).collect()} == set(got) - {"ok"}
+
+
+def test_accessibility_ignores_unplaced_businesses(spark):
+    # Made-up businesses: two placed in one zip code, one without coordinates.
+    businesses = spark.createDataFrame(
+        [("a", "10001", 40.0, -74.0, "Pizza"), ("b", "10001", 40.0, -74.02, "Pizza, Bars"), ("c", "10001", None, None, "Bars")],
+        "business_id string, postal_code string, latitude double, longitude double, categories string",
+    )
+    got = {(r.postal_code, r.category): (r.located, r.mean_km) for r in loc.location_accessibility(businesses).collect()}
+    assert got[("10001", "Pizza")][0] == 2 and got[("10001", "Pizza")][1] == pytest.approx(0.8518, abs=1e-3)
+    assert got[("10001", "Bars")][0] == 1 and got[("10001", "Bars")][1] == pytest.approx(0.8518, abs=1e-3)
