@@ -142,3 +142,32 @@ def test_score_message_keys(spark, sf0001):
     for r in rows:
         p = json.loads(r.value)
         assert len(p) == 2 and abs(sum(p) - 1) < 1e-9
+
+
+def test_retry_state_is_dropped_an_hour_after_first_seen(spark, scratch_dir):
+    import datetime as dt
+
+    from sitescope.sources.tables import REVIEW_MESSAGES
+
+    def message(offset, ts, rid):
+        # Made-up topic records: one review retried within seconds, two more three hours later.
+        value = json.dumps({"review_id": rid, "business_id": "b", "star": 4, "text": "ok"}).encode()
+        return ("reviews", 0, offset, ts, 0, None, value)
+
+    t0 = dt.datetime(2026, 11, 1, 0, 0)
+    files = [
+        [message(0, t0, "r1"), message(1, t0 + dt.timedelta(seconds=5), "r1")],
+        [message(2, t0 + dt.timedelta(hours=3), "r2")],
+        [message(3, t0 + dt.timedelta(hours=3, seconds=1), "r3")],
+    ]
+    for rows in files:
+        spark.createDataFrame(rows, REVIEW_MESSAGES).coalesce(1).write.mode("append").parquet(
+            f"{scratch_dir}/topic/review_messages.parquet"
+        )
+    paths = jobs.StreamPaths(f"{scratch_dir}/out", f"{scratch_dir}/q", f"{scratch_dir}/ck")
+    dedup_query = jobs.run_dedup(spark, f"{scratch_dir}/topic", paths, max_files_per_trigger=1)[0]
+    removed = sum(s.get("numRowsRemoved", 0) for p in dedup_query.recentProgress for s in p["stateOperators"])
+    held = dedup_query.recentProgress[-1]["stateOperators"][0]["numRowsTotal"]
+    assert removed >= 1 and held <= 2
+    current = {r.review_id: r.copies for r in UpdateLog(paths.output).current(spark, ["review_id"]).collect()}
+    assert current == {"r1": 2, "r2": 1, "r3": 1}
