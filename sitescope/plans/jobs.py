@@ -24,7 +24,7 @@ from sitescope.operators import search as srch
 from sitescope.operators.sentiment import fit_sentiment_model, score
 from sitescope.plans.locations import business_rank
 from sitescope.plans.sentiment import default_model_path, labelled_split, score_all_reviews, trained_model
-from sitescope.session import build_session, fresh_path
+from sitescope.session import build_session, cut_lineage, fresh_path
 from sitescope.sources.jdbc import read_jdbc, write_jdbc
 from sitescope.sources.models import load_model, save_model
 from sitescope.sources.sinks import write_and_read, write_table
@@ -109,7 +109,8 @@ def business_sentiment_upsert(spark: SparkSession, table_root: str, batch: DataF
 def business_sentiment_upsert_twice(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score all reviews and merge the scores twice into an empty table: the result is unchanged."""
     root = fresh_path(spark, "business_sentiment_table")
-    scores = score_all_reviews(spark, data_dir, trained_model(spark, data_dir))
+    # Scored once and checkpointed, so the second merge does not score every review again.
+    scores = cut_lineage(score_all_reviews(spark, data_dir, trained_model(spark, data_dir)))
     business_sentiment_upsert(spark, root, scores)
     return business_sentiment_upsert(spark, root, scores)
 
