@@ -171,3 +171,33 @@ def test_retry_state_is_dropped_an_hour_after_first_seen(spark, scratch_dir):
     assert removed >= 1 and held <= 2
     current = {r.review_id: r.copies for r in UpdateLog(paths.output).current(spark, ["review_id"]).collect()}
     assert current == {"r1": 2, "r2": 1, "r3": 1}
+
+
+def test_decode_matches_python_json(spark, odd_dir):
+    import datetime as dt
+    import re
+
+    raw = q._messages(spark, odd_dir).collect()
+    want = {}
+    for r in raw:
+        try:
+            obj = json.loads(bytes(r.value).decode("utf-8")) if r.value is not None else None
+        except ValueError:
+            obj = None
+        if not isinstance(obj, dict):
+            continue
+
+        def text(key, obj=obj):
+            return obj.get(key) if isinstance(obj.get(key), str) else None
+
+        date = text("date")
+        event_time = None
+        if date and re.fullmatch(r"\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}", date):
+            event_time = dt.datetime.strptime(date, "%Y-%m-%d %H:%M:%S")
+        star = obj.get("star") if type(obj.get("star")) is int else None
+        want[(r.partition, r.offset)] = (text("review_id"), text("business_id"), star, text("text"), event_time)
+    got = {
+        (r.partition, r.offset): (r.review_id, r.business_id, r.star, r.text, r.event_time)
+        for r in msg.decode_messages(q._messages(spark, odd_dir)).collect()
+    }
+    assert got == want
