@@ -59,3 +59,27 @@ def test_feed_latest_on_tables(spark, sf001):
     parsed = q.business_feed_parse(spark, sf001).collect()
     assert len(rows) == len({r.key for r in parsed})
     assert sum(r.lines for r in rows) == len(parsed)
+
+
+def test_parse_matches_python_csv(spark, odd_dir):
+    import csv
+    import re
+
+    from sitescope.sources.tables import read_table
+
+    plain = re.compile(r"[+-]?[0-9]+(\.[0-9]+)?")
+    want = {}
+    for r in read_table(spark, odd_dir, "business_feed").collect():
+        if not r.line:
+            continue
+        fields = next(csv.reader([r.line]))
+        if len(fields) < 4 or fields[0] == "business_id":
+            continue
+        lon = float(fields[2]) if plain.fullmatch(fields[2]) else None
+        lat = float(fields[3]) if plain.fullmatch(fields[3]) else None
+        want[(r.source_file, r.line_number)] = (fields[0], fields[1], lon, lat)
+    got = {
+        (r.source_file, r.line_number): (r.key, r.name, r.longitude, r.latitude)
+        for r in q.business_feed_parse(spark, odd_dir).collect()
+    }
+    assert got == want
