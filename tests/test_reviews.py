@@ -117,3 +117,20 @@ def test_approx_vocabulary_bounds(spark, sf001, error):
         for (m, t), c in exact.items():
             if m == n and c > cutoff + slack:
                 assert t in returned
+
+
+def test_tokens_match_python_split(spark, odd_dir):
+    import re
+
+    def words(text):
+        cleaned = re.sub(r"[!-/:-@\[-`{-~0-9\r\t\n]", " ", text).lower()
+        if cleaned == "":
+            return [""]
+        pieces = re.split(r"[ \t\n\x0b\x0c\r]", cleaned)
+        while pieces and pieces[-1] == "":
+            pieces.pop()
+        return pieces
+
+    want = {r.review_id: words(r.text) for r in q._reviews(spark, odd_dir).collect() if r.text is not None and r.stars is not None}
+    got = {r.review_id: list(r.words) for r in q.tokenize_reviews(spark, odd_dir).collect()}
+    assert got == want
