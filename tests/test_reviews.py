@@ -134,3 +134,18 @@ def test_tokens_match_python_split(spark, odd_dir):
     want = {r.review_id: words(r.text) for r in q._reviews(spark, odd_dir).collect() if r.text is not None and r.stars is not None}
     got = {r.review_id: list(r.words) for r in q.tokenize_reviews(spark, odd_dir).collect()}
     assert got == want
+
+
+def test_ngrams_and_vocabulary_match_python(spark, odd_dir):
+    from collections import Counter
+
+    tokens = {r.review_id: list(r.words) for r in q.tokenize_reviews(spark, odd_dir).collect()}
+    grams = {(rid, n): [" ".join(ws[i:i + n]) for i in range(len(ws) - n + 1)] for rid, ws in tokens.items() for n in (1, 2, 3)}
+    got = {(r.review_id, r.n): list(r.grams) for r in q.review_ngrams(spark, odd_dir).collect()}
+    assert got == grams
+    vocab = {(r.n, r.term_index): (r.term, r.occurrences) for r in q.ngram_vocabulary(spark, odd_dir).collect()}
+    for n in (1, 2, 3):
+        counts = Counter(g for (rid, m), gs in grams.items() if m == n for g in gs)
+        ranked = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[: voc.VOCABULARY_SIZE]
+        assert [vocab[(n, i)] for i in range(len(ranked))] == ranked
+        assert (n, len(ranked)) not in vocab
