@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitescope.functions.dates import utc_month_start
+
 from sitescope.functions.geo import haversine_km
 from sitescope.operators.businesses import explode_categories, has_postal_code
 from sitescope.session import cut_lineage
@@ -259,7 +261,7 @@ def location_review_trend(businesses: DataFrame, reviews: DataFrame) -> DataFram
     locations carries one row per business and month.
     """
     per_business = (
-        reviews.select("review_id", "business_id", "stars", F.date_trunc("month", "date").alias("month"))
+        reviews.select("review_id", "business_id", "stars", utc_month_start(F.col("date")).alias("month"))
         .distinct()
         .groupBy("business_id", "month")
         .agg(F.count(F.lit(1)).alias("reviews"), F.sum("stars").alias("sum_stars"), F.count("stars").alias("rated"))

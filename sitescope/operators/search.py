@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitescope.functions.dates import utc_month_start
+
 from sitescope.functions.patterns import category_matches, literal_probe, text_grams
 
 MAP_FIELDS = ["name", "stars", "latitude", "longitude"]
@@ -163,6 +165,6 @@ def search_demand(requests: DataFrame) -> DataFrame:
     term = F.lower(F.trim(F.col("category")))
     return (
         requests.where(F.col("zipcode").isNotNull() & F.col("category").isNotNull())
-        .groupBy("zipcode", term.alias("term"), F.date_trunc("month", "requested_at").alias("month"))
+        .groupBy("zipcode", term.alias("term"), utc_month_start(F.col("requested_at")).alias("month"))
         .agg(F.count(F.lit(1)).alias("requests"))
     )

@@ -166,3 +166,17 @@ def test_distributed_rank_equals_sorting(spark, partitions):
         for i, (pc, _) in enumerate(items, 1):
             want[(cat, pc)] = i
     assert got == want
+
+
+def test_review_months_are_utc_months_in_any_session_time_zone(spark, sf0001):
+    def months():
+        df = q.location_review_trend(spark, sf0001)
+        return {tuple(r) for r in df.selectExpr("postal_code", "category", "unix_seconds(month)", "reviews").collect()}
+
+    before = months()
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        shifted = months()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert shifted == before
