@@ -83,3 +83,14 @@ def test_parse_matches_python_csv(spark, odd_dir):
         for r in q.business_feed_parse(spark, odd_dir).collect()
     }
     assert got == want
+
+
+def test_prefix_then_rest_equals_whole_feed_on_tables(spark, sf001, scratch_dir):
+    parsed = q.business_feed_parse(spark, sf001)
+    cut = parsed.approxQuantile("line_number", [0.5], 0.0)[0]
+    root = f"{scratch_dir}/positions"
+    q.apply_feed(spark, root, parsed.where(F.col("line_number") <= cut))
+    merged = q.apply_feed(spark, root, parsed)
+    cols = ["key", "name", "longitude", "latitude", "lines"]
+    whole = fd.feed_positions(parsed).select(cols)
+    assert sorted(merged.select(cols).collect()) == sorted(whole.collect())
