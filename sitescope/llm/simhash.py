@@ -186,12 +186,13 @@ def near_links(prints: DataFrame, most_bits: int = MOST_BITS, group_size: int =
                 b.append(group[root[root != np.arange(size)]])
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
 
-    placed = prints.select("fingerprint").distinct().mapInArrow(place, "anchor long, fingerprint long")
-    shared = placed.groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1")
-    parts = F.ceil(F.col("n") / group_size)
+    tasks = max(prints.sparkSession.sparkContext.defaultParallelism, prints.count() // 200_000)  # each row becomes 29
+    placed = prints.select("fingerprint").repartition(tasks, "fingerprint").distinct().mapInArrow(place, "anchor long, fingerprint long")
+    hot = placed.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > group_size)  # at most one in group_size rows
+    parts = F.coalesce(F.ceil(F.col("n") / group_size), F.lit(1))
     part = F.pmod(F.xxhash64("fingerprint"), parts)
     grouped = (
-        placed.join(shared, "anchor").select("anchor", "fingerprint", part.alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+        placed.join(F.broadcast(hot), "anchor", "left").select("anchor", "fingerprint", part.alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
         .select("anchor", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "fingerprint")
         .repartition("anchor", "low", "high").sortWithinPartitions("anchor", "low", "high")
     )
