@@ -68,7 +68,7 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, np.ndarray] = {}
-        for part in slices(batches):
+        for part in slices(batches, limit=1_000_000):
             w = words(part.column("text").to_pylist())
             if not len(w.start):
                 continue
@@ -99,8 +99,14 @@ def fit_language_model(labelled: DataFrame) -> LanguageModel:
     return LanguageModel(languages, logs, written_in)
 
 
-def word_scores(model: LanguageModel, w: Words) -> np.ndarray:
-    """Log score of each word in each language; languages not written in its script are out of reach."""
+def word_scores(model: LanguageModel, w: Words, block: int = 50_000) -> np.ndarray:
+    """Log score of each word in each language, computed for a block of words at a time."""
+    parts = (slice(i, i + block) for i in range(0, len(w.start), block))
+    return np.concatenate([_block_scores(model, Words(w.codes, w.text_start, w.start[p], w.end[p], w.text_of[p])) for p in parts])
+
+
+def _block_scores(model: LanguageModel, w: Words) -> np.ndarray:
+    """Scores of some words; languages not written in a word's script are out of reach."""
     grams, first = _trigrams(w)
     scores = np.add.reduceat(model.grams[grams], first, axis=0)
     scores[~model.written_in[_scripts(w)]] -= 1e4
@@ -154,7 +160,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, switch_penalty: fl
     def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = shared.value
         names = pa.array([*model.languages, UNDETERMINED], pa.string())
-        for part in slices(batches, limit=8_000_000):
+        for part in slices(batches, limit=4_000_000):
             n = part.num_rows
             w = words(part.column("text").to_pylist())
             main, share = np.full(n, len(model.languages)), np.zeros(n)

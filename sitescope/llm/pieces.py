@@ -243,7 +243,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     schema = _with(docs, "text", "pieces", T.ArrayType(T.IntegerType()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches):
+        for part in slices(batches, limit=2_000_000):
             distinct, order, text_start = chunks(part.column("text"))
             ids, begins = segment_all(distinct.to_pylist(), shared.value)
             offsets = np.append(0, np.cumsum(np.diff(begins)[order]))[text_start]
@@ -270,8 +270,8 @@ def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         strings = pa.array(shared.value, pa.binary())
         for batch in batches:
-            for begin in range(0, batch.num_rows, 500):
-                part = batch.slice(begin, 500)
+            for begin in range(0, batch.num_rows, 200):
+                part = batch.slice(begin, 200)
                 lists = part.column("pieces")
                 offsets = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)))
                 joined = strings.take(lists.flatten())

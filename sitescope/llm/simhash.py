@@ -187,7 +187,7 @@ def near_links(prints: DataFrame, most_bits: int = MOST_BITS, group_size: int =
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(a)), pa.array(np.concatenate(b))], ["a", "b"])
 
     tasks = max(prints.sparkSession.sparkContext.defaultParallelism, prints.count() // 200_000)  # each row becomes 29
-    placed = prints.select("fingerprint").repartition(tasks, "fingerprint").distinct().mapInArrow(place, "anchor long, fingerprint long")
+    placed = prints.select("fingerprint").distinct().repartition(tasks).mapInArrow(place, "anchor long, fingerprint long")
     hot = placed.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > group_size)  # at most one in group_size rows
     parts = F.coalesce(F.ceil(F.col("n") / group_size), F.lit(1))
     part = F.pmod(F.xxhash64("fingerprint"), parts)
