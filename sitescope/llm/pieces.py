@@ -230,25 +230,52 @@ def spread(values: np.ndarray, begins: np.ndarray, chosen: np.ndarray) -> np.nda
     return values[np.repeat(begins[chosen] - ends + size, size) + np.arange(ends[-1] if len(ends) else 0)]
 
 
-def _with(df: DataFrame, dropped: str, added: str, kind: T.DataType) -> T.StructType:
-    return T.StructType([f for f in df.schema if f.name not in (dropped, added)] + [T.StructField(added, kind)])
+def encode_column(texts: pa.StringArray, vocabulary: Vocabulary) -> pa.ListArray:
+    """Piece ids of each text."""
+    distinct, order, text_start = chunks(texts)
+    ids, begins = segment_all(distinct.to_pylist(), vocabulary)
+    offsets = np.append(0, np.cumsum(np.diff(begins)[order]))[text_start]
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(spread(ids, begins, order), pa.int32()))
+
+
+def spellings(vocabulary: Vocabulary) -> pa.BinaryArray:
+    """What each piece id stands for: markers are spaces, byte pieces their byte, control pieces nothing."""
+    values = [p.replace(MARK, " ").encode() if k in (NORMAL, USER_DEFINED) else b"" for p, k in zip(vocabulary.pieces, vocabulary.kinds)]
+    for octet, number in enumerate(vocabulary.bytes):
+        if number >= 0:
+            values[number] = bytes([octet])
+    values[vocabulary.unknown_id] = " ⁇ ".encode()
+    return pa.array(values, pa.binary())
+
+
+def decode_column(lists: pa.ListArray, spelled: pa.BinaryArray) -> pa.StringArray:
+    """The text of each list of piece ids, without the space that encoding puts in front."""
+    offsets = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)))
+    _, cuts, data = pa.concat_arrays([spelled.take(lists.flatten()), pa.array([b""])]).buffers()
+    at, octets = np.frombuffer(cuts, np.int32)[offsets].tolist(), data.to_pybytes() if data else b""
+    return pa.array([octets[a:b].decode("utf-8", "replace").removeprefix(" ") for a, b in zip(at[:-1], at[1:])], pa.string())
+
+
+def _schema(df: DataFrame, dropped: str, added: dict[str, T.DataType]) -> T.StructType:
+    return T.StructType([f for f in df.schema if f.name != dropped and f.name not in added] + [T.StructField(*x) for x in added.items()])
 
 
 def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Replace the column ``text`` by ``pieces``, the piece ids of the whole text.
+    """Replace the column ``text`` by ``pieces``, the piece ids of the whole text, and ``restored``.
 
-    A null or empty text has no pieces. Other columns and repeated rows pass through.
+    ``restored`` tells whether decoding the pieces gives the text again; a text that holds the marker itself
+    gets spaces for it. A null or empty text has no pieces and counts as restored. Other columns and repeated rows pass through.
     """
+    schema = _schema(docs, "text", {"pieces": T.ArrayType(T.IntegerType()), "restored": T.BooleanType()})
     shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
-    schema = _with(docs, "text", "pieces", T.ArrayType(T.IntegerType()))
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in slices(batches, limit=2_000_000):
-            distinct, order, text_start = chunks(part.column("text"))
-            ids, begins = segment_all(distinct.to_pylist(), shared.value)
-            offsets = np.append(0, np.cumsum(np.diff(begins)[order]))[text_start]
-            column = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(spread(ids, begins, order), pa.int32()))
-            yield pa.RecordBatch.from_arrays([*(part.column(f) for f in schema.names[:-1]), column], schema.names)
+        spelled = spellings(shared.value)
+        for part in slices(batches, limit=1_000_000):
+            texts = pc.fill_null(part.column("text"), "")
+            pieces = encode_column(texts, shared.value)
+            restored = pc.equal(decode_column(pieces, spelled), texts)
+            yield pa.RecordBatch.from_arrays([*(part.column(f) for f in schema.names[:-2]), pieces, restored], schema.names)
 
     return docs.mapInArrow(encode, schema)
 
@@ -259,26 +286,13 @@ def decode_pieces(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     The space that encoding puts in front is taken off again. Bytes that are no UTF-8 become U+FFFD;
     null pieces give an empty text. Other columns and repeated rows pass through.
     """
-    schema = _with(encoded, "pieces", "text", T.StringType())
-    values = [p.replace(MARK, " ").encode() if k in (NORMAL, USER_DEFINED) else b"" for p, k in zip(vocabulary.pieces, vocabulary.kinds)]
-    for octet, number in enumerate(vocabulary.bytes):
-        if number >= 0:
-            values[number] = bytes([octet])
-    values[vocabulary.unknown_id] = " ⁇ ".encode()
-    shared = encoded.sparkSession.sparkContext.broadcast(values)
+    schema = _schema(encoded, "pieces", {"text": T.StringType()})
+    shared = encoded.sparkSession.sparkContext.broadcast(vocabulary)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        strings = pa.array(shared.value, pa.binary())
+        spelled = spellings(shared.value)
         for batch in batches:
-            for begin in range(0, batch.num_rows, 200):
-                part = batch.slice(begin, 200)
-                lists = part.column("pieces")
-                offsets = np.append(0, np.cumsum(pc.fill_null(pc.list_value_length(lists), 0).to_numpy(zero_copy_only=False)))
-                joined = strings.take(lists.flatten())
-                _, cuts, data = pa.concat_arrays([joined, pa.array([b""])]).buffers()
-                octets = data.to_pybytes() if data else b""
-                at = np.frombuffer(cuts, np.int32)[offsets].tolist()
-                texts = [octets[a:b].decode("utf-8", "replace").removeprefix(" ") for a, b in zip(at[:-1], at[1:])]
-                yield pa.RecordBatch.from_arrays([*(part.column(f) for f in schema.names[:-1]), pa.array(texts, pa.string())], schema.names)
+            for part in (batch.slice(begin, 200) for begin in range(0, batch.num_rows, 200)):
+                yield pa.RecordBatch.from_arrays([*(part.column(f) for f in schema.names[:-1]), decode_column(part.column("pieces"), spelled)], schema.names)
 
     return encoded.mapInArrow(decode, schema)

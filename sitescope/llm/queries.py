@@ -12,7 +12,7 @@ from sitescope.llm.language import fit_language_model, identify_languages
 from sitescope.llm.licences import find_licences, fit_licence_model
 from sitescope.llm.line_dedup import remove_repeats
 from sitescope.llm.neighbours import search
-from sitescope.llm.pieces import decode_pieces, encode_texts, load_vocabulary
+from sitescope.llm.pieces import encode_texts, load_vocabulary
 from sitescope.llm.quality import fit_quality_model, score_quality
 from sitescope.llm.simhash import near_duplicates
 from sitescope.llm.tables import read
@@ -51,19 +51,10 @@ def vocabulary_path(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
-def encode_and_restore(docs: DataFrame) -> DataFrame:
-    """``docs`` with ``pieces`` (ids), their number ``tokens``, and ``restored``, whether decoding them gives the text again, instead of ``text``."""
-    vocabulary = load_vocabulary(vocabulary_path())
-    digest = F.xxhash64(F.coalesce("text", F.lit("")))
-    encoded = encode_texts(docs.withColumn("__digest", digest), vocabulary).withColumn("__pieces", F.col("pieces"))
-    decoded = decode_pieces(encoded, vocabulary)
-    others = [c for c in docs.columns if c not in ("text", "pieces", "tokens", "restored")]
-    return decoded.select(*others, F.col("__pieces").alias("pieces"), F.size("__pieces").alias("tokens"), (digest == F.col("__digest")).alias("restored"))
-
-
 def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document, and whether decoding them restores its text exactly."""
-    return encode_and_restore(read(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read(spark, data_dir, "documents").select("doc_id", "text")
+    return encode_texts(docs, load_vocabulary(vocabulary_path())).withColumn("tokens", F.size("pieces"))
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
