@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from sitescope.llm.decontamination import find_passages
 from sitescope.llm.language import UNDETERMINED, fit_language_model, identify_languages
 from sitescope.llm.line_dedup import remove_repeats
-from sitescope.llm.queries import encode_and_restore
+from sitescope.llm.pieces import encode_texts, load_vocabulary
+from sitescope.llm.queries import vocabulary_path
 from sitescope.llm.simhash import near_duplicates
 from sitescope.llm.tables import read, stored, without
 from sitescope.llm.text import fold
@@ -43,7 +44,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace texts by their pieces, and tell whether these decode to the same text."""
-    return encode_and_restore(docs)
+    return encode_texts(docs, load_vocabulary(vocabulary_path()))
 
 
 STAGES = [
