@@ -125,7 +125,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
                 hit = model.features[at] == hashes
                 pairs = np.unique(texts[hit] * len(model.features) + at[hit])
                 z += np.bincount(pairs // len(model.features), model.weights[pairs % len(model.features)], part.num_rows)
-            score = 1 / (1 + np.exp(-np.clip(z, -700, 700)))
+            with np.errstate(over="ignore"):
+                score = 1 / (1 + np.exp(-z))
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), pa.array(score), pa.array(score >= 0.5).cast(pa.int32())], ["doc_id", "score", "predicted"])
 
     kind = docs.schema["doc_id"].dataType.simpleString()
