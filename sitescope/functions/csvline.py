@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CSV_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,]*+)'
+CSV_FIELD = r',("(?:[^"]++|"")*+"|[^,]*+)'
 
 
 def _unquote(field: Column) -> Column:
@@ -20,5 +20,5 @@ def _unquote(field: Column) -> Column:
 
 
 def csv_fields(line: Column) -> Column:
-    """The line's fields as an array of strings, quotes removed; an empty line gives []."""
-    return F.transform(F.regexp_extract_all(line, F.lit(CSV_FIELD), 1), _unquote)
+    """The line's fields as an array of strings, quotes removed; an empty line has one empty field."""
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(CSV_FIELD), 1), _unquote)

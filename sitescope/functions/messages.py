@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 INTEGER_TYPES = ["TINYINT", "SMALLINT", "INT", "BIGINT"]
-EVENT_TIME_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+EVENT_TIME_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def message_text(value: Column) -> Column:
@@ -24,8 +24,9 @@ def message_text(value: Column) -> Column:
 def parsed_object(text: Column) -> Column:
     """The text as a VARIANT when it holds one JSON object, else NULL."""
     v = F.try_parse_json(text)
-    # The parser stops after the first value; a closing brace last rules out trailing text.
-    is_object = F.schema_of_variant(v).startswith("OBJECT") & text.rlike(r"\}\s*$")
+    # The parser stops after the first value; as a member and as an element, only a whole text parses.
+    alone = F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))).isNotNull() & F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+    is_object = F.schema_of_variant(v).startswith("OBJECT") & text.rlike(r"\}\s*$") & alone
     return F.when(is_object, v)
 
 

@@ -55,44 +55,33 @@ def replay_messages(feed: DataFrame) -> DataFrame:
     return lines.select(F.to_json(payload).alias("value"))
 
 
-POSITION_COLUMNS = ["key", "name", "longitude", "latitude", "lines", "last_source_file", "last_line_number"]
-
-
 def feed_positions(parsed: DataFrame) -> DataFrame:
-    """Per key: fields of its last line by (source_file, line_number), and its number of lines.
+    """Per key and source file: fields of its last line there, and its number of lines.
 
     One aggregation with a max over a struct, so a key with many lines is combined map-side.
     """
+    last = F.max(F.struct("line_number", "name", "longitude", "latitude"))
+    return parsed.groupBy("key", "source_file").agg(last.alias("last"), F.count(F.lit(1)).alias("lines")).select(
+        "key", "source_file", "last.line_number", "last.name", "last.longitude", "last.latitude", "lines")
+
+
+def current_positions(positions: DataFrame) -> DataFrame:
+    """Per key: fields of its last line by (source_file, line_number), and its lines over all files."""
     last = F.max(F.struct("source_file", "line_number", "name", "longitude", "latitude"))
-    return parsed.groupBy("key").agg(last.alias("last"), F.count(F.lit(1)).alias("lines")).select(
-        "key", "last.name", "last.longitude", "last.latitude", "lines",
-        F.col("last.source_file").alias("last_source_file"), F.col("last.line_number").alias("last_line_number"),
-    )
+    return positions.groupBy("key").agg(last.alias("last"), F.sum("lines").alias("lines")).select(
+        "key", "last.name", "last.longitude", "last.latitude", "lines")
 
 
 def merge_positions(stored: DataFrame | None, parsed: DataFrame) -> DataFrame:
-    """Merge feed lines into a stored position table, by key.
+    """Merge feed lines into stored positions, by key and source file.
 
-    Lines at or before a key's stored last position were applied already and are
-    ignored, so re-applying a feed changes nothing and a prefix followed by the rest
-    gives the same table as the whole feed.
+    Lines at or before the last one known of the same key and file were applied already and are
+    ignored, so re-applying a feed changes nothing, and its files may arrive in any order.
     """
     if stored is None:
         return feed_positions(parsed)
-    marks = stored.select("key", "last_source_file", "last_line_number")
-    after = F.struct(F.col("source_file"), F.col("line_number")) > F.struct(
-        F.col("last_source_file"), F.col("last_line_number")
-    )
-    fresh = parsed.join(marks, "key", "left").where(F.col("last_source_file").isNull() | after).drop(
-        "last_source_file", "last_line_number"
-    )
-    update = feed_positions(fresh)
-    old = stored.select(*POSITION_COLUMNS).alias("old")
-    new = update.alias("new")
-    merged = old.join(new, "key", "full_outer")
-    take_new = F.col("new.key").isNotNull()
-    cols = [F.col("key")]
-    for c in ["name", "longitude", "latitude", "last_source_file", "last_line_number"]:
-        cols.append(F.when(take_new, F.col(f"new.{c}")).otherwise(F.col(f"old.{c}")).alias(c))
-    cols.append((F.coalesce(F.col("old.lines"), F.lit(0)) + F.coalesce(F.col("new.lines"), F.lit(0))).alias("lines"))
-    return merged.select(*cols).select(*POSITION_COLUMNS)
+    known = stored.select("key", "source_file", F.col("line_number").alias("applied"))
+    fresh = parsed.join(known, ["key", "source_file"], "left").where("applied is null or line_number > applied").drop("applied")
+    last = F.max(F.struct("line_number", "name", "longitude", "latitude"))
+    both = stored.unionByName(feed_positions(fresh)).groupBy("key", "source_file").agg(last.alias("last"), F.sum("lines").alias("lines"))
+    return both.select("key", "source_file", "last.line_number", "last.name", "last.longitude", "last.latitude", "lines")

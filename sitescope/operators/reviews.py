@@ -70,6 +70,11 @@ def prepare_reviews(reviews: DataFrame) -> DataFrame:
     return labelled_reviews(reviews).select("review_id", clean_text("text").alias("text"), "target")
 
 
+def count_prepared(reviews: DataFrame) -> int:
+    """Number of rows of ``prepare_reviews``, without moving any text."""
+    return reviews.where(F.col("text").isNotNull() & F.col("stars").isNotNull()).select("review_id").distinct().count()
+
+
 def split_side(review_id, seed: int = DEFAULT_SEED):
     """'train' or 'test' from the md5 of ``<seed>:<review_id>``: stable under any partitioning."""
     digest = F.md5(F.concat(F.lit(f"{seed}:"), review_id))
@@ -105,7 +110,7 @@ def review_ngrams(prepared: DataFrame, orders=NGRAM_ORDERS) -> DataFrame:
 def unknown_business_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Reviews of business ids missing from the listing, counted per business id."""
     known = businesses.select("business_id")
-    rows = distinct_reviews(reviews, "business_id", "date").join(known, "business_id", "left_anti")
-    return rows.groupBy("business_id").agg(
+    counted = distinct_reviews(reviews, "business_id", "date").groupBy("business_id").agg(
         F.count(F.lit(1)).alias("reviews"), F.min("date").alias("first_date"), F.max("date").alias("last_date")
     )
+    return counted.join(known, "business_id", "left_anti")

@@ -88,10 +88,21 @@ def table_matches(pairs: DataFrame, business_rank: DataFrame) -> DataFrame:
     )
 
 
+#: Tasks over which the requests of one search are spread.
+SPREAD = 8
+
+
+def _answered(requests: DataFrame, matches: DataFrame, how: str = "inner") -> DataFrame:
+    """Requests joined with what their search matches, a popular search's requests in several tasks."""
+    asked = requests.select("request_id", "zipcode", "category", F.pmod(F.xxhash64("request_id"), F.lit(SPREAD)).alias("__part"))
+    copies = matches.withColumn("__part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
+    return asked.join(copies, ["zipcode", "category", "__part"], how).drop("__part")
+
+
 def find_businesses(requests: DataFrame, business_attr: DataFrame) -> DataFrame:
     """One row per request and matching business."""
     matches = map_matches(search_pairs(requests), business_attr)
-    return requests.select("request_id", "zipcode", "category").join(matches, ["zipcode", "category"]).select(
+    return _answered(requests, matches).select(
         "request_id", "business_id", *MAP_FIELDS
     )
 
@@ -99,7 +110,7 @@ def find_businesses(requests: DataFrame, business_attr: DataFrame) -> DataFrame:
 def find_location_scores(requests: DataFrame, business_rank: DataFrame) -> DataFrame:
     """One row per request and matching business_rank row."""
     matches = table_matches(search_pairs(requests), business_rank).withColumnRenamed("term", "category")
-    return requests.select("request_id", "zipcode", "category").join(matches, ["zipcode", "category"]).select(
+    return _answered(requests, matches).select(
         "request_id", "city", "state", F.col("row_zipcode").alias("zipcode"), F.col("row_category").alias("category"),
         "sentiment", "affordability", "accessibility", "highest_pop",
     )
@@ -149,9 +160,7 @@ def search_responses(requests: DataFrame, business_attr: DataFrame, business_ran
     )
     keys = ["zipcode", "category"]
     return (
-        requests.select("request_id", *keys)
-        .join(tables, keys, "left")
-        .join(maps, keys, "left")
+        _answered(requests, tables.join(maps, keys, "full_outer"), "left")
         .select(
             "request_id",
             F.coalesce("table_results", empty_table).alias("table_results"),

@@ -110,9 +110,9 @@ def fit_sentiment_model(
 
 
 def _right_sized(df: DataFrame) -> DataFrame:
-    """Coalesce to about TRAIN_ROWS_PER_PARTITION rows per partition, never splitting further."""
+    """Coalesce to about TRAIN_ROWS_PER_PARTITION rows per partition, but keep every core busy."""
     rows = df.count()
-    target = max(1, -(-rows // TRAIN_ROWS_PER_PARTITION))
+    target = max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // TRAIN_ROWS_PER_PARTITION))
     current = df.rdd.getNumPartitions()
     return df.coalesce(target) if target < current else df
 

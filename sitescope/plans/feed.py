@@ -26,7 +26,7 @@ def business_feed_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_feed(spark: SparkSession, table_root: str, parsed: DataFrame) -> DataFrame:
-    """Merge parsed feed lines into the position table at ``table_root`` as a new version."""
+    """Merge parsed feed lines into the table of positions per key and file at ``table_root``, as a new version."""
     table = VersionedTable(table_root)
     version = table.latest_version(spark)
     merged = fd.merge_positions(table.read(spark), parsed)
@@ -37,5 +37,5 @@ def business_feed_latest(spark: SparkSession, data_dir: str, table_root: str | N
     """Apply the whole feed to a position table and return the current position per key."""
     root = table_root or fresh_path(spark, "business_positions")
     current = apply_feed(spark, root, business_feed_parse(spark, data_dir))
-    return current.select("key", "name", "longitude", "latitude", "lines")
+    return fd.current_positions(current)
 

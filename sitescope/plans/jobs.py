@@ -23,7 +23,7 @@ from sitescope.operators import reviews as rv
 from sitescope.operators import search as srch
 from sitescope.operators.sentiment import fit_sentiment_model, score
 from sitescope.plans.locations import business_rank
-from sitescope.plans.sentiment import default_model_path, labelled_split, score_all_reviews, trained_model
+from sitescope.plans.sentiment import labelled_split, saved_model, score_all_reviews, trained_model
 from sitescope.session import build_session, cut_lineage, fresh_path
 from sitescope.sources.jdbc import read_jdbc, write_jdbc
 from sitescope.sources.models import load_model, save_model
@@ -152,13 +152,13 @@ def business_feed_replay_job(spark: SparkSession, data_dir: str, output: str | N
     """Replay the business feed as one JSON message per business line, as a stream.
 
     Messages go to ``topic`` when ``kafka_servers`` is given (at least once), else to the
-    folder ``output`` (exactly once); the stream's checkpoint makes a rerun after a stop
-    publish every line. Skipped lines per reason are written to ``skip_counts``.
+    folder ``output`` (exactly once); the stream's checkpoint, kept beside ``output`` unless named,
+    makes a rerun publish the lines that are new since. Skipped lines per reason are written to ``skip_counts``.
     Returns the messages published to the folder (empty when publishing to a topic).
     """
     root = fresh_path(spark, "business_feed_replay")
+    checkpoint = checkpoint or (f"{output.rstrip('/')}-checkpoint" if output else f"{root}/checkpoint")
     output = output or f"{root}/messages"
-    checkpoint = checkpoint or f"{root}/checkpoint"
     feed = read_table_stream(spark, data_dir, "business_feed")
     messages = fd.replay_messages(feed)
     if kafka_servers:
@@ -195,8 +195,7 @@ STREAM_JOBS = {
     "review_decode": "run_decode",
     "review_dedup": "run_dedup",
     "review_stream_scoring": "run_scoring",
-    "business_sentiment_stream": "run_business_sentiment",
-    "location_sentiment_stream": "run_location_sentiment",
+    "review_sentiment_stream": "run_review_sentiment",
 }
 
 JOBS = {
@@ -225,6 +224,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--business-rank", help="business_rank table (location_search)")
     parser.add_argument("--keep-running", action="store_true", help="streams: keep consuming new input")
     parser.add_argument("--checkpoint-dir", help="shared folder, used when spark.checkpoint.dir is unset")
+    parser.add_argument("--checkpoint", help="stream checkpoint (business_feed_replay); beside --output by default")
     parser.add_argument("--master")
     args = parser.parse_args(argv)
 
@@ -240,15 +240,14 @@ def main(argv: list[str] | None = None) -> None:
         run = getattr(stream_jobs, STREAM_JOBS[args.job])
         extra = {}
         if args.job not in ("review_decode", "review_dedup"):
-            if not args.model:
-                trained_model(spark, args.data, args.seed)
-            extra["model_path"] = args.model or default_model_path(spark, args.data, args.seed)
-        if args.job == "location_sentiment_stream":
-            extra["businesses_dir"] = args.data
+            extra["model_path"] = args.model or saved_model(spark, args.data, args.seed)[1]
         queries = run(spark, args.data, paths=paths, available_now=not args.keep_running, **extra)
         if args.keep_running:
+            spark.streams.awaitAnyTermination()
             for q in queries:
-                q.awaitTermination()
+                q.stop()
+                if q.exception():
+                    raise q.exception()
         print(json.dumps({"job": args.job, "output": paths.output, "quarantine": paths.quarantine}))
         return
     kwargs = {"output": args.output}
@@ -260,6 +259,8 @@ def main(argv: list[str] | None = None) -> None:
         kwargs.update(business_sentiment=args.business_sentiment, zipcode_income=args.zipcode_income)
     elif args.job == "location_search":
         kwargs.update(business_attr=args.business_attr, business_rank_table=args.business_rank)
+    elif args.job == "business_feed_replay":
+        kwargs.update(checkpoint=args.checkpoint)
     result = JOBS[args.job](spark, args.data, **kwargs)
     print(json.dumps({"job": args.job, "rows": result.count()}))
 

@@ -11,14 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from sitescope.operators.locations import located_categories
 from sitescope.operators.sentiment import positive_probability
-from sitescope.plans.sentiment import default_model_path, trained_model
+from sitescope.plans.sentiment import saved_model, trained_model
 from sitescope.session import fresh_path
 from sitescope.sources.tables import read_table
 from sitescope.streaming import jobs
 from sitescope.streaming import messages as msg
-from sitescope.streaming.sinks import UpdateLog
+from sitescope.streaming.sinks import ReviewLog
 
 DECODED_SCHEMA = (
     "partition int, offset long, review_id string, business_id string, star int, text string, event_time timestamp"
@@ -36,8 +35,7 @@ def _paths(spark, kind: str) -> jobs.StreamPaths:
 
 
 def _model_path(spark, data_dir) -> str:
-    trained_model(spark, data_dir)
-    return default_model_path(spark, data_dir)
+    return saved_model(spark, data_dir)[1]
 
 
 # Batch forms.
@@ -66,16 +64,11 @@ def _scored_distinct_batch(spark, data_dir) -> DataFrame:
 
 
 def stream_business_sentiment_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    scored = _scored_distinct_batch(spark, data_dir).where(F.col("business_id").isNotNull())
-    return scored.groupBy("business_id").agg(F.count(F.lit(1)).alias("reviews"), F.avg("probability_positive").alias("sentiment"))
+    return jobs.business_sentiment(_scored_distinct_batch(spark, data_dir))
 
 
 def stream_location_sentiment_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    places = located_categories(read_table(spark, data_dir, "businesses")).select("business_id", "postal_code", "category")
-    scored = _scored_distinct_batch(spark, data_dir).join(places, "business_id")
-    return scored.groupBy("postal_code", "category").agg(
-        F.count(F.lit(1)).alias("reviews"), F.avg("probability_positive").alias("sentiment")
-    )
+    return jobs.location_sentiment(_scored_distinct_batch(spark, data_dir), read_table(spark, data_dir, "businesses"))
 
 
 # Streaming forms: run the job over the table to completion and read its output.
@@ -98,7 +91,7 @@ def review_message_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each review once, from its earliest copy, as the dedup stream leaves it."""
     paths = _paths(spark, "review-dedup")
     jobs.run_dedup(spark, data_dir, paths)
-    return UpdateLog(paths.output).current(spark, ["review_id"])
+    return ReviewLog(paths.output).current(spark)
 
 
 def review_stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,17 +101,18 @@ def review_stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(SCORE_SCHEMA).json(paths.output)
 
 
+def _scored_by_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    model_path = _model_path(spark, data_dir)
+    paths = _paths(spark, "review-sentiment")
+    jobs.run_review_sentiment(spark, data_dir, model_path, paths)
+    return ReviewLog(paths.output).current(spark)
+
+
 def stream_business_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-business sentiment, as the stream leaves it."""
-    model_path = _model_path(spark, data_dir)
-    paths = _paths(spark, "business-sentiment-stream")
-    jobs.run_business_sentiment(spark, data_dir, model_path, paths)
-    return UpdateLog(paths.output).current(spark, ["business_id"])
+    return jobs.business_sentiment(_scored_by_stream(spark, data_dir))
 
 
 def stream_location_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-location sentiment, as the stream leaves it."""
-    model_path = _model_path(spark, data_dir)
-    paths = _paths(spark, "location-sentiment-stream")
-    jobs.run_location_sentiment(spark, data_dir, data_dir, model_path, paths)
-    return UpdateLog(paths.output).current(spark, ["postal_code", "category"])
+    return jobs.location_sentiment(_scored_by_stream(spark, data_dir), read_table(spark, data_dir, "businesses"))

@@ -100,7 +100,7 @@ def inverse_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     prepared = rv.prepare_reviews(_reviews(spark, data_dir))
     stacked = rv.review_ngrams(prepared)
     vocab = voc.vocabulary(stacked)
-    documents = prepared.count()
+    documents = rv.count_prepared(_reviews(spark, data_dir))
     return voc.inverse_document_frequency(voc.term_counts(stacked, vocab), vocab, documents)
 
 
@@ -111,7 +111,7 @@ def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     vocab = voc.vocabulary(stacked)
     # The counts feed both the document frequencies and the features: written once, read twice.
     counts = cut_lineage(voc.term_counts(stacked, vocab))
-    idf = voc.inverse_document_frequency(counts, vocab, prepared.count())
+    idf = voc.inverse_document_frequency(counts, vocab, rv.count_prepared(_reviews(spark, data_dir)))
     return voc.tfidf_features(counts, idf, voc.feature_offsets(vocab))
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sitescope.operators import businesses as biz
 from sitescope.operators import search as srch
@@ -71,10 +72,18 @@ def location_search(spark: SparkSession, data_dir: str) -> DataFrame:
     return srch.search_responses(_requests(spark, data_dir), _attr(spark, data_dir), business_rank(spark, data_dir))
 
 
-def location_lookup(spark: SparkSession, data_dir: str, zipcode: str | None, category: str | None) -> DataFrame:
-    """One search answered: exactly one row of table and map results."""
+def location_lookup(spark: SparkSession, data_dir: str, zipcode: str | None, category: str | None,
+                    business_attr: str | None = None, business_rank_table: str | None = None) -> DataFrame:
+    """One search answered: exactly one row of table and map results.
+
+    ``business_attr`` and ``business_rank_table`` name the stored serving tables, of which only the rows of the zip
+    code are read; without them both are built from the inputs.
+    """
+    attr = spark.read.parquet(business_attr) if business_attr else _attr(spark, data_dir)
+    rank = spark.read.parquet(business_rank_table) if business_rank_table else business_rank(spark, data_dir)
+    here = F.col("postal_code") == F.lit(zipcode)
     request = spark.createDataFrame([(0, zipcode, category)], "request_id bigint, zipcode string, category string")
-    return srch.search_responses(request, _attr(spark, data_dir), business_rank(spark, data_dir)).drop("request_id")
+    return srch.search_responses(request, attr.where(here), rank.where(here)).drop("request_id")
 
 
 def search_demand(spark: SparkSession, data_dir: str) -> DataFrame:

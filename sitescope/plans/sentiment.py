@@ -8,6 +8,8 @@ afterwards.
 from __future__ import annotations
 
 import hashlib
+import inspect
+from itertools import count
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +21,7 @@ from sitescope.session import checkpoint_root, fresh_path
 from sitescope.sources.models import load_model, save_model
 from sitescope.sources.tables import read_table, table_path
 
-_MODELS: dict[tuple[str, int], PipelineModel] = {}
+_MODELS: dict[str, PipelineModel] = {}
 
 
 def _reviews(spark, data_dir):
@@ -30,16 +32,43 @@ def _input_fingerprint(spark: SparkSession, data_dir: str, seed: int) -> str:
     jvm = spark.sparkContext._jvm
     path = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, "reviews"))
     fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    status = fs.getFileStatus(path)
-    qualified = fs.makeQualified(path).toString()
-    text = f"{qualified}|{status.getLen()}|{status.getModificationTime()}|{seed}"
+    files = sorted(f"{s.getPath()}|{s.getLen()}|{s.getModificationTime()}" for s in fs.listStatus(path))
+    parameters = {name: p.default for name, p in inspect.signature(sm.fit_sentiment_model).parameters.items()}
+    text = f"{files}|{sorted(parameters.items(), key=str)}|{seed}"
     return hashlib.sha1(text.encode()).hexdigest()[:16]
 
 
 def default_model_path(spark: SparkSession, data_dir: str, seed: int = rv.DEFAULT_SEED) -> str:
+    """Where the models for these reviews, training parameters and seed are kept, numbered from 0.
+
+    A save that was cut off leaves a folder that doesn't load; the next model goes beside it.
+    """
     return f"{checkpoint_root(spark)}/sitescope/models/sentiment-{_input_fingerprint(spark, data_dir, seed)}"
 
 
+def saved_model(spark: SparkSession, data_dir: str, seed: int = rv.DEFAULT_SEED) -> tuple[PipelineModel, str]:
+    """The first complete model kept for these reviews and its path; trained and saved if there is none."""
+    root, model = default_model_path(spark, data_dir, seed), None
+    for number in count():
+        path = f"{root}/{number}"
+        if _exists(spark, path):
+            try:
+                return load_model(path), path
+            except Exception:  # cut off, or still being written by another job
+                continue
+        model = model or train_model(spark, data_dir, seed)
+        try:
+            return model, save_model(model, path)
+        except Exception:
+            if not _exists(spark, path):
+                raise
+
+
+def _exists(spark: SparkSession, path: str) -> bool:
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(target)
+
+
 def labelled_split(spark: SparkSession, data_dir: str, seed: int = rv.DEFAULT_SEED) -> DataFrame:
     """Usable reviews (raw text, target) with their holdout side."""
     return rv.labelled_reviews(_reviews(spark, data_dir)).withColumn("split", rv.split_side(F.col("review_id"), seed))
@@ -53,20 +82,10 @@ def train_model(spark: SparkSession, data_dir: str, seed: int = rv.DEFAULT_SEED)
 
 def trained_model(spark: SparkSession, data_dir: str, seed: int = rv.DEFAULT_SEED) -> PipelineModel:
     """The model for these reviews and seed: loaded when already saved, else trained and saved."""
-    path = default_model_path(spark, data_dir, seed)
-    key = (path, seed)
-    if key in _MODELS:
-        return _MODELS[key]
-    try:
-        model = load_model(path)
-    except Exception:
-        model = train_model(spark, data_dir, seed)
-        try:
-            save_model(model, path)
-        except Exception:
-            model = load_model(path)
-    _MODELS[key] = model
-    return model
+    key = default_model_path(spark, data_dir, seed)
+    if key not in _MODELS:
+        _MODELS[key] = saved_model(spark, data_dir, seed)[0]
+    return _MODELS[key]
 
 
 def fit_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:

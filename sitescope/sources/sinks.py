@@ -13,7 +13,8 @@ def write_table(df: DataFrame, path: str, sort_key: str | None = None, fmt: str
     statistics.
     """
     if sort_key:
-        df = df.repartitionByRange(sort_key).sortWithinPartitions(sort_key)
+        keys = [sort_key, *(c for c in ("business_id",) if c in df.columns)]  # splits a key with many businesses
+        df = df.repartitionByRange(*keys).sortWithinPartitions(*keys)
     df.write.mode("errorifexists").format(fmt).save(path)
 
 

@@ -17,9 +17,9 @@ from pyspark.sql import functions as F
 from sitescope.operators.locations import located_categories
 from sitescope.operators.sentiment import positive_probability
 from sitescope.sources.models import load_model
-from sitescope.sources.tables import read_table, read_table_stream
+from sitescope.sources.tables import read_table_stream
 from sitescope.streaming import messages as msg
-from sitescope.streaming.sinks import UpdateLog, start_folder_sink, start_topic_sink
+from sitescope.streaming.sinks import ReviewLog, start_folder_sink, start_topic_sink
 
 
 @dataclass
@@ -62,10 +62,10 @@ def run_decode(spark: SparkSession, data_dir: str, paths: StreamPaths, available
 
 def run_dedup(spark: SparkSession, data_dir: str, paths: StreamPaths, available_now: bool = True,
               max_files_per_trigger: int | None = None, messages: DataFrame | None = None):
-    """Keep each review once (earliest copy) in an update log at ``paths.output``."""
+    """Log reviews at ``paths.output``; ``ReviewLog.current`` gives each once, from its earliest copy."""
     messages = _source(spark, data_dir, max_files_per_trigger, messages)
     decoded = msg.decode_messages(messages, "timestamp")
-    dedup = UpdateLog(paths.output).start(msg.dedup_stream(decoded), f"{paths.checkpoint}/dedup", available_now)
+    dedup = ReviewLog(paths.output).start(decoded, f"{paths.checkpoint}/dedup", available_now=available_now)
     return _finish([dedup, _start_quarantine(messages, paths, available_now)], available_now)
 
 
@@ -95,34 +95,33 @@ def run_scoring(spark: SparkSession, data_dir: str, model_path: str, paths: Stre
     return _finish([out, _start_quarantine(messages, paths, available_now)], available_now)
 
 
-def scored_reviews_stream(model: PipelineModel, messages: DataFrame) -> DataFrame:
-    """Each distinct review of the stream scored once."""
-    reviews = msg.distinct_reviews_stream(msg.decode_messages(messages, "timestamp"))
-    return model.transform(reviews).select("review_id", "business_id", positive_probability().alias("probability_positive"))
-
-
-def run_business_sentiment(spark: SparkSession, data_dir: str, model_path: str, paths: StreamPaths,
-                           available_now: bool = True, max_files_per_trigger: int | None = None, messages: DataFrame | None = None):
-    """Running count and mean positive probability of distinct reviews per business."""
+def run_review_sentiment(spark: SparkSession, data_dir: str, model_path: str, paths: StreamPaths,
+                         available_now: bool = True, max_files_per_trigger: int | None = None, messages: DataFrame | None = None):
+    """Log reviews with their positive probability; ``business_sentiment`` and ``location_sentiment`` read the log."""
     model = load_model(model_path)
     messages = _source(spark, data_dir, max_files_per_trigger, messages)
-    scored = scored_reviews_stream(model, messages).where(F.col("business_id").isNotNull())
-    running = scored.groupBy("business_id").agg(
-        F.count(F.lit(1)).alias("reviews"), F.avg("probability_positive").alias("sentiment")
-    )
-    q = UpdateLog(paths.output).start(running, f"{paths.checkpoint}/business", available_now)
-    return _finish([q, _start_quarantine(messages, paths, available_now)], available_now)
 
+    def score(reviews: DataFrame) -> DataFrame:
+        columns = [c for c in reviews.columns if c != "text"]
+        return model.transform(reviews).select(*columns, positive_probability().alias("probability_positive"))
 
-def run_location_sentiment(spark: SparkSession, data_dir: str, businesses_dir: str, model_path: str, paths: StreamPaths,
-                           available_now: bool = True, max_files_per_trigger: int | None = None, messages: DataFrame | None = None):
-    """Running count and mean positive probability of distinct reviews per location."""
-    model = load_model(model_path)
-    messages = _source(spark, data_dir, max_files_per_trigger, messages)
-    places = located_categories(read_table(spark, businesses_dir, "businesses")).select("business_id", "postal_code", "category")
-    scored = scored_reviews_stream(model, messages).join(places, "business_id")
-    running = scored.groupBy("postal_code", "category").agg(
-        F.count(F.lit(1)).alias("reviews"), F.avg("probability_positive").alias("sentiment")
-    )
-    q = UpdateLog(paths.output).start(running, f"{paths.checkpoint}/location", available_now)
-    return _finish([q, _start_quarantine(messages, paths, available_now)], available_now)
+    log = ReviewLog(paths.output).start(msg.decode_messages(messages, "timestamp"), f"{paths.checkpoint}/reviews", score, available_now)
+    return _finish([log, _start_quarantine(messages, paths, available_now)], available_now)
+
+
+def _per_business(scored: DataFrame) -> DataFrame:
+    return scored.where(F.col("business_id").isNotNull()).groupBy("business_id").agg(
+        F.count(F.lit(1)).alias("reviews"), F.sum("probability_positive").alias("total"))
+
+
+def business_sentiment(scored: DataFrame) -> DataFrame:
+    """Count and mean positive probability of the reviews of each business."""
+    return _per_business(scored).select("business_id", "reviews", (F.col("total") / F.col("reviews")).alias("sentiment"))
+
+
+def location_sentiment(scored: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Count and mean positive probability of the reviews of each location, summed up per business first."""
+    places = located_categories(businesses).select("business_id", "postal_code", "category")
+    sums = _per_business(scored).join(places, "business_id").groupBy("postal_code", "category").agg(
+        F.sum("reviews").alias("reviews"), F.sum("total").alias("total"))
+    return sums.select("postal_code", "category", "reviews", (F.col("total") / F.col("reviews")).alias("sentiment"))

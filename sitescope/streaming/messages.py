@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from sitescope.functions.messages import integer_member, message_text, parsed_object, string_member, utc_time_member
 
 DECODED_COLUMNS = ["partition", "offset", "review_id", "business_id", "star", "text", "event_time"]
-RETRY_HORIZON = "1 hour"
-RETRY_HORIZON_MS = 3600 * 1000
 
 
 def with_payload(messages: DataFrame) -> DataFrame:
@@ -42,78 +36,17 @@ def rejected_messages(messages: DataFrame) -> DataFrame:
 DEDUP_FIELDS = ["business_id", "star", "text", "event_time"]
 
 
-def dedup_batch(decoded: DataFrame) -> DataFrame:
+COPY_ORDER = ["first_seen", "partition", "offset"]
+
+
+def first_copies(decoded: DataFrame) -> DataFrame:
     """One row per review_id from its earliest copy (timestamp, partition, offset), with the copy count."""
-    first = F.min(F.struct("timestamp", "partition", "offset", *DEDUP_FIELDS))
+    first = F.min(F.struct(F.col("timestamp").alias("first_seen"), "partition", "offset", *DEDUP_FIELDS))
     return decoded.where(F.col("review_id").isNotNull()).groupBy("review_id").agg(
         first.alias("first"), F.count(F.lit(1)).alias("copies")
-    ).select(
-        "review_id", *[F.col(f"first.{c}").alias(c) for c in DEDUP_FIELDS],
-        F.col("first.timestamp").alias("first_seen"), "copies",
-    )
+    ).select("review_id", *[F.col(f"first.{c}").alias(c) for c in COPY_ORDER + DEDUP_FIELDS], "copies")
 
 
-DEDUP_OUTPUT = (
-    "review_id string, business_id string, star int, text string, event_time timestamp, "
-    "first_seen timestamp, copies long"
-)
-DEDUP_STATE = (
-    "first_seen timestamp, partition int, offset long, business_id string, star int, text string, "
-    "event_time timestamp, copies long"
-)
-
-
-def _nullable(value):
-    return None if value is None or (not isinstance(value, str) and pd.isna(value)) else value
-
-
-def _dedup_group(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Keep the earliest copy of one review and count its copies; forget it an hour after first seen."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    rows = pd.concat(list(batches), ignore_index=True)
-    first = rows.sort_values(["timestamp", "partition", "offset"], kind="mergesort").iloc[0]
-    best = (pd.Timestamp(first["timestamp"]).to_pydatetime(), int(first["partition"]), int(first["offset"]),
-            *[_nullable(first[c]) for c in DEDUP_FIELDS])
-    copies = len(rows)
-    if state.exists:
-        held = state.get
-        copies += int(held[-1])
-        if tuple(held[:3]) <= best[:3]:
-            best = tuple(held[:-1])
-    state.update(best + (copies,))
-    first_ms = int(pd.Timestamp(best[0]).value // 1_000_000)
-    state.setTimeoutTimestamp(max(first_ms + RETRY_HORIZON_MS, state.getCurrentWatermarkMs() + 1))
-    business_id, star, text, event_time = best[3:]
-    yield pd.DataFrame([{
-        "review_id": key[0], "business_id": business_id, "star": star, "text": text,
-        "event_time": event_time, "first_seen": best[0], "copies": copies,
-    }])
-
-
-def dedup_stream(decoded: DataFrame) -> DataFrame:
-    """Streaming form of ``dedup_batch``: emits a review's current row whenever it changes.
-
-    State is kept per review_id and dropped an hour (message time) after first seen.
-    """
-    return (
-        decoded.where(F.col("review_id").isNotNull())
-        .withWatermark("timestamp", RETRY_HORIZON)
-        .groupBy("review_id")
-        .applyInPandasWithState(
-            _dedup_group, DEDUP_OUTPUT, DEDUP_STATE, "update", GroupStateTimeout.EventTimeTimeout
-        )
-    )
-
-
-def distinct_reviews_stream(decoded: DataFrame) -> DataFrame:
-    """Each review once (first copy processed): retries dropped within the retry horizon.
-
-    Copies of a review carry the same value, so any copy scores the same.
-    """
-    return (
-        decoded.where(F.col("review_id").isNotNull())
-        .withWatermark("timestamp", RETRY_HORIZON)
-        .dropDuplicatesWithinWatermark(["review_id"])
-    )
+def dedup_batch(decoded: DataFrame) -> DataFrame:
+    """Each review once, from its earliest copy, with when it was first seen and its copy count."""
+    return first_copies(decoded).drop("partition", "offset")

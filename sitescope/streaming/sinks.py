@@ -1,11 +1,15 @@
-"""Stream outputs: exactly-once folders, topics, and logs of updated rows."""
+"""Stream outputs: exactly-once folders, topics, and a log of reviews."""
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sitescope.streaming.messages import COPY_ORDER, first_copies
+
 
 def start_folder_sink(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet", available_now: bool = True,
                       processing_time: str | None = None, name: str | None = None) -> StreamingQuery:
@@ -30,31 +34,33 @@ def start_topic_sink(stream: DataFrame, servers: str, topic: str, checkpoint: st
     return writer.start()
 
 
-class UpdateLog:
-    """A folder of updated rows, each tagged with the micro-batch that produced it.
+class ReviewLog:
+    """A folder of reviews, each once for every micro-batch that held a copy of it.
 
-    Streams in update mode append their changed rows here through ``foreachBatch``. A
-    replayed micro-batch appends the same rows again under the same batch id, which
-    ``current`` absorbs: the current table is the last row per key.
+    Each micro-batch is reduced to the first copy and the number of copies per review and appended
+    with its batch id; reading merges the batches. No state is held and no message is too late, however
+    far a topic partition lags. A replayed micro-batch appends the same rows again, which reading absorbs.
     """
 
     def __init__(self, path: str):
         self.path = path.rstrip("/")
 
-    def writer(self):
+    def start(self, decoded: DataFrame, checkpoint: str, score: Callable[[DataFrame], DataFrame] | None = None,
+              available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+        """Log the stream's decoded messages; ``score`` may add columns to each batch's reviews."""
         def write(batch: DataFrame, batch_id: int) -> None:
-            batch.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(self.path)
-
-        return write
+            reviews = first_copies(batch)
+            reviews = score(reviews) if score else reviews
+            reviews.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(self.path)
 
-    def start(self, stream: DataFrame, checkpoint: str, available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
-        writer = stream.writeStream.outputMode("update").foreachBatch(self.writer()).option("checkpointLocation", checkpoint)
+        writer = decoded.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time or "10 seconds")
         return writer.start()
 
-    def current(self, spark: SparkSession, keys: list[str]) -> DataFrame:
-        """The last row per key: one aggregation, combined map-side however often a key changed."""
+    def current(self, spark: SparkSession) -> DataFrame:
+        """Each review once: the columns of its first copy, and its copies over all batches."""
         log = spark.read.parquet(self.path)
-        values = [c for c in log.columns if c not in keys and c != "batch_id"]
-        last = F.max(F.struct("batch_id", *values)).alias("__last")
-        return log.groupBy(*keys).agg(last).select(*keys, *[F.col(f"__last.{c}").alias(c) for c in values])
+        once = log.groupBy("review_id", "batch_id").agg(F.min(F.struct(*COPY_ORDER, *[c for c in log.columns if c not in (*COPY_ORDER, "review_id", "batch_id")])).alias("row"))
+        values = [c for c in log.columns if c not in ("review_id", "batch_id", "copies", "partition", "offset")]
+        return once.groupBy("review_id").agg(F.min("row").alias("first"), F.sum("row.copies").alias("copies")).select(
+            "review_id", *[F.col(f"first.{c}").alias(c) for c in values], "copies")

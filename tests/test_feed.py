@@ -42,13 +42,13 @@ def test_replay_messages_carry_text_fields(spark):
 
 def test_positions_are_idempotent_and_prefix_safe(spark, scratch_dir):
     parsed = fd.parse_feed(_feed(spark))
-    whole = {r.key: r for r in fd.feed_positions(parsed).collect()}
+    whole = {r.key: r for r in fd.current_positions(fd.feed_positions(parsed)).collect()}
     assert whole["b1"].name == "Joe" and whole["b1"].lines == 2 and whole["b2"].name == "Cafe Two"
     root = f"{scratch_dir}/positions"
     q.apply_feed(spark, root, parsed.where(F.col("source_file") == "f1"))
     q.apply_feed(spark, root, parsed)
     after = q.apply_feed(spark, root, parsed)
-    got = {r.key: r for r in after.collect()}
+    got = {r.key: r for r in fd.current_positions(after).collect()}
     assert {k: (r.name, r.longitude, r.latitude, r.lines) for k, r in got.items()} == {
         k: (r.name, r.longitude, r.latitude, r.lines) for k, r in whole.items()
     }
@@ -90,7 +90,19 @@ def test_prefix_then_rest_equals_whole_feed_on_tables(spark, sf001, scratch_dir)
     cut = parsed.approxQuantile("line_number", [0.5], 0.0)[0]
     root = f"{scratch_dir}/positions"
     q.apply_feed(spark, root, parsed.where(F.col("line_number") <= cut))
-    merged = q.apply_feed(spark, root, parsed)
+    merged = fd.current_positions(q.apply_feed(spark, root, parsed))
     cols = ["key", "name", "longitude", "latitude", "lines"]
-    whole = fd.feed_positions(parsed).select(cols)
+    whole = fd.current_positions(fd.feed_positions(parsed)).select(cols)
     assert sorted(merged.select(cols).collect()) == sorted(whole.collect())
+
+
+def test_files_may_arrive_in_any_order(spark, scratch_dir):
+    parsed, root = fd.parse_feed(_feed(spark)), f"{scratch_dir}/positions"
+    q.apply_feed(spark, root, parsed.where("source_file = 'f2'"))
+    late = fd.current_positions(q.apply_feed(spark, root, parsed.where("source_file = 'f1'")))
+    assert sorted(late.collect()) == sorted(fd.current_positions(fd.feed_positions(parsed)).collect())
+
+
+def test_an_empty_first_field_keeps_its_place(spark):
+    row = fd.parse_feed(_feed(spark, [("f1", 1, ",Name,1,2")])).collect()[0]
+    assert (row.key, row.name, row.longitude, row.latitude) == ("", "Name", 1.0, 2.0)

@@ -96,6 +96,35 @@ def test_feed_replay_job_restart_publishes_once(spark, sf001, scratch_dir):
     assert got == want
 
 
+def test_feed_replay_publishes_what_is_new(spark, scratch_dir):
+    # Made-up feed lines, delivered in two files.
+    for number in (1, 2):
+        line = spark.createDataFrame([(f"f{number}", 1, f"b{number},Name,1,2")], "source_file string, line_number long, line string")
+        line.coalesce(1).write.mode("append").parquet(f"{scratch_dir}/in/business_feed.parquet")
+        assert jobs.business_feed_replay_job(spark, f"{scratch_dir}/in", f"{scratch_dir}/messages").count() == number
+
+
+def test_a_half_saved_model_is_replaced(spark, sf0001):
+    root = sentiment.default_model_path(spark, sf0001, 99)
+    spark.createDataFrame([("cut off",)], "value string").write.text(f"{root}/0/metadata")
+    model, path = sentiment.saved_model(spark, sf0001, 99)
+    assert path == f"{root}/1" and sentiment.saved_model(spark, sf0001, 99)[1] == path
+
+
+def test_lookup_reads_one_zip_code_of_the_stored_tables(spark, sf0001, scratch_dir):
+    jobs.business_attr_job(spark, sf0001, f"{scratch_dir}/attr")
+    jobs.location_rank_job(spark, sf0001, f"{scratch_dir}/rank")
+    stored = {"business_attr": f"{scratch_dir}/attr", "business_rank_table": f"{scratch_dir}/rank"}
+    answers = jobs.location_search_job(spark, sf0001, f"{scratch_dir}/search", **stored).where("size(map_results) > 0").limit(1).collect()[0]
+    request = read_table(spark, sf0001, "location_requests").where(f"request_id = {answers.request_id}").collect()[0]
+    found = sq.location_lookup(spark, sf0001, request.zipcode, request.category, **stored)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count(f"EqualTo(postal_code,{request.zipcode})") >= 2
+    row = found.collect()[0]
+    assert sorted(map(str, row.map_results)) == sorted(map(str, answers.map_results))
+    assert sorted(map(str, row.table_results)) == sorted(map(str, answers.table_results))
+
+
 def test_jobs_chain_through_stored_tables(spark, sf0001, scratch_dir):
     income = jobs.zipcode_income_job(spark, sf0001, f"{scratch_dir}/zipcode_income")
     assert income.count() > 0

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from sitescope.plans import messages as q
 from sitescope.streaming import jobs
 from sitescope.streaming import messages as msg
-from sitescope.streaming.sinks import UpdateLog
+from sitescope.streaming.sinks import ReviewLog
 
 
 def _rows(df, cols=None):
@@ -24,6 +24,7 @@ def test_decode_rules(spark):
         b'{"review_id":"r3","star":4.0,"extra":[1,2]}',
         b'{bad', b'key=value', None, b'\xff\xfe{}', b'[1,2]', b'{"review_id":"r4","text":null,"star":null}',
         b'{"review_id":"r5"}\n', b'{"review_id":"r6"} trailing',
+        b'{"review_id":"r7"} {"review_id":"r8"}', b'{"review_id":"r9"},{"review_id":"r10"}',
     ]
     df = pytest.importorskip("pyspark").sql.SparkSession.getActiveSession().createDataFrame(
         [(0, i, v) for i, v in enumerate(values)], "partition int, offset long, value binary"
@@ -35,7 +36,7 @@ def test_decode_rules(spark):
     assert got[2].star is None
     assert got[8].text is None and got[8].star is None
     rejected = {r.offset for r in msg.rejected_messages(df).collect()}
-    assert rejected == {3, 4, 5, 6, 7, 10}
+    assert rejected == {3, 4, 5, 6, 7, 10, 11, 12}
 
 
 def test_decode_stream_equals_batch_and_restart_adds_nothing(spark, sf001, scratch_dir):
@@ -67,7 +68,7 @@ def test_dedup_across_micro_batches(spark, sf001, scratch_dir):
         )
     paths = jobs.StreamPaths(f"{scratch_dir}/out", f"{scratch_dir}/q", f"{scratch_dir}/ck")
     jobs.run_dedup(spark, src, paths, max_files_per_trigger=1)
-    stream = UpdateLog(paths.output).current(spark, ["review_id"])
+    stream = ReviewLog(paths.output).current(spark)
     batch = q.review_message_dedup_batch(spark, sf001)
     assert _rows(stream, batch.columns) == _rows(batch)
 
@@ -98,20 +99,19 @@ def test_sentiment_streams_equal_batch(spark, sf0001):
 
 
 def test_scoring_and_sentiment_streams_survive_restart(spark, sf0001, scratch_dir):
-    from sitescope.plans.sentiment import default_model_path, trained_model
+    from sitescope.plans.sentiment import saved_model
 
-    trained_model(spark, sf0001)
-    model_path = default_model_path(spark, sf0001)
+    model_path = saved_model(spark, sf0001)[1]
     paths = jobs.StreamPaths(f"{scratch_dir}/scores", f"{scratch_dir}/q", f"{scratch_dir}/ck")
     jobs.run_scoring(spark, sf0001, model_path, paths)
     first = _rows(spark.read.schema(q.SCORE_SCHEMA).json(paths.output))
     jobs.run_scoring(spark, sf0001, model_path, paths)
     assert _rows(spark.read.schema(q.SCORE_SCHEMA).json(paths.output)) == first
-    bpaths = jobs.StreamPaths(f"{scratch_dir}/business", f"{scratch_dir}/bq", f"{scratch_dir}/bck")
-    jobs.run_business_sentiment(spark, sf0001, model_path, bpaths)
-    before = _rows(UpdateLog(bpaths.output).current(spark, ["business_id"]))
-    jobs.run_business_sentiment(spark, sf0001, model_path, bpaths)
-    assert _rows(UpdateLog(bpaths.output).current(spark, ["business_id"])) == before
+    rpaths = jobs.StreamPaths(f"{scratch_dir}/reviews", f"{scratch_dir}/rq", f"{scratch_dir}/rck")
+    jobs.run_review_sentiment(spark, sf0001, model_path, rpaths)
+    before = _rows(ReviewLog(rpaths.output).current(spark))
+    jobs.run_review_sentiment(spark, sf0001, model_path, rpaths)
+    assert _rows(ReviewLog(rpaths.output).current(spark)) == before
 
 
 def test_dedup_batch_matches_brute_force(spark, odd_dir):
@@ -144,33 +144,46 @@ def test_score_message_keys(spark, sf0001):
         assert len(p) == 2 and abs(sum(p) - 1) < 1e-9
 
 
-def test_retry_state_is_dropped_an_hour_after_first_seen(spark, scratch_dir):
+def test_a_lagging_partition_loses_nothing(spark, sf0001, scratch_dir):
     import datetime as dt
 
+    from sitescope.plans.sentiment import saved_model
     from sitescope.sources.tables import REVIEW_MESSAGES
 
-    def message(offset, ts, rid):
-        # Made-up topic records: one review retried within seconds, two more three hours later.
-        value = json.dumps({"review_id": rid, "business_id": "b", "star": 4, "text": "ok"}).encode()
-        return ("reviews", 0, offset, ts, 0, None, value)
+    def message(partition, offset, ts, rid, business):
+        # Made-up topic records; partition 1 runs hours behind partition 0.
+        value = json.dumps({"review_id": rid, "business_id": business, "star": 4, "text": f"good {rid}"}).encode()
+        return ("reviews", partition, offset, ts, 0, None, value)
 
-    t0 = dt.datetime(2026, 11, 1, 0, 0)
-    files = [
-        [message(0, t0, "r1"), message(1, t0 + dt.timedelta(seconds=5), "r1")],
-        [message(2, t0 + dt.timedelta(hours=3), "r2")],
-        [message(3, t0 + dt.timedelta(hours=3, seconds=1), "r3")],
+    t0, hour = dt.datetime(2026, 11, 1, 12, 0), dt.timedelta(hours=1)
+    deliveries = [
+        [message(0, 0, t0, "r1", "b1"), message(0, 1, t0 + hour / 900, "r1", "b1")],
+        [message(0, 2, t0 + 5 * hour, "r2", "b1")],
+        [message(1, 0, t0 - 3 * hour, "r3", "b2"), message(1, 1, t0 - hour / 900, "r1", "b1")],
     ]
-    for rows in files:
-        spark.createDataFrame(rows, REVIEW_MESSAGES).coalesce(1).write.mode("append").parquet(
-            f"{scratch_dir}/topic/review_messages.parquet"
-        )
-    paths = jobs.StreamPaths(f"{scratch_dir}/out", f"{scratch_dir}/q", f"{scratch_dir}/ck")
-    dedup_query = jobs.run_dedup(spark, f"{scratch_dir}/topic", paths, max_files_per_trigger=1)[0]
-    removed = sum(s.get("numRowsRemoved", 0) for p in dedup_query.recentProgress for s in p["stateOperators"])
-    held = dedup_query.recentProgress[-1]["stateOperators"][0]["numRowsTotal"]
-    assert removed >= 1 and held <= 2
-    current = {r.review_id: r.copies for r in UpdateLog(paths.output).current(spark, ["review_id"]).collect()}
-    assert current == {"r1": 2, "r2": 1, "r3": 1}
+    topic = f"{scratch_dir}/topic"
+    model_path = saved_model(spark, sf0001)[1]
+    dedup = jobs.StreamPaths(f"{scratch_dir}/out", f"{scratch_dir}/q", f"{scratch_dir}/ck")
+    scored = jobs.StreamPaths(f"{scratch_dir}/scored", f"{scratch_dir}/sq", f"{scratch_dir}/sck")
+    for rows in deliveries:  # the streams stop and restart between deliveries
+        spark.createDataFrame(rows, REVIEW_MESSAGES).coalesce(1).write.mode("append").parquet(f"{topic}/review_messages.parquet")
+        jobs.run_dedup(spark, topic, dedup)
+        jobs.run_review_sentiment(spark, topic, model_path, scored)
+    current = ReviewLog(dedup.output).current(spark)
+    assert {r.review_id: (r.copies, r.first_seen) for r in current.collect()} == {
+        "r1": (3, t0 - hour / 900), "r2": (1, t0 + 5 * hour), "r3": (1, t0 - 3 * hour)}
+    assert _rows(current, sorted(current.columns)) == _rows(q.review_message_dedup_batch(spark, topic), sorted(current.columns))
+    per_business = jobs.business_sentiment(ReviewLog(scored.output).current(spark)).collect()
+    assert {r.business_id: r.reviews for r in per_business} == {"b1": 2, "b2": 1}
+
+
+def test_a_replayed_batch_counts_once(spark, scratch_dir):
+    rows = [("r1", 0), ("r1", 0), ("r1", 1)]
+    log = spark.createDataFrame(rows, "review_id string, batch_id long").selectExpr(
+        "review_id", "timestamp'2026-11-01 00:00:00' as first_seen", "0 as partition", "batch_id as offset", "'b' as business_id",
+        "4 as star", "'ok' as text", "timestamp'2026-11-01 00:00:00' as event_time", "2L as copies", "batch_id")
+    log.write.parquet(f"{scratch_dir}/log")
+    assert [r.copies for r in ReviewLog(f"{scratch_dir}/log").current(spark).collect()] == [4]
 
 
 def test_decode_matches_python_json(spark, odd_dir):
