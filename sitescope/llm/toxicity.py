@@ -69,10 +69,14 @@ def fit_toxicity_model(
     sets = [np.frombuffer(r["features"], np.uint64) for r in rows]
     if not toxic.any() or toxic.all():
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), -np.inf)
-    row = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
-    features, column = np.unique(np.concatenate(sets), return_inverse=True)
+    features, count = np.unique(np.concatenate([x for x, t in zip(sets, toxic) if t]), return_counts=True)
+    features = features[count >= least_count]
+    if not len(features):
+        return ToxicityModel(features, np.zeros(0), -np.inf)
+    columns = [np.flatnonzero(np.isin(features, x, assume_unique=True)) for x in sets]
+    row, column = np.repeat(np.arange(len(sets)), [len(x) for x in columns]), np.concatenate(columns)
     there, here = (np.bincount(column[mask[row]], minlength=len(features)) for mask in (toxic, ~toxic))
-    kept = (there >= least_count) & (prior * there / toxic.sum() >= 0.5 * here / (~toxic).sum())
+    kept = prior * there / toxic.sum() >= 0.5 * here / (~toxic).sum()
     inside = kept[column]
     row, column = row[inside], (np.cumsum(kept) - 1)[column[inside]]
     weights, intercept = minimise_risk(row, column, int(kept.sum()), toxic, min(prior, 0.99), steps)
