@@ -80,7 +80,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     Every row and all other columns stay, and a document that consisted of repeats keeps an empty text. Of rows that
     repeat an id, each loses the runs found for that id. A column of the name ``removed`` is replaced.
     """
-    runs = sent(stored(repeated_runs(docs).select(F.struct("doc_id", "runs").alias("__repeats")), "runs"))
+    runs = sent(stored(repeated_runs(docs).select(F.struct("doc_id", "runs").alias("__repeats")), "runs"), F.size("__repeats.runs"))
     joined = docs.drop("removed").join(runs, docs["doc_id"] == F.col("__repeats.doc_id"), "left")
     found = F.col("__repeats.runs")
     gone = lambda i: F.exists(found, lambda run: (i >= run["start"]) & (i < run["end"]))

@@ -147,9 +147,10 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, curves: int = 4, r
     width = window(placed, sample(asked, "vec_id", probes), k, recall)
 
     curve = F.posexplode("blocks").alias("curve", "block")
-    parts = asked.count() // 20_000 + 1
-    sides = placed.select("vec_id", "embedding", F.lit(False).alias("asks"), curve).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     around = F.explode(F.sequence(F.greatest(F.col("block") - width, F.lit(0)), F.least(F.col("block") + width, F.lit(blocks - 1))))
+    met = asked.select(curve).select("curve", around.alias("block")).groupBy("curve", "block").count()
+    parts = (met.agg(F.max("count")).first()[0] or 0) // 20_000 + 1  # so that no task has more queries
+    sides = placed.select("vec_id", "embedding", F.lit(False).alias("asks"), curve).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
     reach = asked.select("vec_id", "embedding", F.lit(True).alias("asks"), curve).select("vec_id", "embedding", "asks", "curve", around.alias("block"), F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias("part"))
 
     def rerank(table: pa.Table) -> pa.Table:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sitescope.llm.components import connected
-from sitescope.llm.tables import stored
+from sitescope.llm.tables import sent, stored
 from sitescope.llm.text import slices
 
 MOST_BITS = 4
@@ -188,11 +188,11 @@ def near_links(prints: DataFrame, most_bits: int = MOST_BITS, group_size: int =
 
     tasks = max(prints.sparkSession.sparkContext.defaultParallelism, prints.count() // 200_000)  # each row becomes 29
     placed = prints.select("fingerprint").distinct().repartition(tasks).mapInArrow(place, "anchor long, fingerprint long")
-    hot = placed.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > group_size)  # at most one in group_size rows
+    hot = sent(stored(placed.groupBy("anchor").agg(F.count("*").alias("n")).where(F.col("n") > group_size), "anchors"))
     parts = F.coalesce(F.ceil(F.col("n") / group_size), F.lit(1))
     part = F.pmod(F.xxhash64("fingerprint"), parts)
     grouped = (
-        placed.join(F.broadcast(hot), "anchor", "left").select("anchor", "fingerprint", part.alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
+        placed.join(hot, "anchor", "left").select("anchor", "fingerprint", part.alias("part"), F.explode(F.sequence(F.lit(0), parts - 1)).alias("other"))
         .select("anchor", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "fingerprint")
         .repartition("anchor", "low", "high").sortWithinPartitions("anchor", "low", "high")
     )

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitescope.session import fresh_path
 
-#: Tables of up to this many rows go to every executor in a join; larger ones are shuffled.
+#: Tables of up to this many entries go to every executor in a join; larger ones are shuffled.
 MOST_BROADCAST = 500_000
 
 
@@ -25,11 +25,24 @@ def stored(df: DataFrame, kind: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def sent(table: DataFrame) -> DataFrame:
-    """``table`` marked for broadcasting if it is small; count a stored table, not a computation."""
-    return F.broadcast(table) if table.count() <= MOST_BROADCAST else table
+def sent(table: DataFrame, entries: Column | None = None) -> DataFrame:
+    """``table`` marked for broadcasting if it is small; count a stored table, not a computation.
+
+    ``entries`` gives the size of a row where it isn't fixed, such as the length of a list.
+    """
+    size = table.agg(F.sum(F.lit(1) if entries is None else entries)).first()[0] or 0
+    return F.broadcast(table) if size <= MOST_BROADCAST else table
 
 
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` less those whose ``doc_id`` is in ``ids``, a column of that name."""
     return docs.join(sent(stored(ids.select("doc_id").distinct(), "ids")), "doc_id", "left_anti").select(docs.columns)
+
+
+def one_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row for each ``doc_id``; only rows that repeat an id are shuffled."""
+    again = stored(docs.groupBy("doc_id").count().where("count > 1").select("doc_id"), "ids")
+    if again.isEmpty():
+        return docs
+    single = docs.join(sent(again), "doc_id", "left_anti")
+    return single.unionByName(docs.join(sent(again), "doc_id", "left_semi").dropDuplicates(["doc_id"])).select(docs.columns)

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from sitescope.llm import decontamination, language, licences, line_dedup, neighbours, pieces, quality, simhash, token_counts, toxicity
 from sitescope.llm.components import connected
+from sitescope.llm.tables import one_each
 
 SYLLABLES = {"aa": ["ka", "to", "mi", "ren", "sul"], "bb": ["sch", "ung", "wei", "zau", "ber"]}
 DOCUMENT = "doc_id long, text string, lang string, source string, n_chars long"
@@ -35,6 +36,14 @@ def no_rows(spark):
     return spark.createDataFrame([], DOCUMENT)
 
 
+def test_one_row_stays_for_each_id(spark):
+    docs = documents(spark, ["a", "b", "c"]).where("doc_id is not null")
+    kept = one_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 2, 900, 901, 902]
+    assert one_each(docs.where("doc_id > 0")).count() == 5
+
+
 def test_language_spans(spark):
     train = spark.createDataFrame([(prose(i, 80, lang), lang) for i in range(30) for lang in SYLLABLES], "text string, lang string")
     model = language.fit_language_model(train)
