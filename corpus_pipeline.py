@@ -16,7 +16,7 @@ from sitescope.llm.line_dedup import remove_repeats
 from sitescope.llm.pieces import encode_texts, load_vocabulary
 from sitescope.llm.queries import vocabulary_path
 from sitescope.llm.simhash import near_duplicates
-from sitescope.llm.tables import read, stored, without
+from sitescope.llm.tables import one_each, read, stored, without
 from sitescope.llm.text import fold
 
 
@@ -33,8 +33,8 @@ def delete_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies."""
-    return without(docs, near_duplicates(docs).where("component_id <> doc_id"))
+    """Keep the document with the smallest id of each group of near copies, and one row if several have that id."""
+    return one_each(without(docs, near_duplicates(docs).where("component_id <> doc_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
