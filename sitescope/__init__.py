@@ -9,7 +9,7 @@ code and category, one at a time or in bulk.
 Layout:
 
 * ``sources``   -- table readers with declared schemas, feed parsing, JDBC,
-                   versioned tables and model storage.
+                   merged tables and model storage.
 * ``functions`` -- Column-level helpers (text cleaning, number parsing,
                    search patterns, great-circle distance, message decoding).
 * ``operators`` -- DataFrame-to-DataFrame transforms, one module per domain.

@@ -14,3 +14,8 @@ def utc_month_start(ts: Column) -> Column:
         return F.date_trunc("month", ts)
     wall = F.to_utc_timestamp(ts, tz)
     return F.from_utc_timestamp(F.date_trunc("month", wall), tz)
+
+
+def utc_date(ts: Column) -> Column:
+    """The timestamp's calendar day in UTC."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))

@@ -70,18 +70,3 @@ def current_positions(positions: DataFrame) -> DataFrame:
     last = F.max(F.struct("source_file", "line_number", "name", "longitude", "latitude"))
     return positions.groupBy("key").agg(last.alias("last"), F.sum("lines").alias("lines")).select(
         "key", "last.name", "last.longitude", "last.latitude", "lines")
-
-
-def merge_positions(stored: DataFrame | None, parsed: DataFrame) -> DataFrame:
-    """Merge feed lines into stored positions, by key and source file.
-
-    Lines at or before the last one known of the same key and file were applied already and are
-    ignored, so re-applying a feed changes nothing, and its files may arrive in any order.
-    """
-    if stored is None:
-        return feed_positions(parsed)
-    known = stored.select("key", "source_file", F.col("line_number").alias("applied"))
-    fresh = parsed.join(known, ["key", "source_file"], "left").where("applied is null or line_number > applied").drop("applied")
-    last = F.max(F.struct("line_number", "name", "longitude", "latitude"))
-    both = stored.unionByName(feed_positions(fresh)).groupBy("key", "source_file").agg(last.alias("last"), F.sum("lines").alias("lines"))
-    return both.select("key", "source_file", "last.line_number", "last.name", "last.longitude", "last.latitude", "lines")

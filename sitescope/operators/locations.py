@@ -216,28 +216,35 @@ def location_rank(
     weights: dict[str, float] | None = None,
 ) -> DataFrame:
     """The business_rank table: scaled dimensions, combined score and rank per location."""
-    weights = weights or RANK_WEIGHTS
+    raw = _unscaled(businesses, affordability, highest_pop, business_rollup)
+    return _ranked(raw, "category", weights)
+
+
+def _unscaled(businesses: DataFrame, affordability: DataFrame, highest_pop: DataFrame, business_rollup: DataFrame | None = None) -> DataFrame:
+    """Measures, place names and income of every location, before scaling; review sums if there is a roll-up."""
     keys = ["postal_code", "category"]
     rows = located_categories(businesses, "city", "state")
     measures = (
         location_measures(businesses, business_rollup)
         .withColumn("availability", F.col("business_count").cast("double"))
         .withColumnRenamed("mean_km", "accessibility")
-        .withColumn(
-            "sentiment",
-            F.when(F.col("review_count") > 0, F.col("sum_probability") / F.col("review_count")).cast("double"),
-        )
     )
     places = most_frequent(rows, keys, "city", "city").join(most_frequent(rows, keys, "state", "state"), keys, "left")
     income = affordability.select(F.col("zipcode").alias("postal_code"), F.col("mean_income").alias("affordability"))
-    raw = (
+    return (
         measures.join(income, "postal_code", "left")
         .join(places, keys, "left")
         .join(highest_pop.select(F.col("zipcode").alias("postal_code"), "highest_pop"), "postal_code", "left")
     )
-    scaled = scale_within(raw, "category", DIMENSIONS, invert=LOWER_IS_BETTER)
-    ranked = rank_within(composite_score(scaled, weights), "category")
+
+
+def _ranked(raw: DataFrame, group: str, weights: dict[str, float] | None, *keep: str) -> DataFrame:
+    """Scale, score and rank locations within ``group``; ``keep`` names columns to put in front."""
+    mean = F.when(F.col("review_count") > 0, F.col("sum_probability") / F.col("review_count")).cast("double")
+    scaled = scale_within(raw.withColumn("sentiment", mean), group, DIMENSIONS, invert=LOWER_IS_BETTER)
+    ranked = rank_within(composite_score(scaled, weights or RANK_WEIGHTS), group)
     return ranked.select(
+        *keep,
         "postal_code",
         F.col("category").alias("categories"),
         "city",
@@ -254,6 +261,26 @@ def location_rank(
     )
 
 
+def location_rank_history(businesses: DataFrame, scores: DataFrame, months: list, affordability: DataFrame,
+                          highest_pop: DataFrame, weights: dict[str, float] | None = None) -> DataFrame:
+    """The business_rank table at the end of each of ``months``, from the reviews dated until then.
+
+    ``scores`` has business_id, month and probability_positive. Reviews are summed per business and month, then per
+    location and month, and added up over time; no month reads the reviews again.
+    """
+    keys = ["postal_code", "category"]
+    per_business = scores.groupBy("business_id", "month").agg(F.count(F.lit(1)).alias("n"), F.sum("probability_positive").alias("p"))
+    added = located_categories(businesses).join(per_business, "business_id").groupBy(*keys, "month").agg(F.sum("n").alias("n"), F.sum("p").alias("p"))
+    every = _unscaled(businesses, affordability, highest_pop).withColumn("month", F.explode(F.array(*map(F.lit, months)).cast("array<date>")))
+    so_far = Window.partitionBy(*keys).orderBy("month")
+    raw = every.join(added, [*keys, "month"], "left").withColumns({
+        "review_count": F.coalesce(F.sum("n").over(so_far), F.lit(0)).cast("bigint"),
+        "sum_probability": F.sum("p").over(so_far),
+        "month_category": F.struct("month", "category"),
+    })
+    return _ranked(raw.drop("n", "p"), "month_category", weights, "month")
+
+
 def location_review_trend(businesses: DataFrame, reviews: DataFrame) -> DataFrame:
     """Reviews and mean stars per location and calendar month of the review date.
 

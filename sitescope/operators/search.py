@@ -4,10 +4,10 @@ A row matches a search when its postal code equals the zip code exactly and its
 category text contains the term as a case-insensitive LIKE pattern (see
 ``functions.patterns``). Matching is an equi-join, never a cross product: each term
 carries one probe key (up to three lower-cased characters every match must contain)
-and each candidate row carries all its substrings of one to three characters, so the
-join only pairs a term with rows that can match; the pattern then filters those
+and each distinct category text carries all its substrings of one to three characters,
+so the join only pairs a term with texts that can match; the pattern then filters those
 candidates. Only a term without any literal character (empty, or wildcards only)
-meets every row of its zip code, and such a term matches nearly all of them.
+meets every text of its zip code, in many tasks, and it matches nearly all of them.
 Searches are reduced to distinct (zip code, term) pairs before matching, so a
 popular search is matched once however many requests repeat it.
 """
@@ -19,40 +19,31 @@ from pyspark.sql import functions as F
 
 from sitescope.functions.dates import utc_month_start
 
-from sitescope.functions.patterns import category_matches, literal_probe, text_grams
+from sitescope.functions.patterns import category_matches, probe_keys, text_keys
 
 MAP_FIELDS = ["name", "stars", "latitude", "longitude"]
 
 
 def pattern_join(terms: DataFrame, term_col: str, rows: DataFrame, text_col: str,
-                 keys: list[tuple[str, str]] = (), row_key: list[str] | None = None) -> DataFrame:
+                 keys: list[tuple[str, str]] = ()) -> DataFrame:
     """Pairs of ``terms`` and ``rows`` where ``rows[text_col]`` matches ``terms[term_col]``.
 
     ``keys`` lists (term-side column, row-side column) pairs that must also be equal.
-    NULL terms, texts and keys never match. With ``row_key`` (columns that identify a
-    row) only the key, join and text columns are spread over the substring index and
-    the other columns are joined back to the matches, so the index does not copy wide
-    rows once per substring.
+    NULL terms, texts and keys never match. Only distinct texts (for each key) are indexed
+    and matched; the rows are joined to the texts that match.
     """
     t = terms.where(F.col(term_col).isNotNull())
     for left, _ in keys:
         t = t.where(F.col(left).isNotNull())
-    t = t.withColumn("__probe", literal_probe(F.col(term_col)))
-    narrow_cols = None
-    if row_key:
-        narrow_cols = list(dict.fromkeys([*row_key, *[right for _, right in keys], text_col]))
-    source = rows.select(*narrow_cols) if narrow_cols else rows
-    r = source.where(F.col(text_col).isNotNull()).withColumn("__probe", F.explode(text_grams(F.col(text_col))))
-    cond = t["__probe"] == r["__probe"]
+    t = t.withColumn("__probe", F.explode(probe_keys(F.col(term_col))))
+    text_columns = [*[right for _, right in keys], text_col]
+    texts = rows.where(F.col(text_col).isNotNull()).select(*text_columns).distinct()
+    index = texts.withColumn("__probe", F.explode(text_keys(F.col(text_col))))
+    cond = t["__probe"] == index["__probe"]
     for left, right in keys:
-        cond = cond & (t[left] == r[right])
-    joined = t.join(r, cond, "inner").where(category_matches(r[text_col], t[term_col]))
-    joined = joined.drop(t["__probe"]).drop(r["__probe"])
-    if narrow_cols:
-        rest = [c for c in rows.columns if c not in narrow_cols]
-        if rest:
-            joined = joined.join(rows.select(*row_key, *rest), list(row_key))
-    return joined
+        cond = cond & (t[left] == index[right])
+    matched = t.join(index, cond, "inner").where(category_matches(index[text_col], t[term_col]))
+    return matched.drop(t["__probe"]).drop(index["__probe"]).join(rows, text_columns)
 
 
 def search_pairs(requests: DataFrame) -> DataFrame:
@@ -70,7 +61,7 @@ def category_match(requests: DataFrame, businesses: DataFrame) -> DataFrame:
 def map_matches(pairs: DataFrame, business_attr: DataFrame) -> DataFrame:
     """business_attr rows matching each search pair."""
     rows = business_attr.select("business_id", F.col("postal_code").alias("__zip"), F.col("categories").alias("__text"), *MAP_FIELDS)
-    matched = pattern_join(pairs, "category", rows, "__text", [("zipcode", "__zip")], row_key=["business_id"])
+    matched = pattern_join(pairs, "category", rows, "__text", [("zipcode", "__zip")])
     return matched.select("zipcode", "category", "business_id", *MAP_FIELDS)
 
 
@@ -80,7 +71,7 @@ def table_matches(pairs: DataFrame, business_rank: DataFrame) -> DataFrame:
         F.col("postal_code").alias("__zip"), F.col("categories").alias("__text"),
         "city", "state", "sentiment", "affordability", "accessibility", "highest_pop",
     )
-    matched = pattern_join(pairs, "category", rows, "__text", [("zipcode", "__zip")], row_key=["__zip", "__text"])
+    matched = pattern_join(pairs, "category", rows, "__text", [("zipcode", "__zip")])
     return matched.select(
         "zipcode", F.col("category").alias("term"), "city", "state",
         F.col("__zip").alias("row_zipcode"), F.col("__text").alias("row_category"),

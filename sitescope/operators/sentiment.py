@@ -88,6 +88,7 @@ def fit_sentiment_model(
                 IDF(minDocFreq=min_doc_freq, inputCol=f"tf_{n}", outputCol=f"tfidf_{n}").fit(counted)
                 for n in orders
             ]
+            grams.unpersist()  # the counts are complete, and much smaller
             assembler = VectorAssembler(inputCols=[f"tfidf_{n}" for n in orders], outputCol="features")
             weighted = counted
             for idf in idfs:

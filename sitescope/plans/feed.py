@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sitescope.operators import feed as fd
 from sitescope.session import fresh_path
 from sitescope.sources.tables import read_table
-from sitescope.sources.versioned import VersionedTable
+from sitescope.sources.merged import MergedTable
 
 
 def business_feed_parse(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -26,11 +26,11 @@ def business_feed_replay(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_feed(spark: SparkSession, table_root: str, parsed: DataFrame) -> DataFrame:
-    """Merge parsed feed lines into the table of positions per key and file at ``table_root``, as a new version."""
-    table = VersionedTable(table_root)
-    version = table.latest_version(spark)
-    merged = fd.merge_positions(table.read(spark), parsed)
-    return table.commit(spark, merged, 0 if version is None else version + 1)
+    """Merge parsed feed lines into the table at ``table_root``; return the positions per key and file.
+
+    Lines are stored by file and line number, so a line that comes again changes nothing.
+    """
+    return fd.feed_positions(MergedTable(table_root, ["source_file", "line_number"]).merge(spark, parsed))
 
 
 def business_feed_latest(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:

@@ -22,14 +22,15 @@ from sitescope.operators import feed as fd
 from sitescope.operators import reviews as rv
 from sitescope.operators import search as srch
 from sitescope.operators.sentiment import fit_sentiment_model, score
-from sitescope.plans.locations import business_rank
+from sitescope.plans.locations import business_rank, location_rank_history
+from sitescope.plans.messages import sentiment_drift
 from sitescope.plans.sentiment import labelled_split, saved_model, score_all_reviews, trained_model
 from sitescope.session import build_session, cut_lineage, fresh_path
 from sitescope.sources.jdbc import read_jdbc, write_jdbc
+from sitescope.sources.merged import MergedTable
 from sitescope.sources.models import load_model, save_model
 from sitescope.sources.sinks import write_and_read, write_table
 from sitescope.sources.tables import read_census_csv, read_table, read_table_stream, read_zipcodes_csv
-from sitescope.sources.versioned import VersionedTable
 from sitescope.streaming.sinks import start_folder_sink, start_topic_sink
 
 
@@ -93,17 +94,13 @@ def review_scoring_job(spark: SparkSession, data_dir: str, output: str | None =
 
 
 def business_sentiment_upsert(spark: SparkSession, table_root: str, batch: DataFrame) -> DataFrame:
-    """Merge review scores into the business_sentiment table by review_id, as a new version.
+    """Merge review scores into the business_sentiment table by review_id.
 
     The batch's row wins where it has the review_id; stored rows stay elsewhere. Readers
     see the old or the new version, never a half-merged one.
     """
-    table = VersionedTable(table_root)
-    version = table.latest_version(spark)
-    incoming = batch.select("review_id", "business_id", "probability_positive").dropDuplicates(["review_id"])
-    stored = table.read(spark)
-    merged = incoming if stored is None else stored.join(incoming.select("review_id"), "review_id", "left_anti").unionByName(incoming)
-    return table.commit(spark, merged, 0 if version is None else version + 1)
+    incoming = batch.select("review_id", "business_id", "probability_positive")
+    return MergedTable(table_root, ["review_id"]).merge(spark, incoming)
 
 
 def business_sentiment_upsert_twice(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,6 +125,17 @@ def location_rank_job(spark: SparkSession, data_dir: str, output: str | None = N
     return write_and_read(spark, rank, output or fresh_path(spark, "business_rank"), sort_key="postal_code")
 
 
+def location_rank_history_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the location_rank_history table: business_rank at the end of each month."""
+    rows = location_rank_history(spark, data_dir)
+    return write_and_read(spark, rows, output or fresh_path(spark, "location_rank_history"), sort_key="postal_code")
+
+
+def sentiment_drift_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Score the incoming reviews as a stream; write how well the scores agree with the stars, day by day."""
+    return write_and_read(spark, sentiment_drift(spark, data_dir), output or fresh_path(spark, "sentiment_drift"))
+
+
 def location_search_job(spark: SparkSession, data_dir: str, output: str | None = None,
                         requests_dir: str | None = None, business_attr: str | None = None,
                         business_rank_table: str | None = None) -> DataFrame:
@@ -207,6 +215,8 @@ JOBS = {
     "review_scoring": review_scoring_job,
     "location_rank": location_rank_job,
     "location_search": location_search_job,
+    "location_rank_history": location_rank_history_job,
+    "sentiment_drift": sentiment_drift_job,
     "business_feed_replay": business_feed_replay_job,
 }
 

@@ -3,14 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sitescope.functions.dates import utc_date
 from sitescope.operators import demographics as demo
 from sitescope.operators import keywords as kw
 from sitescope.operators import locations as loc
 from sitescope.operators import reviews as rv
 from sitescope.plans.demographics import zipcode_income_rows
-from sitescope.operators.sentiment import business_rollup
-from sitescope.plans.sentiment import business_sentiment_rollup
+from sitescope.operators.sentiment import business_rollup, score
+from sitescope.plans.sentiment import business_sentiment_rollup, trained_model
 from sitescope.sources.tables import read_table
 
 
@@ -36,6 +38,18 @@ def business_rank(spark: SparkSession, data_dir: str, review_scores: DataFrame |
     )
 
 
+def location_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The business_rank table as it stood at the end of each month of review dates."""
+    reviews = rv.distinct_reviews(read_table(spark, data_dir, "reviews").where("date is not null"), "business_id", "text", "date")
+    dated = reviews.withColumn("month", F.trunc(utc_date(F.col("date")), "month"))
+    months = [r["month"] for r in dated.select("month").distinct().orderBy("month").collect()]  # a few hundred at most
+    zip_income = zipcode_income_rows(spark, data_dir)
+    return loc.location_rank_history(
+        read_table(spark, data_dir, "businesses"), score(trained_model(spark, data_dir), dated, "business_id", "month"), months,
+        demo.location_affordability(zip_income), demo.location_highest_pop(zip_income),
+    )
+
+
 def negative_keywords(spark: SparkSession, data_dir: str, k: int = kw.KEYWORDS) -> DataFrame:
     """The words found in most of each location's negative reviews."""
     labelled = rv.labelled_reviews(read_table(spark, data_dir, "reviews"), "business_id")

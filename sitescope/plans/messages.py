@@ -116,3 +116,8 @@ def stream_business_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_location_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running per-location sentiment, as the stream leaves it."""
     return jobs.location_sentiment(_scored_by_stream(spark, data_dir), read_table(spark, data_dir, "businesses"))
+
+
+def sentiment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Agreement of the saved model with the stars of incoming reviews, day by day: when to train again."""
+    return jobs.daily_accuracy(_scored_by_stream(spark, data_dir))

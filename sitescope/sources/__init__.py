@@ -1 +1 @@
-"""Readers and writers: declared table schemas, the CSV feed, JDBC, versioned tables, models."""
+"""Readers and writers: declared table schemas, the CSV feed, JDBC, merged tables, models."""

@@ -14,6 +14,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitescope.functions.dates import utc_date
 from sitescope.operators.locations import located_categories
 from sitescope.operators.sentiment import positive_probability
 from sitescope.sources.models import load_model
@@ -125,3 +126,11 @@ def location_sentiment(scored: DataFrame, businesses: DataFrame) -> DataFrame:
     sums = _per_business(scored).join(places, "business_id").groupBy("postal_code", "category").agg(
         F.sum("reviews").alias("reviews"), F.sum("total").alias("total"))
     return sums.select("postal_code", "category", "reviews", (F.col("total") / F.col("reviews")).alias("sentiment"))
+
+
+def daily_accuracy(scored: DataFrame) -> DataFrame:
+    """Per UTC day of arrival, how well the scores of reviews with 1 to 5 stars agree with these."""
+    liked, right = F.col("star") >= 4, (F.col("probability_positive") > 0.5) == (F.col("star") >= 4)
+    return scored.where(F.col("star").between(1, 5)).groupBy(utc_date(F.col("first_seen")).alias("day")).agg(
+        F.count(F.lit(1)).alias("reviews"), F.count_if(liked).alias("positives"), F.count_if(right).alias("correct"),
+        (F.count_if(right) / F.count(F.lit(1))).alias("accuracy"), F.avg("probability_positive").alias("mean_probability"))

@@ -1,11 +1,14 @@
 import json
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from sitescope.plans import demographics, jobs, sentiment
+from sitescope.plans import messages as mq
 from sitescope.plans import reviews as rq
 from sitescope.plans import search as sq
+from sitescope.plans.locations import business_rank
 from sitescope.sources.tables import read_table
 
 
@@ -179,3 +182,33 @@ def test_stream_job_runs_from_the_command_line(spark, sf0001, scratch_dir):
     report = json.loads(result.stdout.strip().splitlines()[-1])
     decoded = spark.read.schema(messages.DECODED_SCHEMA).parquet(report["output"])
     assert _rows(decoded) == _rows(messages.review_message_decode_batch(spark, sf0001))
+
+
+def test_rank_history_equals_the_ranks_of_earlier_reviews(spark, sf0001):
+    history = jobs.location_rank_history_job(spark, sf0001).persist()
+    months = sorted(r.month for r in history.select("month").distinct().collect())
+    scores = sentiment.review_scores(spark, sf0001)
+    dates = read_table(spark, sf0001, "reviews").select("review_id", "date").distinct()
+    for month in (months[len(months) // 2], months[-1]):
+        until = scores.join(dates, "review_id").where(F.col("date") < F.add_months(F.lit(month), 1))
+        want = {(r.postal_code, r.categories): r for r in business_rank(spark, sf0001, review_scores=until).collect()}
+        got = {(r.postal_code, r.categories): r for r in history.where(F.col("month") == month).drop("month").collect()}
+        assert got.keys() == want.keys()
+        for key, row in want.items():
+            assert got[key].asDict() == pytest.approx(row.asDict(), abs=1e-9)
+
+
+def test_drift_agrees_with_a_batch_count(spark, sf0001):
+    from collections import defaultdict
+
+    days = defaultdict(list)
+    for r in mq._scored_by_stream(spark, sf0001).collect():
+        if r.star in (1, 2, 3, 4, 5):
+            days[r.first_seen.date()].append((r.star >= 4, r.probability_positive))
+    got = {r.day: r for r in jobs.sentiment_drift_job(spark, sf0001).collect()}
+    assert got.keys() == days.keys()
+    for day, rows in days.items():
+        right = sum(liked == (p > 0.5) for liked, p in rows)
+        assert (got[day].reviews, got[day].positives, got[day].correct) == (len(rows), sum(x for x, _ in rows), right)
+        assert got[day].accuracy == pytest.approx(right / len(rows))
+        assert got[day].mean_probability == pytest.approx(sum(p for _, p in rows) / len(rows))

@@ -1,5 +1,8 @@
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
+from sitescope.sources.merged import MergedTable
 from sitescope.sources.models import load_model, save_model
 from sitescope.sources.sinks import register_view, write_table
 from sitescope.sources.tables import (
@@ -10,7 +13,6 @@ from sitescope.sources.tables import (
     read_table,
     read_zipcodes_csv,
 )
-from sitescope.sources.versioned import VersionedTable
 
 
 def test_json_round_trips_with_declared_schema(spark, sf0001, scratch_dir):
@@ -52,13 +54,25 @@ def test_parquet_sink_never_overwrites(spark, scratch_dir):
     assert register_view(spark.read.parquet(f"{scratch_dir}/t"), "t_view").count() == 3
 
 
-def test_versioned_table_reads_latest_commit(spark, scratch_dir):
-    table = VersionedTable(f"{scratch_dir}/v")
+def test_merged_table_keeps_the_newest_row_of_each_key(spark, scratch_dir):
+    table = MergedTable(f"{scratch_dir}/m", ["id"], combine_after=3)
     assert table.read(spark) is None
-    table.commit(spark, spark.range(2), 0)
-    table.commit(spark, spark.range(5), 1)
-    assert table.latest_version(spark) == 1 and table.read(spark).count() == 5
-    assert table.read(spark, below=1).count() == 2
+    want = {}
+    for turn in range(5):
+        rows = [(i, f"{turn}") for i in range(turn, turn + 3)]
+        want.update(rows)
+        merged = table.merge(spark, spark.createDataFrame(rows, "id long, value string"))
+        assert dict(map(tuple, merged.collect())) == want and merged.count() == len(want)
+        assert len(table._current(spark)) < 3
+
+
+def test_merges_at_once_lose_nothing_and_write_only_their_rows(spark, scratch_dir):
+    table = MergedTable(f"{scratch_dir}/m", ["id"])
+    table.merge(spark, spark.range(1000))
+    with ThreadPoolExecutor(4) as pool:
+        list(pool.map(lambda i: table.merge(spark, spark.range(2000 + i, 2001 + i)), range(4)))
+    assert table.read(spark).count() == 1004
+    assert sorted(spark.read.parquet(c["path"]).count() for c in table._current(spark)) == [1, 1, 1, 1, 1000]
 
 
 def test_model_save_refuses_to_replace_unless_asked(spark, scratch_dir):
