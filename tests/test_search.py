@@ -1,9 +1,12 @@
-from collections import Counter
+import re
+from collections import Counter, defaultdict
 
 import pytest
 
 from sitescope.operators import search as srch
 from sitescope.plans import search as q
+from sitescope.plans.locations import business_rank
+from sitescope.sources.tables import read_table
 from tests.oracle import assert_same_rows
 
 CASES = [
@@ -38,6 +41,25 @@ def test_pattern_rules(spark):
     assert all(c == 1 for c in got.values())
 
 
+def _expected_scores(spark, data_dir, requests):
+    """Every field of the score table's rows, matched in plain Python; city and state counted from the businesses."""
+    places = defaultdict(lambda: (Counter(), Counter()))
+    for b in read_table(spark, data_dir, "businesses").collect():
+        for category in {c.strip(" ") for c in (b.categories or "").split(",")} - {""}:
+            for counts, value in zip(places[b.postal_code, category], (b.city, b.state)):
+                counts.update([value] if value is not None else [])
+    usual = lambda counts: min(counts, key=lambda v: (-counts[v], v)) if counts else None
+    by_zip = defaultdict(list)
+    for r in business_rank(spark, data_dir).collect():
+        city, state = map(usual, places[r.postal_code, r.categories])
+        by_zip[r.postal_code].append((city, state, r.postal_code, r.categories, r.sentiment, r.affordability, r.accessibility, r.highest_pop))
+    found = Counter()
+    for r in requests.where("category is not null").collect():
+        pattern = "".join({"%": ".*", "_": "."}.get(c, re.escape(c)) for c in r.category.lower())
+        found.update((r.request_id, *row) for row in by_zip.get(r.zipcode, ()) if re.search(pattern, row[3].lower(), re.S))
+    return found
+
+
 def test_search_job_agrees_with_flat_results(spark, sf001):
     nested = {r.request_id: r for r in q.location_search(spark, sf001).collect()}
     requests = q._requests(spark, sf001)
@@ -50,12 +72,10 @@ def test_search_job_agrees_with_flat_results(spark, sf001):
         for m in r.map_results:
             nested_flat[(rid, m.name, m.stars, m.latitude, m.longitude)] += 1
     assert flat == nested_flat
-    table_flat = Counter(
-        (r.request_id, r.zipcode, r.category) for r in q.find_location_scores(spark, sf001).collect()
-    )
-    nested_table = Counter((rid, t.zipcode, t.category) for rid, r in nested.items() for t in r.table_results)
-    assert table_flat == nested_table
-    assert any(r.table_results for r in nested.values())
+    table_flat = Counter(tuple(r) for r in q.find_location_scores(spark, sf001).collect())
+    nested_table = Counter((rid, *t) for rid, r in nested.items() for t in r.table_results)
+    assert table_flat == nested_table == _expected_scores(spark, sf001, requests)
+    assert nested_table
 
 
 def test_lookup_gives_one_row_even_without_match(spark, sf0001):
