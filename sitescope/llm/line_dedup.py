@@ -1,10 +1,11 @@
-"""Passages that repeat across documents, found by winnowing over line hashes.
-
-Lines are cut further after each sentence, so that a passage set into a paragraph is found too. A fingerprint covers a
-line and those that follow it, until they have 25 words or are four; of fingerprints
-that begin within 25 words of each other only the smallest is kept. Two copies of a passage of 50 words or more then
-share a fingerprint for certain. Where one was seen in an earlier document, the two documents are laid
-over each other there, the match is extended both ways, and the later copy is deleted.
+"""Passages of 50 words or more that an earlier document has, found at every word and deleted.
+
+All windows of 50 words would be as many rows as there are words, so windows are gathered at marks. The 26 words in the
+middle of a window decide its mark: the first word whose hash ends in three zero bits or, where there is none, the first
+word of all. The mark's fingerprint covers it and 12 words on either side, which lie in the window too. Equal windows
+thus have equal fingerprints, and a mark whose fingerprint no other document has needs no further look. Of the others, the
+whole stretch that a mark's windows cover is compared first; single windows are compared only at those marks whose stretch
+no earlier document has, mostly the ends of passages.
 """
 
 from __future__ import annotations
@@ -15,77 +16,93 @@ from pyspark.sql import functions as F
 from sitescope.llm.tables import sent, stored
 
 LEAST_WORDS = 50
-REACH = 4
-#: After a line break, and after the space that follows a full stop, exclamation or question mark.
-LINE_END = r"(?<=\n)|(?<=[.!?] )"
+#: Words on either side of a mark that its fingerprint covers, and words in the middle of a window that can be its mark.
+SIDE = 12
+MIDDLE = LEAST_WORDS - 2 * SIDE
+SPACE = " \t\n\x0b\f\r"
+#: Rows with the same id and text lose the same; the hash keeps apart texts that share an id.
+ROW = ["doc_id", "version"]
+
+
+def _hashed(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``version`` and ``hashes``, one for each word."""
+    words = F.split(F.btrim("text", F.lit(SPACE)), r"\s+")
+    return docs.where("doc_id is not null and text is not null").select("doc_id", F.hash("text").alias("version"), F.transform(words, lambda word: F.hash(word)).alias("hashes"))
+
 
+def _range(start: Column, end: Column) -> Column:
+    """The numbers from ``start`` to ``end``, none if ``end`` is smaller."""
+    return F.when(start <= end, F.sequence(start, end)).otherwise(F.array().cast("array<int>"))
 
-def split_lines(text: Column) -> Column:
-    """The lines of a text, each with its line break or space; joined they give the text again."""
-    return F.split(text, LINE_END)
 
+def _marks(hashed: DataFrame) -> DataFrame:
+    """The marks of all windows: hashes of ``fingerprint`` and ``stretch``, and the ``first`` and ``last`` window's first word."""
+    size = F.size("hashes")
+    chosen = F.filter(_range(F.lit(SIDE), size - SIDE - 1), lambda at: F.get("hashes", at).bitwiseAND(7) == 0)
+    hashed = hashed.select(*ROW, "hashes", chosen.alias("chosen"))
 
-def _fingerprint(at: Column) -> Column:
-    """Hash of the line at ``at`` and the next ones up to half of LEAST_WORDS words."""
-    words, parts = F.lit(0), []
-    for i in range(REACH):
-        parts.append(F.when(words < LEAST_WORDS // 2, F.get("hashes", at + i)))
-        words = words + F.coalesce(F.get("words", at + i), F.lit(0))
-    return F.xxhash64(*parts)
+    def between(before: Column, at: Column) -> Column:
+        alone = F.transform(_range(before + 1, at - MIDDLE), lambda i: F.struct(i.alias("at"), (i - SIDE).alias("first"), (i - SIDE).alias("last")))
+        first = F.greatest(before + 1, at - MIDDLE + 1) - SIDE
+        return F.concat(alone, F.array(F.struct(at.alias("at"), first.alias("first"), F.least(at - SIDE, size - LEAST_WORDS).alias("last"))))
 
+    marks = F.flatten(F.zip_with(F.concat(F.array(F.lit(SIDE - 1)), "chosen"), F.concat("chosen", F.array(size - SIDE)), between))
+    hashed = hashed.select(*ROW, "hashes", F.filter(marks, lambda m: m["first"] <= m["last"]).alias("marks"))
+    return hashed.select(*ROW, F.inline(F.transform("marks", lambda m: F.struct(
+        F.xxhash64(F.slice("hashes", m["at"] - SIDE + 1, 2 * SIDE + 1)).alias("fingerprint"),
+        F.xxhash64(F.slice("hashes", m["first"] + 1, m["last"] - m["first"] + LEAST_WORDS)).alias("stretch"),
+        m["first"].alias("first"), m["last"].alias("last")))))
 
-def _selected(lines: DataFrame) -> DataFrame:
-    """Window minima: ``doc_id``, ``at`` and ``fingerprint``."""
-    places = lines.withColumn("at", F.explode(F.sequence(F.lit(0), F.size("hashes") - 1)))
-    here, words = F.col("fingerprint"), lambda at: F.get("words", at)
-    marked = places.select(
-        "doc_id", "at", _fingerprint(F.col("at")).alias("fingerprint"),
-        F.when(F.col("at") + 1 < F.size("hashes"), _fingerprint(F.col("at") + 1)).alias("next"),
-        F.when(F.col("at") > 0, _fingerprint(F.col("at") - 1)).alias("previous"),
-        (words(F.col("at")) >= LEAST_WORDS // 2).alias("alone"), F.coalesce(words(F.col("at") - 1) >= LEAST_WORDS // 2, F.lit(True)).alias("apart"))
-    smallest = F.col("alone") | F.col("next").isNull() | (here <= F.col("next")) | (~F.col("apart") & (here < F.col("previous")))
-    return marked.where(smallest).select("doc_id", "at", "fingerprint")
+
+def _shared(marks: DataFrame) -> DataFrame:
+    """The marks whose fingerprint several documents have."""
+    several = marks.groupBy("fingerprint").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
+    return marks.join(several.select("fingerprint"), "fingerprint", "left_semi")
+
+
+def _with_owner(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` with ``owner``, the smallest doc_id that has the same ``key``."""
+    return rows.join(rows.groupBy(key).agg(F.min("doc_id").alias("owner")), key)
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and ``runs``: the (start, end) of runs of lines that an earlier document has too.
+    """``doc_id``, ``version`` (hash of the text) and ``runs``: the (start, end) of runs of words that an earlier document has too.
 
-    Lines are numbered from 0, ``end`` is exclusive, and a run has at least 50 words. Earlier means a smaller doc_id.
-    Only documents with such a run appear; null ids and texts have none.
+    Words are numbered from 0, ``end`` is exclusive, and runs are in order but can overlap. Together they cover every
+    50 successive words that a document with a smaller doc_id has, and nothing else. Only documents with such a run
+    appear; null ids and texts have none.
     """
-    lines = F.transform(split_lines(F.col("text")), lambda line: F.btrim(line, F.lit(" \n\r\t")))
-    lines = docs.where("doc_id is not null and text is not null").select("doc_id", lines.alias("lines"))
-    words = F.transform("lines", lambda line: F.when(line == "", 0).otherwise(F.length(line) - F.length(F.replace(line, F.lit(" "), F.lit(""))) + 1))
-    lines = stored(lines.select("doc_id", F.transform("lines", lambda line: F.xxhash64(line)).alias("hashes"), words.alias("words")), "lines")
-
-    marks = _selected(lines).groupBy("fingerprint", "doc_id").agg(F.min("at").alias("at"))
-    first = marks.groupBy("fingerprint").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count("*").alias("documents")).where("documents > 1")
-    links = marks.join(first, "fingerprint").where("doc_id > first.doc_id").select("doc_id", F.col("first.doc_id").alias("source"), (F.col("at") - F.col("first.at")).alias("shift")).distinct()
-
-    once = lines.dropDuplicates(["doc_id"])
-    sources = once.select(F.col("doc_id").alias("source"), F.col("hashes").alias("source_hashes"))
-    laid = links.join(once, "doc_id").join(sources, "source")
-    differs = F.filter(
-        F.sequence(F.lit(0), F.size("hashes") - 1),
-        lambda i: ~F.coalesce((i >= F.col("shift")) & (F.get("hashes", i) == F.get("source_hashes", F.greatest(i - F.col("shift"), F.lit(0)))), F.lit(False)))
-    breaks = laid.select("doc_id", "words", F.concat(F.array(F.lit(-1)), differs, F.array(F.size("hashes"))).alias("breaks"))
-    between = F.zip_with(F.slice("breaks", 1, F.size("breaks") - 1), F.slice("breaks", 2, F.size("breaks") - 1), lambda a, b: F.struct((a + 1).alias("start"), b.alias("end")))
-    long = F.filter(between, lambda run: F.aggregate(F.slice("words", run["start"] + 1, run["end"] - run["start"]), F.lit(0), lambda total, n: total + n) >= LEAST_WORDS)
-    return breaks.select("doc_id", long.alias("runs")).where(F.size("runs") > 0).groupBy("doc_id").agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("runs")))).alias("runs"))
+    shared = stored(_shared(stored(_marks(_hashed(docs)), "marks")), "marks")
+    marks = stored(_with_owner(shared, "stretch"), "marks")
+    whole = marks.where("doc_id > owner").select(*ROW, F.col("first").alias("start"), (F.col("last") + LEAST_WORDS).alias("end"))
+
+    ends = _shared(marks.where("doc_id = owner").drop("owner")).groupBy(ROW).agg(F.collect_set(F.struct("first", "last")).alias("ends"))
+    ends = stored(ends, "ends")
+    opened = _hashed(docs.join(sent(ends.select("doc_id").distinct()), "doc_id", "left_semi")).join(sent(ends, F.size("ends")), ROW)
+    starts = F.flatten(F.transform("ends", lambda m: F.sequence(m["first"], m["last"])))
+    windows = opened.select(*ROW, "hashes", starts.alias("starts")).select(*ROW, F.inline(F.transform(
+        "starts", lambda at: F.struct(at.alias("start"), F.xxhash64(F.slice("hashes", at + 1, LEAST_WORDS)).alias("window")))))
+    single = _with_owner(stored(windows, "windows"), "window").where("doc_id > owner").select(*ROW, "start", (F.col("start") + LEAST_WORDS).alias("end"))
+    return whole.union(single).groupBy(ROW).agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("runs"))
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with later copies of repeated passages deleted from ``text``; a last column, ``removed``, counts deleted lines.
+    """``docs`` with later copies of repeated passages deleted from ``text``; a last column, ``removed``, counts deleted words.
 
-    Every row and all other columns stay, and a document that consisted of repeats keeps an empty text. Of rows that
-    repeat an id, each loses the runs found for that id. A column of the name ``removed`` is replaced.
+    Every row and all other columns stay, and a document that consisted of repeats keeps an empty text. The space after a
+    deleted word goes with it. A column of the name ``removed`` is replaced.
     """
-    runs = sent(stored(repeated_runs(docs).select(F.struct("doc_id", "runs").alias("__repeats")), "runs"), F.size("__repeats.runs"))
-    joined = docs.drop("removed").join(runs, docs["doc_id"] == F.col("__repeats.doc_id"), "left")
-    found = F.col("__repeats.runs")
-    gone = lambda i: F.exists(found, lambda run: (i >= run["start"]) & (i < run["end"]))
-    lines = split_lines(F.col("text"))
-    kept = F.array_join(F.filter(lines, lambda line, i: ~gone(i)), "")
-    removed = F.size(F.filter(F.sequence(F.lit(0), F.size(lines) - 1), gone))
-    columns = [F.when(found.isNull(), F.col("text")).otherwise(kept).alias("text") if c == "text" else docs[c] for c in docs.columns if c != "removed"]
-    return joined.select(*columns, F.when(found.isNull(), 0).otherwise(removed).alias("removed"))
+    runs = stored(repeated_runs(docs).select(F.struct(*ROW, "runs").alias("__repeats")), "runs")
+    runs = sent(runs, F.size("__repeats.runs"))
+    joined = docs.drop("removed").join(runs, (docs["doc_id"] == F.col("__repeats.doc_id")) & (F.hash(docs["text"]) == F.col("__repeats.version")), "left")
+    found, text = F.col("__repeats.runs"), F.ltrim(docs["text"], F.lit(SPACE))
+    # No two runs begin at the same word, and a run that begins later also ends later: what lies between neighbours stays.
+    words = F.when(found.isNotNull(), F.split(text, r"(?<=\s)(?=\S)"))
+    joined = joined.withColumn("__words", words)
+    ends = F.concat(F.array(F.lit(0)), F.transform(found, lambda run: run["end"]))
+    starts = F.concat(F.transform(found, lambda run: run["start"]), F.array(F.size("__words")))
+    kept = F.flatten(F.zip_with(ends, starts, lambda end, start: F.slice("__words", end + 1, F.greatest(start - end, F.lit(0)))))
+    joined = joined.withColumn("__kept", kept)
+    lead = F.when(found[0]["start"] > 0, F.left(docs["text"], F.length(docs["text"]) - F.length(text))).otherwise("")
+    columns = [F.when(found.isNull(), docs["text"]).otherwise(F.concat(lead, F.array_join("__kept", ""))).alias("text") if c == "text" else docs[c] for c in docs.columns if c != "removed"]
+    return joined.select(*columns, F.when(found.isNull(), 0).otherwise(F.size("__words") - F.size("__kept")).alias("removed"))

@@ -121,6 +121,31 @@ def test_repeated_passages_go_from_later_documents(spark):
     assert line_dedup.remove_repeats(no_rows(spark)).count() == 0
 
 
+def without_earlier_windows(texts):
+    """The words that stay: those in no 50 successive words that an earlier text has."""
+    seen, kept = set(), []
+    for words in map(str.split, texts):
+        windows = [tuple(words[i : i + 50]) for i in range(len(words) - 49)]
+        gone = {i + k for i, window in enumerate(windows) if window in seen for k in range(50)}
+        kept.append([w for i, w in enumerate(words) if i not in gone])
+        seen.update(windows)
+    return kept
+
+
+def same_as_brute_force(spark, texts):
+    rows = {r.doc_id: r for r in line_dedup.remove_repeats(documents(spark, texts)).collect()}
+    expected = without_earlier_windows(texts)
+    assert [rows[i].text.split() for i in range(len(texts))] == expected
+    assert [rows[i].removed for i in range(len(texts))] == [len(t.split()) - len(k) for t, k in zip(texts, expected)]
+    return [rows[i].text for i in range(len(texts))]
+
+
+def test_passage_goes_though_the_first_document_has_only_a_part(spark):
+    a, b, c = (" ".join(prose(s, n).replace(".", "").split()) + ". " for s, n in ((31, 24), (32, 30), (33, 24)))
+    left = same_as_brute_force(spark, [prose(40, 30) + ". " + b + prose(41, 30), a + b + c + prose(42, 20), prose(43, 20) + ".\n" + a + b + c])
+    assert left[2] == prose(43, 20) + ".\n"
+
+
 def test_passages_are_found_despite_replaced_words(spark):
     item = prose(11, 40)
     changed = " ".join("other" if i % 9 == 4 else w for i, w in enumerate(item.split()))
