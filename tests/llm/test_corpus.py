@@ -146,6 +146,15 @@ def test_passage_goes_though_the_first_document_has_only_a_part(spark):
     assert left[2] == prose(43, 20) + ".\n"
 
 
+def test_every_copy_in_a_later_document_goes(spark):
+    passage = prose(34, 70)
+    left = same_as_brute_force(spark, [passage, f"{prose(44, 9)}\n{passage}\n{prose(45, 9)}\n{passage}", f" \n{passage} \n"])
+    assert left[1:] == [f"{prose(44, 9)}\n{prose(45, 9)}\n", ""]
+    # Two texts with one id: each loses only its own repeats.
+    same = spark.createDataFrame([(1, passage), (2, prose(60, 90)), (2, "own " + passage)], "doc_id long, text string")
+    assert sorted(r.text for r in line_dedup.remove_repeats(same).collect()) == sorted([passage, prose(60, 90), "own "])
+
+
 def test_passages_are_found_despite_replaced_words(spark):
     item = prose(11, 40)
     changed = " ".join("other" if i % 9 == 4 else w for i, w in enumerate(item.split()))
