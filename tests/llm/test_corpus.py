@@ -155,6 +155,13 @@ def test_every_copy_in_a_later_document_goes(spark):
     assert sorted(r.text for r in line_dedup.remove_repeats(same).collect()) == sorted([passage, prose(60, 90), "own "])
 
 
+def test_passages_can_begin_and_end_within_sentences(spark):
+    cut = prose(35, 400).replace(".", "").split()
+    parts = [prose(46, 20), *cut[133:183], prose(47, 20), *cut[200:249], prose(48, 9), *cut[300:]]  # the one of 49 words stays
+    overlapping = [" ".join(cut[i : i + 90]) + " " + prose(50 + i, 40) for i in range(0, 300, 37)]
+    same_as_brute_force(spark, [" ".join(cut), " ".join(parts), "ka " * 300, "to " + "ka " * 120 + "mi", *overlapping])
+
+
 def test_passages_are_found_despite_replaced_words(spark):
     item = prose(11, 40)
     changed = " ".join("other" if i % 9 == 4 else w for i, w in enumerate(item.split()))
