@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pyarrow as pa
@@ -279,6 +280,19 @@ def test_licences_are_named_and_confirmed(spark):
     assert licences.find_licences(no_rows(spark), model).count() == 0
 
 
+def test_licences_in_wrapped_and_long_paragraphs(spark):
+    texts = [prose(i, 60) + "\n" + prose(i + 500, 30) for i in range(80)]
+    notices = [notice for _, notice in licences.NOTICES]
+    for i, notice in enumerate(notices):
+        texts[i] = "\n".join([prose(i, 9), "", *(f" * {line}" for line in textwrap.wrap(notice, 30))])
+        texts[i + 30] = f"{prose(i, 70)} {notice} {prose(i + 500, 70)}"
+    texts[60] = f"{prose(60, 40)}\n{notices[0]} {notices[-1]}\n{prose(61, 40)}\n{notices[4]}"
+    docs = documents(spark, texts).where("doc_id > 0 or doc_id is null").unionByName(documents(spark, texts).where("doc_id = 0").limit(1))
+    found = licences.find_licences(docs, licences.fit_licence_model(docs)).where("licence <> 'unknown'").collect()
+    expected = [(i + k, line, family) for i, (family, _) in enumerate(licences.NOTICES) for k, line in ((0, 2), (30, 0))]
+    assert sorted((r.doc_id, r.paragraph, r.licence) for r in found) == sorted(expected + [(60, 1, "MIT"), (60, 1, "all rights reserved"), (60, 3, "Apache-2.0")])
+
+
 def test_chunks_put_a_space_in_front():
     distinct, order, starts = pieces.chunks(pa.array(["a b", None, "", " a  b"]))
     assert [distinct.to_pylist()[i] for i in order] == [" a", " b", "  a", "  b"] and starts.tolist() == [0, 2, 2, 2, 4]
