@@ -21,10 +21,10 @@ from sitescope.llm.text import fold
 
 
 def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without an id, without letters, or of which no language has half the letters."""
+    """Drop documents without an id, without letters, or in no language that the model knows."""
     docs = docs.where("doc_id is not null")
     found = identify_languages(docs, fit_language_model(docs.where(~fold(F.col("doc_id")))))
-    return without(docs, found.where((F.col("lang_pred") == UNDETERMINED) | (F.col("score") < 0.5)))
+    return without(docs, found.where(F.col("lang_pred") == UNDETERMINED))
 
 
 def delete_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

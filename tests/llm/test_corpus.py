@@ -11,6 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from sitescope.llm import decontamination, language, licences, line_dedup, neighbours, pieces, quality, simhash, token_counts, toxicity
 from sitescope.llm.components import connected
 from sitescope.llm.tables import one_each
@@ -58,6 +59,16 @@ def test_language_spans(spark):
     assert language.identify_languages(no_rows(spark), model).count() == 0
 
 
+def test_documents_in_three_languages_stay(spark, monkeypatch):
+    monkeypatch.setitem(SYLLABLES, "cc", ["quo", "dix", "vey", "phal", "jo"])
+    texts = [prose(i, 80, lang) for i in range(60) for lang in SYLLABLES]
+    rows = [(i, t, list(SYLLABLES)[i % 3]) for i, t in enumerate(texts)]
+    mixed = " ".join(prose(900 + i, n, lang) for i, (lang, n) in enumerate({"aa": 40, "bb": 30, "cc": 40}.items()))
+    docs = spark.createDataFrame([*rows, *((i, mixed, "aa") for i in range(1000, 1005)), (2000, "12 34", "aa")], "doc_id long, text string, lang string")
+    kept = {r.doc_id for r in corpus_pipeline.keep_languages(spark, docs, "").collect()}
+    assert kept == {*range(len(texts)), *range(1000, 1005)}
+
+
 def test_viterbi_is_the_best_path():
     scores, text_of = np.random.default_rng(3).normal(size=(9, 3)) * 3, np.array([0, 0, 0, 0, 0, 2, 2, 2, 2])
     labels = language.best_path(scores, text_of, 3, 2.0)
