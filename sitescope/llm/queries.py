@@ -12,6 +12,7 @@ from sitescope.llm.language import fit_language_model, identify_languages
 from sitescope.llm.licences import find_licences, fit_licence_model
 from sitescope.llm.line_dedup import remove_repeats
 from sitescope.llm.neighbours import search
+from sitescope.llm.packing import load_ranks, pack
 from sitescope.llm.pieces import encode_texts, load_vocabulary
 from sitescope.llm.quality import fit_quality_model, score_quality
 from sitescope.llm.simhash import near_duplicates
@@ -87,3 +88,10 @@ def document_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Licence notices in all documents, with their families."""
     docs = read(spark, data_dir, "documents")
     return find_licences(docs, fit_licence_model(docs))
+
+
+def packed_documents(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Place of every piece of the documents in training sequences of 1,024 tokens, with a checksum of its tokens."""
+    ranks = load_ranks(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    packed = pack(read(spark, data_dir, "documents"), ranks)
+    return packed.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), "sequence_id", "offset")
