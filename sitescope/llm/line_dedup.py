@@ -1,11 +1,13 @@
-"""Passages of 50 words or more that an earlier document has, found at every word and deleted.
-
-All windows of 50 words would be as many rows as there are words, so windows are gathered at marks. The 26 words in the
-middle of a window decide its mark: the first word whose hash ends in three zero bits or, where there is none, the first
-word of all. The mark's fingerprint covers it and 12 words on either side, which lie in the window too. Equal windows
-thus have equal fingerprints, and a mark whose fingerprint no other document has needs no further look. Of the others, the
-whole stretch that a mark's windows cover is compared first; single windows are compared only at those marks whose stretch
-no earlier document has, mostly the ends of passages.
+"""Passages of 50 words or more that an earlier document has, found by winnowing and deleted.
+
+Winnowing picks few positions of a text such that equal passages get the same ones. Windows of 50 words slide over the words' hashes, and
+the smallest hash among the 26 words in the middle of a window is its mark. A mark serves all windows around it, 13 or 14 on average. Its
+fingerprint covers it and 12 words on either side, which lie in the window too, so equal windows have equal fingerprints, and a mark whose
+fingerprint no other document has needs no further look.
+
+A match of fingerprints is extended both ways: first to the whole stretch that the mark's windows cover, which is compared by its hash; where no earlier
+document has all of it, which is mostly at the ends of passages, to every single window. Words are the unit, as passages can begin and end within a line; repeated lines are
+found as the runs of words that they are.
 """
 
 from __future__ import annotations
@@ -13,12 +15,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sitescope.llm.tables import sent, stored
+from sitescope.llm.tables import sent, stored, with_keyed
 
 LEAST_WORDS = 50
 #: Words on either side of a mark that its fingerprint covers, and words in the middle of a window that can be its mark.
 SIDE = 12
 MIDDLE = LEAST_WORDS - 2 * SIDE
+POSITION = 2**32 - 1
 SPACE = " \t\n\x0b\f\r"
 #: Rows with the same id and text lose the same; the hash keeps apart texts that share an id.
 ROW = ["doc_id", "version"]
@@ -30,24 +33,29 @@ def _hashed(docs: DataFrame) -> DataFrame:
     return docs.where("doc_id is not null and text is not null").select("doc_id", F.hash("text").alias("version"), F.transform(words, lambda word: F.hash(word)).alias("hashes"))
 
 
-def _range(start: Column, end: Column) -> Column:
-    """The numbers from ``start`` to ``end``, none if ``end`` is smaller."""
-    return F.when(start <= end, F.sequence(start, end)).otherwise(F.array().cast("array<int>"))
+def _with_minima(hashed: DataFrame) -> DataFrame:
+    """``hashed`` with ``minima``: for each window, the smallest hash in its middle with its position in the lower 32 bits; of equal hashes, the first.
+
+    Every step takes the minimum of two neighbouring stretches; it is a projection of its own, so that the one before is computed once.
+    """
+    placed = F.transform("hashes", lambda word, at: F.shiftleft(word.cast("long"), 32).bitwiseOR(at.cast("long")))
+    hashed = hashed.select(*ROW, "hashes", F.slice(placed, F.lit(SIDE + 1), F.greatest(F.size("hashes") - 2 * SIDE, F.lit(0))).alias("minima"))
+    width = 1
+    while width < MIDDLE:
+        step = min(width, MIDDLE - width)
+        hashed = hashed.select(*ROW, "hashes", F.zip_with("minima", F.slice("minima", F.lit(step + 1), F.size("minima")), lambda a, b: F.least(a, b)).alias("minima"))
+        width += step
+    return hashed.select(*ROW, "hashes", F.slice("minima", F.lit(1), F.greatest(F.size("hashes") - LEAST_WORDS + 1, F.lit(0))).alias("minima"))
 
 
 def _marks(hashed: DataFrame) -> DataFrame:
     """The marks of all windows: hashes of ``fingerprint`` and ``stretch``, and the ``first`` and ``last`` window's first word."""
-    size = F.size("hashes")
-    chosen = F.filter(_range(F.lit(SIDE), size - SIDE - 1), lambda at: F.get("hashes", at).bitwiseAND(7) == 0)
-    hashed = hashed.select(*ROW, "hashes", chosen.alias("chosen"))
-
-    def between(before: Column, at: Column) -> Column:
-        alone = F.transform(_range(before + 1, at - MIDDLE), lambda i: F.struct(i.alias("at"), (i - SIDE).alias("first"), (i - SIDE).alias("last")))
-        first = F.greatest(before + 1, at - MIDDLE + 1) - SIDE
-        return F.concat(alone, F.array(F.struct(at.alias("at"), first.alias("first"), F.least(at - SIDE, size - LEAST_WORDS).alias("last"))))
-
-    marks = F.flatten(F.zip_with(F.concat(F.array(F.lit(SIDE - 1)), "chosen"), F.concat("chosen", F.array(size - SIDE)), between))
-    hashed = hashed.select(*ROW, "hashes", F.filter(marks, lambda m: m["first"] <= m["last"]).alias("marks"))
+    hashed = _with_minima(hashed)
+    begins = F.array_compact(F.transform("minima", lambda mark, at: F.when(~mark.eqNullSafe(F.get("minima", at - 1)), at)))
+    hashed = hashed.select(*ROW, "hashes", "minima", begins.alias("begins"))
+    marks = F.zip_with("begins", F.concat(F.slice("begins", F.lit(2), F.size("begins")), F.array(F.size("minima"))), lambda first, after: F.struct(
+        F.get("minima", first).bitwiseAND(POSITION).cast("int").alias("at"), first.alias("first"), (after - 1).alias("last")))
+    hashed = hashed.select(*ROW, "hashes", F.filter(marks, lambda m: m["first"].isNotNull()).alias("marks"))
     return hashed.select(*ROW, F.inline(F.transform("marks", lambda m: F.struct(
         F.xxhash64(F.slice("hashes", m["at"] - SIDE + 1, 2 * SIDE + 1)).alias("fingerprint"),
         F.xxhash64(F.slice("hashes", m["first"] + 1, m["last"] - m["first"] + LEAST_WORDS)).alias("stretch"),
@@ -56,13 +64,13 @@ def _marks(hashed: DataFrame) -> DataFrame:
 
 def _shared(marks: DataFrame) -> DataFrame:
     """The marks whose fingerprint several documents have."""
-    several = marks.groupBy("fingerprint").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b")).where("a < b")
-    return marks.join(several.select("fingerprint"), "fingerprint", "left_semi")
+    several = marks.groupBy("fingerprint").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"), F.count(F.lit(1)).alias("rows")).where("a < b")
+    return with_keyed(marks, stored(several.select("fingerprint", "rows"), "fingerprints"), "fingerprint")
 
 
 def _with_owner(rows: DataFrame, key: str) -> DataFrame:
     """``rows`` with ``owner``, the smallest doc_id that has the same ``key``."""
-    return rows.join(rows.groupBy(key).agg(F.min("doc_id").alias("owner")), key)
+    return with_keyed(rows, stored(rows.groupBy(key).agg(F.min("doc_id").alias("owner"), F.count(F.lit(1)).alias("rows")), "owners"), key)
 
 
 def repeated_runs(docs: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from sitescope.session import fresh_path
 
 #: Tables of up to this many entries go to every executor in a join; larger ones are shuffled.
 MOST_BROADCAST = 500_000
+#: Keys with a larger share of a table's rows than one in so many are joined without a shuffle.
+MOST_HEAVY = 1_000
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -34,6 +36,19 @@ def sent(table: DataFrame, entries: Column | None = None) -> DataFrame:
     return F.broadcast(table) if size <= MOST_BROADCAST else table
 
 
+def with_keyed(rows: DataFrame, keyed: DataFrame, key: str) -> DataFrame:
+    """``rows`` with the columns of ``keyed``, which has one row for each ``key`` and the number of its ``rows``; rows without a match go.
+
+    A key with more than one in ``MOST_HEAVY`` of all rows would fill a task of its own. There are fewer such keys
+    than that, so they are broadcast and their rows stay where they are; the others are shuffled.
+    """
+    total = keyed.agg(F.sum("rows")).first()[0] or 0
+    is_heavy = F.col("rows") > total / MOST_HEAVY
+    heavy, light = F.broadcast(keyed.where(is_heavy).drop("rows")), keyed.where(~is_heavy).drop("rows")
+    spread = rows.join(F.broadcast(keyed.where(is_heavy).select(key)), key, "left_anti").join(light, key)
+    return rows.join(heavy, key).unionByName(spread)
+
+
 def without(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` less those whose ``doc_id`` is in ``ids``, a column of that name."""
     return docs.join(sent(stored(ids.select("doc_id").distinct(), "ids")), "doc_id", "left_anti").select(docs.columns)
