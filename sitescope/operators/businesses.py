@@ -49,14 +49,14 @@ def category_counts(categories: DataFrame) -> DataFrame:
     )
 
 
-def business_geo_check(businesses: DataFrame, zip_county: DataFrame) -> DataFrame:
-    """Flag businesses whose postal code, coordinates or state cannot place them.
+def business_geo_check(businesses: DataFrame, zip_county: DataFrame, *keep: str) -> DataFrame:
+    """Flag businesses whose postal code, coordinates or state cannot place them; ``keep`` names columns to pass on.
 
     The zip code list is reduced to one row per zip code (its smallest state) before the
     join, so the join cannot fan out.
     """
     zip_states = zip_county.groupBy("zip_code").agg(F.min("state").alias("zip_state"))
-    b = businesses.select("business_id", "postal_code", "latitude", "longitude", "state")
+    b = businesses.select(*dict.fromkeys(["business_id", "postal_code", "latitude", "longitude", "state", *keep]))
     joined = b.join(
         zip_states,
         b["postal_code"].rlike("^[0-9]{5}$") & (b["postal_code"] == zip_states["zip_code"]),
@@ -75,6 +75,7 @@ def business_geo_check(businesses: DataFrame, zip_county: DataFrame) -> DataFram
         F.coalesce(coords_ok, F.lit(False)).alias("coords_ok"),
         "zip_state",
         state_ok.alias("state_ok"),
+        *keep,
     )
 
 

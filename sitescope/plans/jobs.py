@@ -22,7 +22,7 @@ from sitescope.operators import feed as fd
 from sitescope.operators import reviews as rv
 from sitescope.operators import search as srch
 from sitescope.operators.sentiment import fit_sentiment_model, score
-from sitescope.plans.locations import business_rank, location_rank_history
+from sitescope.plans.locations import business_rank, location_rank_history, unserved_locations
 from sitescope.plans.messages import sentiment_drift
 from sitescope.plans.sentiment import labelled_split, saved_model, score_all_reviews, trained_model
 from sitescope.session import build_session, cut_lineage, fresh_path
@@ -131,6 +131,11 @@ def location_rank_history_job(spark: SparkSession, data_dir: str, output: str |
     return write_and_read(spark, rows, output or fresh_path(spark, "location_rank_history"), sort_key="postal_code")
 
 
+def unserved_locations_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the unserved_locations table: zip codes without a business of a category, by category."""
+    return write_and_read(spark, unserved_locations(spark, data_dir), output or fresh_path(spark, "unserved_locations"), sort_key="category")
+
+
 def sentiment_drift_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Score the incoming reviews as a stream; write how well the scores agree with the stars, day by day."""
     return write_and_read(spark, sentiment_drift(spark, data_dir), output or fresh_path(spark, "sentiment_drift"))
@@ -217,6 +222,7 @@ JOBS = {
     "location_search": location_search_job,
     "location_rank_history": location_rank_history_job,
     "sentiment_drift": sentiment_drift_job,
+    "unserved_locations": unserved_locations_job,
     "business_feed_replay": business_feed_replay_job,
 }
 

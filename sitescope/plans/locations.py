@@ -10,8 +10,12 @@ from sitescope.operators import demographics as demo
 from sitescope.operators import keywords as kw
 from sitescope.operators import locations as loc
 from sitescope.operators import reviews as rv
+from sitescope.operators.businesses import business_geo_check
 from sitescope.plans.demographics import zipcode_income_rows
 from sitescope.operators.sentiment import business_rollup, score
+from sitescope.operators.unserved import unserved_locations as unserved
+from sitescope.plans import sql
+from sitescope.plans.businesses import BUSINESS_GEO_CHECK_SQL
 from sitescope.plans.sentiment import business_sentiment_rollup, trained_model
 from sitescope.sources.tables import read_table
 
@@ -50,6 +54,32 @@ def location_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def unserved_locations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each category, the zip codes with businesses but none of it: sites that the location ranks can't show."""
+    keep = ["postal_code", "latitude", "longitude", "categories"]
+    checked = business_geo_check(read_table(spark, data_dir, "businesses"), read_table(spark, data_dir, "zip_county"), *keep)
+    return unserved(checked, demo.location_affordability(zipcode_income_rows(spark, data_dir)))
+
+
+UNSERVED_LOCATIONS_SQL = f"""
+WITH checks AS (SELECT DISTINCT business_id, postal_ok, coords_ok FROM ({BUSINESS_GEO_CHECK_SQL})),
+b AS (SELECT b.*, postal_ok, coords_ok FROM businesses b JOIN checks USING (business_id)),
+listed AS (SELECT DISTINCT postal_code, lower(trim(category)) AS category, CASE WHEN coords_ok THEN latitude END AS lat, CASE WHEN coords_ok THEN longitude END AS lon
+           FROM (SELECT *, unnest(string_split(categories, ',')) AS category FROM b) WHERE trim(category) <> ''),
+zips AS (SELECT postal_code, count(*) AS business_count, avg(latitude) FILTER (WHERE coords_ok) AS lat, avg(longitude) FILTER (WHERE coords_ok) AS lon
+         FROM b WHERE postal_ok GROUP BY postal_code),
+unserved AS (SELECT * FROM zips, (SELECT DISTINCT category FROM listed) c
+             WHERE NOT EXISTS (SELECT 1 FROM listed l WHERE l.postal_code = zips.postal_code AND l.category = c.category)),
+income AS (SELECT zipcode, avg(Income) AS mean_income FROM ({sql.ZIPCODE_INCOME}) GROUP BY zipcode)
+SELECT u.category, u.postal_code, any_value(u.business_count) AS business_count,
+       min(2 * 6371 * asin(sqrt(least(1, sin(radians(l.lat - u.lat) / 2) ** 2 + cos(radians(u.lat)) * cos(radians(l.lat)) * sin(radians(l.lon - u.lon) / 2) ** 2))))
+         FILTER (WHERE u.lat IS NOT NULL AND l.lat IS NOT NULL) AS nearest_km,
+       any_value(i.mean_income) AS mean_income
+FROM unserved u LEFT JOIN listed l ON l.category = u.category LEFT JOIN income i ON i.zipcode = u.postal_code
+GROUP BY u.category, u.postal_code
+"""
+
+
 def negative_keywords(spark: SparkSession, data_dir: str, k: int = kw.KEYWORDS) -> DataFrame:
     """The words found in most of each location's negative reviews."""
     labelled = rv.labelled_reviews(read_table(spark, data_dir, "reviews"), "business_id")
