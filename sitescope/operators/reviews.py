@@ -44,6 +44,18 @@ def review_ingest(reviews: DataFrame) -> tuple[DataFrame, DataFrame]:
     return valid, invalid
 
 
+def merge_reviews(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+    """Stored reviews with what the incoming ones say: one row per review_id.
+
+    ``incoming`` has each valid review of the topic once. It sets business, text, stars and date; who wrote a review
+    and its votes are only known from the stored row.
+    """
+    new = incoming.select("review_id", F.struct("business_id", F.col("star").cast("double").alias("stars"), "text", F.coalesce("event_time", "first_seen").alias("date")).alias("new"))
+    both = stored.join(new, "review_id", "full_outer")
+    newer = [F.when(F.col("new").isNotNull(), F.col(f"new.{c}")).otherwise(F.col(c)).alias(c) for c in ("business_id", "stars", "text", "date")]
+    return both.select("review_id", "user_id", newer[0], newer[1], "useful", "funny", "cool", newer[2], newer[3])
+
+
 def rating_labels(reviews: DataFrame) -> DataFrame:
     """Per review: stars as given and the binary target."""
     return distinct_reviews(reviews, "stars").select("review_id", "stars", rating_label("stars").alias("target"))
@@ -81,6 +93,12 @@ def split_side(review_id, seed: int = DEFAULT_SEED):
     return F.when(F.substring(digest, 1, 8) < F.lit("80000000"), F.lit("train")).otherwise(F.lit("test"))
 
 
+def is_validation(review_id, seed: int = DEFAULT_SEED):
+    """Whether a review of the train half is kept for validation: about 20%, from an md5 of its own."""
+    digest = F.md5(F.concat(F.lit(f"{seed}:validation:"), review_id))
+    return F.substring(digest, 1, 8) >= F.lit("cccccccd")
+
+
 def split_reviews(prepared: DataFrame, seed: int = DEFAULT_SEED) -> DataFrame:
     return prepared.select("review_id", split_side(F.col("review_id"), seed).alias("split"))
 

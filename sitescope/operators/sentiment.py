@@ -44,6 +44,46 @@ def text_stages(orders=NGRAM_ORDERS) -> list:
     ]
 
 
+def _grams(train: DataFrame, orders) -> DataFrame:
+    """``review_id``, ``label`` and the n-grams of each order: all that the later stages read."""
+    grams = PipelineModel(text_stages(orders)).transform(train.select("review_id", "text", F.col("target").cast("double").alias("label")))
+    return grams.select("review_id", "label", *[f"grams_{n}" for n in orders])
+
+
+def _fit_counters(grams: DataFrame, orders, vocabulary_size: int, vocabulary_error: float | None) -> list[CountVectorizerModel]:
+    """Term counters over the most frequent n-grams of each order."""
+    stacked = stack_ngrams(grams, orders)
+    if vocabulary_error is None:
+        vocab = vocabulary(stacked, vocabulary_size, orders)
+    else:
+        vocab = approx_vocabulary(stacked, vocabulary_size, vocabulary_error, orders).withColumnRenamed("estimated_count", "occurrences")
+    # The vocabulary is bounded by orders x vocabulary_size terms, so it may live on the driver.
+    terms = {n: [] for n in orders}
+    for row in vocab.orderBy("n", F.col("occurrences").desc(), "term").collect():
+        terms[row["n"]].append(row["term"])
+    return [CountVectorizerModel.from_vocabulary(terms[n], inputCol=f"grams_{n}", outputCol=f"tf_{n}") for n in orders]
+
+
+def _transformed(df: DataFrame, stages: list) -> DataFrame:
+    for stage in stages:
+        df = stage.transform(df)
+    return df
+
+
+def _fit_regression(weighted: DataFrame, orders, reg_param: float, max_iter: int) -> list:
+    """Assembler and regression over the weighted terms of ``orders``."""
+    assembler = VectorAssembler(inputCols=[f"tfidf_{n}" for n in orders], outputCol="features")
+    features = _right_sized(assembler.transform(weighted).select("label", "features")).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return [assembler, LogisticRegression(
+            featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_param,
+            elasticNetParam=ELASTIC_NET, tol=TOLERANCE, standardization=True, fitIntercept=True,
+            family="binomial",
+        ).fit(features)]
+    finally:
+        features.unpersist()
+
+
 def fit_sentiment_model(
     train: DataFrame,
     vocabulary_size: int = VOCABULARY_SIZE,
@@ -59,63 +99,55 @@ def fit_sentiment_model(
     share of all grams), whose shuffle does not grow with the number of distinct grams;
     use it when the train half is too large to count every distinct n-gram exactly.
     """
-    prefix = PipelineModel(text_stages(orders))
-    grams = prefix.transform(train.select("review_id", "text", F.col("target").cast("double").alias("label")))
-    # Keep only what the later stages read: the raw and cleaned text and the words are not needed again.
-    grams = grams.select("review_id", "label", *[f"grams_{n}" for n in orders]).persist(StorageLevel.MEMORY_AND_DISK)
+    grams = _grams(train, orders).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stacked = stack_ngrams(grams, orders)
-        if vocabulary_error is None:
-            vocab = vocabulary(stacked, vocabulary_size, orders)
-        else:
-            vocab = approx_vocabulary(stacked, vocabulary_size, vocabulary_error, orders).withColumnRenamed(
-                "estimated_count", "occurrences"
-            )
-        # The vocabulary is bounded by orders x vocabulary_size terms, so it may live on the driver.
-        terms = {n: [] for n in orders}
-        for row in vocab.orderBy("n", F.col("occurrences").desc(), "term").collect():
-            terms[row["n"]].append(row["term"])
-        counters = [
-            CountVectorizerModel.from_vocabulary(terms[n], inputCol=f"grams_{n}", outputCol=f"tf_{n}")
-            for n in orders
-        ]
-        counted = grams
-        for cv in counters:
-            counted = cv.transform(counted)
-        counted = counted.select("label", *[f"tf_{n}" for n in orders]).persist(StorageLevel.MEMORY_AND_DISK)
+        counters = _fit_counters(grams, orders, vocabulary_size, vocabulary_error)
+        counted = _transformed(grams, counters).select("label", *[f"tf_{n}" for n in orders]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            idfs = [
-                IDF(minDocFreq=min_doc_freq, inputCol=f"tf_{n}", outputCol=f"tfidf_{n}").fit(counted)
-                for n in orders
-            ]
+            idfs = _fit_idfs(counted, orders, min_doc_freq)
             grams.unpersist()  # the counts are complete, and much smaller
-            assembler = VectorAssembler(inputCols=[f"tfidf_{n}" for n in orders], outputCol="features")
-            weighted = counted
-            for idf in idfs:
-                weighted = idf.transform(weighted)
-            features = assembler.transform(weighted).select("label", "features")
-            features = _right_sized(features).persist(StorageLevel.MEMORY_AND_DISK)
-            try:
-                lr = LogisticRegression(
-                    featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_param,
-                    elasticNetParam=ELASTIC_NET, tol=TOLERANCE, standardization=True, fitIntercept=True,
-                    family="binomial",
-                ).fit(features)
-            finally:
-                features.unpersist()
+            regression = _fit_regression(_transformed(counted, idfs), orders, reg_param, max_iter)
         finally:
             counted.unpersist()
     finally:
         grams.unpersist()
-    return PipelineModel(text_stages(orders) + counters + idfs + [assembler, lr])
+    return PipelineModel(text_stages(orders) + counters + idfs + regression)
+
+
+def _fit_idfs(counted: DataFrame, orders, min_doc_freq: int) -> list:
+    return [IDF(minDocFreq=min_doc_freq, inputCol=f"tf_{n}", outputCol=f"tfidf_{n}").fit(counted) for n in orders]
+
+
+def compare_settings(fitting: DataFrame, validation: DataFrame, ngram_max: list[int], reg_param: list[float],
+                     vocabulary_size: int = VOCABULARY_SIZE, min_doc_freq: int = MIN_DOC_FREQ, max_iter: int = MAX_ITER) -> list[tuple[int, float, float | None]]:
+    """``(ngram_max, reg_param, AUC on validation)`` for every pair of settings, each fitted on ``fitting`` alone.
+
+    Vocabulary and weights of an order don't depend on the settings, so n-grams are counted and weighted once for all of
+    them, and a setting only takes the orders it uses. The AUC is None where ``validation`` lacks a class.
+    """
+    orders = tuple(range(1, max(ngram_max) + 1))
+    grams = _grams(fitting, orders).persist(StorageLevel.MEMORY_AND_DISK)
+    counters = _fit_counters(grams, orders, vocabulary_size, None)
+    counted = _transformed(grams, counters).select("label", *[f"tf_{n}" for n in orders]).persist(StorageLevel.MEMORY_AND_DISK)
+    idfs = _fit_idfs(counted, orders, min_doc_freq)
+    grams.unpersist()
+    held = _transformed(_grams(validation, orders), counters + idfs).select("label", *[f"tfidf_{n}" for n in orders]).persist(StorageLevel.MEMORY_AND_DISK)
+    both = held.select("label").distinct().count() == 2
+    found = []
+    for longest in ngram_max:
+        for reg in reg_param:
+            stages = _fit_regression(_transformed(counted, idfs), orders[:longest], reg, max_iter)
+            scored = _transformed(held, stages).select("label", positive_probability().alias("probability_positive"))
+            found.append((longest, reg, roc_auc(scored, "label") if both else None))
+    counted.unpersist()
+    held.unpersist()
+    return found
 
 
 def _right_sized(df: DataFrame) -> DataFrame:
-    """Coalesce to about TRAIN_ROWS_PER_PARTITION rows per partition, but keep every core busy."""
-    rows = df.count()
-    target = max(df.sparkSession.sparkContext.defaultParallelism, -(-rows // TRAIN_ROWS_PER_PARTITION))
-    current = df.rdd.getNumPartitions()
-    return df.coalesce(target) if target < current else df
+    """Coalesce to one partition for each TRAIN_ROWS_PER_PARTITION rows."""
+    target = max(1, -(-df.count() // TRAIN_ROWS_PER_PARTITION))
+    return df.coalesce(target) if target < df.rdd.getNumPartitions() else df
 
 
 def positive_probability(col: str = "probability"):

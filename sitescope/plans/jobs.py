@@ -23,8 +23,8 @@ from sitescope.operators import reviews as rv
 from sitescope.operators import search as srch
 from sitescope.operators.sentiment import fit_sentiment_model, score
 from sitescope.plans.locations import business_rank, location_rank_history, unserved_locations
-from sitescope.plans.messages import sentiment_drift
-from sitescope.plans.sentiment import labelled_split, saved_model, score_all_reviews, trained_model
+from sitescope.plans.messages import incoming_reviews, sentiment_drift
+from sitescope.plans.sentiment import labelled_split, saved_model, score_all_reviews, trained_model, tune_model
 from sitescope.session import build_session, cut_lineage, fresh_path
 from sitescope.sources.jdbc import read_jdbc, write_jdbc
 from sitescope.sources.merged import MergedTable
@@ -136,9 +136,42 @@ def unserved_locations_job(spark: SparkSession, data_dir: str, output: str | Non
     return write_and_read(spark, unserved_locations(spark, data_dir), output or fresh_path(spark, "unserved_locations"), sort_key="category")
 
 
-def sentiment_drift_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Score the incoming reviews as a stream; write how well the scores agree with the stars, day by day."""
-    return write_and_read(spark, sentiment_drift(spark, data_dir), output or fresh_path(spark, "sentiment_drift"))
+def sentiment_drift_job(spark: SparkSession, data_dir: str, output: str | None = None, model_path: str | None = None, state: str | None = None) -> DataFrame:
+    """Score the incoming reviews as a stream; write how well the scores agree with the stars, day by day.
+
+    ``state`` names the folder of the stream's checkpoint and scored reviews: a later run with it scores
+    only messages that are new since, and reports on all.
+    """
+    return write_and_read(spark, sentiment_drift(spark, data_dir, model_path, state), output or fresh_path(spark, "sentiment_drift"))
+
+
+def review_merge_job(spark: SparkSession, data_dir: str, output: str | None = None, state: str | None = None, quarantine: str | None = None) -> DataFrame:
+    """Merge the reviews of the message topic into the stored reviews, and write the new review table.
+
+    The table goes to a new folder, so readers of the last one see no half-merged rows. ``state`` keeps the log of incoming reviews and the
+    stream's checkpoint: a later run with it reads new messages only, and the table is the same as if all had come at once. Incoming reviews without a
+    business, text or stars from 1 to 5 change nothing; they are written to ``quarantine``.
+    """
+    root = fresh_path(spark, "review_merge")
+    incoming = incoming_reviews(spark, data_dir, state or f"{root}/state")
+    flagged = cut_lineage(rv.review_validity(incoming.withColumn("stars", F.col("star"))).withColumn("valid", F.col("valid") & F.col("business_id").isNotNull()).drop("stars"))
+    write_table(flagged.where(~F.col("valid")).drop("valid"), quarantine or f"{root}/quarantine")
+    stored, _ = rv.review_ingest(read_table(spark, data_dir, "reviews"))
+    return write_and_read(spark, rv.merge_reviews(stored, flagged.where("valid")), output or f"{root}/reviews")
+
+
+def sentiment_tuning_job(spark: SparkSession, data_dir: str, output: str | None = None, model_path: str | None = None, seed: int = rv.DEFAULT_SEED,
+                         ngram_max=(1, 2, 3), reg_param=(0.001, 0.0001, 0.00001)) -> DataFrame:
+    """Compare n-gram lengths and penalties on reviews held out of the train half; save the best model, fitted on the whole half.
+
+    Writes one row for each setting. A given ``model_path`` must not exist yet.
+    """
+    settings = tune_model(spark, data_dir, seed, ngram_max, reg_param)
+    longest, penalty = next((n, reg) for n, reg, _, best in settings if best)
+    train = labelled_split(spark, data_dir, seed).where(F.col("split") == "train").drop("split")
+    save_model(fit_sentiment_model(train, orders=tuple(range(1, longest + 1)), reg_param=penalty), model_path or fresh_path(spark, "tuned_model"))
+    rows = spark.createDataFrame(settings, "ngram_max int, reg_param double, validation_auc double, best boolean")
+    return write_and_read(spark, rows, output or fresh_path(spark, "sentiment_tuning"))
 
 
 def location_search_job(spark: SparkSession, data_dir: str, output: str | None = None,
@@ -223,6 +256,8 @@ JOBS = {
     "location_rank_history": location_rank_history_job,
     "sentiment_drift": sentiment_drift_job,
     "unserved_locations": unserved_locations_job,
+    "review_merge": review_merge_job,
+    "sentiment_tuning": sentiment_tuning_job,
     "business_feed_replay": business_feed_replay_job,
 }
 
@@ -241,6 +276,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--keep-running", action="store_true", help="streams: keep consuming new input")
     parser.add_argument("--checkpoint-dir", help="shared folder, used when spark.checkpoint.dir is unset")
     parser.add_argument("--checkpoint", help="stream checkpoint (business_feed_replay); beside --output by default")
+    parser.add_argument("--state", help="folder kept between runs, so that only new messages are read (sentiment_drift, review_merge)")
     parser.add_argument("--master")
     args = parser.parse_args(argv)
 
@@ -267,7 +303,7 @@ def main(argv: list[str] | None = None) -> None:
         print(json.dumps({"job": args.job, "output": paths.output, "quarantine": paths.quarantine}))
         return
     kwargs = {"output": args.output}
-    if args.job == "sentiment_training":
+    if args.job in ("sentiment_training", "sentiment_tuning"):
         kwargs.update(seed=args.seed, model_path=args.model)
     elif args.job == "review_scoring":
         kwargs.update(model_path=args.model)
@@ -275,6 +311,10 @@ def main(argv: list[str] | None = None) -> None:
         kwargs.update(business_sentiment=args.business_sentiment, zipcode_income=args.zipcode_income)
     elif args.job == "location_search":
         kwargs.update(business_attr=args.business_attr, business_rank_table=args.business_rank)
+    elif args.job == "sentiment_drift":
+        kwargs.update(model_path=args.model, state=args.state)
+    elif args.job == "review_merge":
+        kwargs.update(state=args.state)
     elif args.job == "business_feed_replay":
         kwargs.update(checkpoint=args.checkpoint)
     result = JOBS[args.job](spark, args.data, **kwargs)

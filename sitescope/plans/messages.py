@@ -101,10 +101,10 @@ def review_stream_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(SCORE_SCHEMA).json(paths.output)
 
 
-def _scored_by_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    model_path = _model_path(spark, data_dir)
-    paths = _paths(spark, "review-sentiment")
-    jobs.run_review_sentiment(spark, data_dir, model_path, paths)
+def _scored_by_stream(spark: SparkSession, data_dir: str, model_path: str | None = None, state: str | None = None) -> DataFrame:
+    """Reviews of the topic with their scores; with ``state``, a folder that is kept, a later run scores new messages only."""
+    paths = jobs.StreamPaths(f"{state}/output", f"{state}/quarantine", f"{state}/checkpoint") if state else _paths(spark, "review-sentiment")
+    jobs.run_review_sentiment(spark, data_dir, model_path or _model_path(spark, data_dir), paths)
     return ReviewLog(paths.output).current(spark)
 
 
@@ -118,6 +118,13 @@ def stream_location_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.location_sentiment(_scored_by_stream(spark, data_dir), read_table(spark, data_dir, "businesses"))
 
 
-def sentiment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def sentiment_drift(spark: SparkSession, data_dir: str, model_path: str | None = None, state: str | None = None) -> DataFrame:
     """Agreement of the saved model with the stars of incoming reviews, day by day: when to train again."""
-    return jobs.daily_accuracy(_scored_by_stream(spark, data_dir))
+    return jobs.daily_accuracy(_scored_by_stream(spark, data_dir, model_path, state))
+
+
+def incoming_reviews(spark: SparkSession, data_dir: str, state: str) -> DataFrame:
+    """Each review of the topic once; ``state`` keeps the log, so a later run reads new messages only."""
+    paths = jobs.StreamPaths(f"{state}/output", f"{state}/quarantine", f"{state}/checkpoint")
+    jobs.run_dedup(spark, data_dir, paths)
+    return ReviewLog(paths.output).current(spark)

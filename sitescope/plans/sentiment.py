@@ -88,6 +88,17 @@ def trained_model(spark: SparkSession, data_dir: str, seed: int = rv.DEFAULT_SEE
     return _MODELS[key]
 
 
+def tune_model(spark: SparkSession, data_dir: str, seed: int = rv.DEFAULT_SEED, ngram_max=(1, 2, 3), reg_param=(0.001, 0.0001, 0.00001)) -> list[tuple]:
+    """``(ngram_max, reg_param, validation_auc, best)`` for every setting; the test half is never read.
+
+    The highest AUC is the best, of equal ones the one with the larger penalty and then the shorter n-grams.
+    """
+    train = labelled_split(spark, data_dir, seed).where(F.col("split") == "train").withColumn("held", rv.is_validation(F.col("review_id"), seed))
+    found = sm.compare_settings(train.where("not held"), train.where("held"), list(ngram_max), list(reg_param))
+    best = max(found, key=lambda row: (-1.0 if row[2] is None else row[2], row[1], -row[0]))
+    return [(*row, row is best) for row in found]
+
+
 def fit_sentiment_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Non-zero weights of the fitted regression, with their n-grams, plus the intercept."""
     return sm.weights_frame(spark, trained_model(spark, data_dir))
