@@ -117,68 +117,25 @@ def label_index(prepared: DataFrame) -> DataFrame:
 
 
 APPROX_ERROR = 0.0001
-
-SUMMARY_SCHEMA = "n int, term string, excess long, floor long"
-
-
-def _partition_summaries(capacity: int):
-    """Per partition and order: the ``capacity`` most frequent grams with exact local counts.
-
-    Each kept gram reports its count above the partition's floor (the largest count
-    left out, at most the partition's grams / (capacity + 1)); a gram missing from a
-    partition occurred there at most floor times.
-    """
-
-    def summarize(batches):
-        import heapq
-        from collections import Counter
-
-        import pandas as pd
-
-        counters: dict[int, Counter] = {}
-        for pdf in batches:
-            exploded = pdf.explode("grams").dropna(subset=["grams"])
-            for (n, term), c in exploded.groupby(["n", "grams"], sort=False).size().items():
-                counters.setdefault(int(n), Counter())[term] += int(c)
-        for n, counter in counters.items():
-            top = heapq.nlargest(capacity + 1, counter.items(), key=lambda kv: kv[1])
-            floor = top[capacity][1] if len(top) > capacity else 0
-            kept = top[:capacity]
-            rows = pd.DataFrame(
-                {"n": n, "term": [t for t, _ in kept], "excess": [c - floor for _, c in kept], "floor": 0}
-            )
-            yield pd.concat([rows, pd.DataFrame([{"n": n, "term": None, "excess": 0, "floor": floor}])], ignore_index=True)
-
-    return summarize
+#: Buckets for each one that can hold more than the allowed error: the more, the fewer rare terms share one with a frequent term.
+BUCKETS_PER_HEAVY = 16
 
 
 def approx_vocabulary(stacked: DataFrame, size: int = VOCABULARY_SIZE, error: float = APPROX_ERROR, orders=NGRAM_ORDERS) -> DataFrame:
-    """Approximate most frequent terms per order, each count overestimated by at most error x T.
+    """The most frequent terms per order, without counting every distinct term.
 
-    Every partition sends at most 1/error candidates per order instead of all its
-    distinct grams, so the shuffle no longer grows with the vocabulary of the data. An
-    estimate is the sum of the partitions' counts above their floors plus the sum of
-    all floors: never below the true count c, and at most c + sum of floors <= c +
-    error x T (T: grams of that order).
+    Terms are first counted by hashed buckets, whose number depends on ``error`` alone. Only terms in buckets with more than error x T
+    occurrences (T: grams of that order), of which there are at most 1 / error, and in the ``size`` fullest buckets are then counted, exactly. So a term
+    that is missed occurs at most error x T times, and the counts of those returned are true.
     """
-    import math
-
-    capacity = int(math.ceil(1.0 / error))
-    summaries = stacked.select("n", "grams").mapInPandas(_partition_summaries(capacity), SUMMARY_SCHEMA)
-    summaries = cut_lineage(summaries)
-    floors = summaries.where(F.col("term").isNull()).groupBy("n").agg(F.sum("floor").alias("floor_total"))
-    estimates = (
-        summaries.where(F.col("term").isNotNull())
-        .groupBy("n", "term")
-        .agg(F.sum("excess").alias("excess"))
-        .join(F.broadcast(floors), "n")
-        .select("n", "term", (F.col("excess") + F.col("floor_total")).alias("occurrences"))
-    )
-    ordered = [F.col("occurrences").desc(), F.col("term").asc()]
-    top = None
+    bucket = F.pmod(F.xxhash64("term"), F.lit(int(BUCKETS_PER_HEAVY / error)))
+    grams = stacked.select("n", F.explode("grams").alias("term")).withColumn("bucket", bucket)
+    filled = cut_lineage(grams.groupBy("n", "bucket").agg(F.count(F.lit(1)).alias("occurrences")))
+    totals = filled.groupBy("n").agg(F.sum("occurrences").alias("total"))
+    wanted = filled.join(F.broadcast(totals), "n").where(F.col("occurrences") > error * F.col("total")).select("n", "bucket")
     for n in orders:
-        part = estimates.where(F.col("n") == n).orderBy(*ordered).limit(size).select(
-            F.lit(n).cast("int").alias("n"), "term", F.col("occurrences").cast("bigint").alias("estimated_count")
-        )
-        top = part if top is None else top.unionByName(part)
-    return top
+        fullest = filled.where(F.col("n") == n).orderBy(F.desc("occurrences"), "bucket").limit(size)
+        wanted = wanted.unionByName(fullest.select("n", "bucket"))
+    kept = grams.join(F.broadcast(wanted.distinct()), ["n", "bucket"], "left_semi")
+    occurrences = cut_lineage(kept.groupBy("n", "term").agg(F.count(F.lit(1)).alias("occurrences")))
+    return top_terms(occurrences, size, orders).select("n", "term", F.col("occurrences").alias("estimated_count"))
