@@ -14,6 +14,8 @@ from sitescope.llm.tables import sent, stored
 
 #: 1: the token counts, 0: it may be any.
 MASKS = ("11101101", "1101000111", "11001010011")
+#: Items too short for a mask are found by all their tokens, if there are so many.
+SHORTEST = 4
 SIMILARITY = 0.8
 WINDOW = 25
 
@@ -23,13 +25,13 @@ def token_hashes(text: Column) -> Column:
     return F.transform(F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda t: t != ""), lambda t: F.xxhash64(t))
 
 
-def _seeds(tokens: DataFrame, key: str) -> DataFrame:
+def _seeds(tokens: DataFrame, key: str, masks: list[str]) -> DataFrame:
     """One row for each position and mask: the column ``key``, the position ``at`` and the ``seed`` there."""
-    last = F.size("tokens") - min(map(len, MASKS))
+    last = F.size("tokens") - min(map(len, masks))
     places = tokens.select(key, "tokens", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))).alias("at"))
     seeds = [
-        F.when(F.col("at") + len(mask) <= F.size("tokens"), F.xxhash64(F.lit(number), *(F.get("tokens", F.col("at") + i) for i, bit in enumerate(mask) if bit == "1")))
-        for number, mask in enumerate(MASKS)
+        F.when(F.col("at") + len(mask) <= F.size("tokens"), F.xxhash64(F.lit(mask), *(F.get("tokens", F.col("at") + i) for i, bit in enumerate(mask) if bit == "1")))
+        for mask in masks
     ]
     return places.select(key, "at", F.explode(F.array(*seeds)).alias("seed")).where("seed is not null")
 
@@ -40,13 +42,18 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     Where a text and an item share a seed, they are laid over each other. The passage counts if in some window of 25 tokens
     (or the whole of a shorter item) at least 0.8 of the item's tokens stand at their places in the text. ``start`` is the
     token of the text at which the item begins, below 0 if the text starts inside it, and ``similarity`` the share of
-    equal tokens in the best window. Items of fewer than 8 tokens are too short to be told from chance and
+    equal tokens in the best window. Items of 4 to 7 tokens are found where all of them stand in the text; still shorter ones can't be told from chance and
     match nothing, nor do null or empty texts. Repeated rows give the same passages once.
     """
     items = benchmark.select("item_id", token_hashes(F.col("text")).alias("tokens"))
-    seeds = sent(stored(_seeds(items, "item_id").withColumnRenamed("at", "item_at").distinct(), "seeds"))
+    is_short = F.size("tokens") < min(map(len, MASKS))
+    sizes = [row[0] for row in items.where(is_short).select(F.size("tokens")).distinct().collect() if row[0] >= SHORTEST]
+    seeds = _seeds(items.where(~is_short), "item_id", [*MASKS])
+    for size in sizes:
+        seeds = seeds.unionByName(_seeds(items.where(F.size("tokens") == size), "item_id", ["1" * size]))
+    seeds = sent(stored(seeds.withColumnRenamed("at", "item_at").distinct(), "seeds"))
     texts = docs.select("doc_id", "text")
-    found = _seeds(texts.select("doc_id", token_hashes(F.col("text")).alias("tokens")), "doc_id").join(seeds, "seed")
+    found = _seeds(texts.select("doc_id", token_hashes(F.col("text")).alias("tokens")), "doc_id", [*MASKS, *("1" * size for size in sizes)]).join(seeds, "seed")
     hits = stored(found.select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("start")).distinct(), "hits")
 
     hit_texts = texts.join(sent(stored(hits.select("doc_id").distinct(), "hits")), "doc_id", "left_semi").select("doc_id", token_hashes(F.col("text")).alias("text_tokens"))

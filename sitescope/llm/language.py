@@ -119,12 +119,13 @@ def best_path(scores: np.ndarray, text_of: np.ndarray, texts: int, switch_penalt
     All texts advance together, one word at a time, the longest first so that those still
     running are always a prefix.
     """
-    labels = np.zeros(len(scores), np.uint8)
+    kind = np.min_scalar_type(scores.shape[1])
+    labels = np.zeros(len(scores), kind)
     length = np.bincount(text_of, minlength=texts)
     order = np.argsort(-length, kind="stable")
     start, length = (np.cumsum(length) - length)[order], length[order]
     running = np.searchsorted(-length, -np.arange(length[0] + 1), side="left")
-    best_before = np.zeros(len(scores), np.uint8)
+    best_before = np.zeros(len(scores), kind)
     stays = np.zeros(scores.shape, bool)
     value = scores[start[: running[0]]]
     for t in range(1, length[0]):

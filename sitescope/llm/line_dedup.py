@@ -94,15 +94,15 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     return whole.union(single).groupBy(ROW).agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("runs"))
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with later copies of repeated passages deleted from ``text``; a last column, ``removed``, counts deleted words.
+def remove_repeats(docs: DataFrame, count: str = "removed") -> DataFrame:
+    """``docs`` with later copies of repeated passages deleted from ``text``; a last column, ``count``, tells how many words went.
 
     Every row and all other columns stay, and a document that consisted of repeats keeps an empty text. The space after a
-    deleted word goes with it. A column of the name ``removed`` is replaced.
+    deleted word goes with it. A column of that name is replaced.
     """
     runs = stored(repeated_runs(docs).select(F.struct(*ROW, "runs").alias("__repeats")), "runs")
     runs = sent(runs, F.size("__repeats.runs"))
-    joined = docs.drop("removed").join(runs, (docs["doc_id"] == F.col("__repeats.doc_id")) & (F.hash(docs["text"]) == F.col("__repeats.version")), "left")
+    joined = docs.drop(count).join(runs, (docs["doc_id"] == F.col("__repeats.doc_id")) & (F.hash(docs["text"]) == F.col("__repeats.version")), "left")
     found, text = F.col("__repeats.runs"), F.ltrim(docs["text"], F.lit(SPACE))
     # No two runs begin at the same word, and a run that begins later also ends later: what lies between neighbours stays.
     words = F.when(found.isNotNull(), F.split(text, r"(?<=\s)(?=\S)"))
@@ -112,5 +112,5 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     kept = F.flatten(F.zip_with(ends, starts, lambda end, start: F.slice("__words", end + 1, F.greatest(start - end, F.lit(0)))))
     joined = joined.withColumn("__kept", kept)
     lead = F.when(found[0]["start"] > 0, F.left(docs["text"], F.length(docs["text"]) - F.length(text))).otherwise("")
-    columns = [F.when(found.isNull(), docs["text"]).otherwise(F.concat(lead, F.array_join("__kept", ""))).alias("text") if c == "text" else docs[c] for c in docs.columns if c != "removed"]
-    return joined.select(*columns, F.when(found.isNull(), 0).otherwise(F.size("__words") - F.size("__kept")).alias("removed"))
+    columns = [F.when(found.isNull(), docs["text"]).otherwise(F.concat(lead, F.array_join("__kept", ""))).alias("text") if c == "text" else docs[c] for c in docs.columns if c != count]
+    return joined.select(*columns, F.when(found.isNull(), 0).otherwise(F.size("__words") - F.size("__kept")).alias(count))

@@ -146,13 +146,6 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, curves: int = 4, r
     asked = placed.join(twins.select(F.col("twin").alias("vec_id")).distinct(), "vec_id")
     width = window(placed, sample(asked, "vec_id", probes), k, recall)
 
-    curve = F.posexplode("blocks").alias("curve", "block")
-    around = F.explode(F.sequence(F.greatest(F.col("block") - width, F.lit(0)), F.least(F.col("block") + width, F.lit(blocks - 1))))
-    met = asked.select(curve).select("curve", around.alias("block")).groupBy("curve", "block").count()
-    parts = (met.agg(F.max("count")).first()[0] or 0) // 20_000 + 1  # so that no task has more queries
-    sides = placed.select("vec_id", "embedding", F.lit(False).alias("asks"), curve).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    reach = asked.select("vec_id", "embedding", F.lit(True).alias("asks"), curve).select("vec_id", "embedding", "asks", "curve", around.alias("block"), F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias("part"))
-
     def rerank(table: pa.Table) -> pa.Table:
         asks = table.column("asks").to_numpy()
         ids, values = table.column("vec_id").to_numpy(), matrix(table.column("embedding").combine_chunks())
@@ -161,7 +154,22 @@ def search(vectors: DataFrame, is_query: Column, k: int = 10, curves: int = 4, r
         query, vector, distance = nearest(values[asks], values[~asks], ids[~asks], k + 1)
         return pa.table({"query_id": ids[asks][query], "vec_id": ids[~asks][vector], "score": distance})
 
-    found = sides.unionByName(reach).groupBy("curve", "block", "part").applyInArrow(rerank, FOUND).distinct()
+    def meet(asked: DataFrame, width: int) -> DataFrame:
+        """The nearest of the vectors in up to ``width`` blocks to either side of each query, on any curve."""
+        curve = F.posexplode("blocks").alias("curve", "block")
+        around = F.explode(F.sequence(F.greatest(F.col("block") - width, F.lit(0)), F.least(F.col("block") + width, F.lit(blocks - 1))))
+        met = asked.select(curve).select("curve", around.alias("block")).groupBy("curve", "block").count()
+        parts = (met.agg(F.max("count")).first()[0] or 0) // 20_000 + 1  # so that no task has more queries
+        sides = placed.select("vec_id", "embedding", F.lit(False).alias("asks"), curve).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        reach = asked.select("vec_id", "embedding", F.lit(True).alias("asks"), curve).select("vec_id", "embedding", "asks", "curve", around.alias("block"), F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int").alias("part"))
+        return sides.unionByName(reach).groupBy("curve", "block", "part").applyInArrow(rerank, FOUND).distinct()
+
+    found = stored(meet(asked, width), "neighbours")
+    # Where a window holds fewer vectors than are wanted, as in small tables, the whole curve is searched.
+    enough = found.groupBy(F.col("query_id").alias("vec_id")).count().where(F.col("count") >= min(k + 1, placed.count()))
+    short = stored(asked.join(enough, "vec_id", "left_anti"), "queries")
+    if not short.isEmpty():
+        found = found.unionByName(meet(short, blocks)).distinct()
     best = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))).where(F.col("rank") <= k + 1)
     others = twins.join(best.withColumnRenamed("query_id", "twin"), "twin").where("vec_id <> asked")
     rank = F.row_number().over(Window.partitionBy("asked").orderBy("score", "vec_id"))

@@ -32,10 +32,11 @@ def automaton(vocabulary: Vocabulary) -> ahocorasick.Automaton:
 
 
 def count_pieces(distinct: list[str], vocabulary: Vocabulary, pieces: ahocorasick.Automaton) -> np.ndarray:
-    """Number of pieces of each chunk."""
+    """Number of pieces of each chunk. Two letters that are in no piece stand between chunks, so no match reaches across."""
     marked = [c.replace(" ", MARK) for c in distinct]
-    points, start = code_points(marked, after="\n\n")
-    joined = "\n\n".join([*marked, ""])
+    between = 2 * next(letter for letter in map(chr, range(1, 0xD800)) if letter not in pieces)
+    points, start = code_points(marked, after=between)
+    joined = between.join([*marked, ""])
     best, count, last = [0] * (len(joined) + 1), [0] * (len(joined) + 1), -1
     for end, (length, score, number) in pieces.iter(joined):
         begin = end + 1 - length

@@ -307,3 +307,48 @@ def test_licences_in_wrapped_and_long_paragraphs(spark):
 def test_chunks_put_a_space_in_front():
     distinct, order, starts = pieces.chunks(pa.array(["a b", None, "", " a  b"]))
     assert [distinct.to_pylist()[i] for i in order] == [" a", " b", "  a", "  b"] and starts.tolist() == [0, 2, 2, 2, 4]
+
+
+def test_a_piece_can_be_a_line_break(spark, vocabulary):
+    names = [*vocabulary.pieces]
+    rare = max(i for i, kind in enumerate(vocabulary.kinds) if kind == pieces.NORMAL)
+    names[rare] = "\n"
+    broken = pieces.Vocabulary(names, vocabulary.kinds, vocabulary.scores, vocabulary.bytes, vocabulary.unknown_id)
+    docs = documents(spark, ["one\ntwo\n\n three", "\n", "no break"])
+    counted = sorted((r.doc_id or -1, r.tokens) for r in token_counts.count_tokens(docs, broken).collect())
+    assert counted == sorted((r.doc_id or -1, len(r.pieces)) for r in pieces.encode_texts(docs.drop("pieces"), broken).collect()) and counted[-1][1] > 0
+
+
+def test_more_languages_than_a_byte_holds():
+    scores = np.full((300, 300), -5.0)
+    scores[range(300), range(300)] = 0
+    assert language.best_path(scores, np.arange(300), 300, 1.0).tolist() == list(range(300))
+
+
+@pytest.mark.parametrize("size", [2, 5, 9, 11, 14, 30])
+def test_small_tables_give_every_neighbour(spark, size):
+    r = np.random.default_rng(size)
+    frame = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(r.normal(size=(size, 8)))], "vec_id long, embedding array<double>")
+    ranks = {}
+    for row in neighbours.search(frame, F.lit(True)).collect():
+        ranks.setdefault(row.query_id, []).append(row.rank)
+    assert {query: sorted(found) for query, found in ranks.items()} == dict.fromkeys(range(size), list(range(1, min(10, size - 1) + 1)))
+
+
+def test_short_benchmark_items_are_found_whole(spark):
+    items = spark.createDataFrame([(1, "Which river is the longest?"), (2, "Yes."), (3, prose(3, 30))], "item_id long, text string")
+    docs = documents(spark, [prose(1, 30) + " which river is the longest " + prose(2, 30), "which river is long, yes", prose(3, 30)])
+    assert {(r.doc_id, r.item_id) for r in decontamination.find_passages(docs, items).collect()} == {(0, 1), (2, 3)}
+
+
+def test_pipeline_stages_on_odd_rows(spark):
+    shared = prose(50, 70)
+    docs = documents(spark, [shared + " " + prose(51, 60), shared, prose(52, 90), prose(52, 89) + " end"])
+    kept = corpus_pipeline.delete_repeated_passages(spark, docs, "")
+    assert kept.columns == docs.columns
+    rows = {r.doc_id: r for r in kept.collect()}
+    assert 1 not in rows and {0, 2, 900, 901} <= set(rows) and all(r.removed == "x" for r in rows.values())
+    assert corpus_pipeline.delete_repeated_passages(spark, no_rows(spark), "").count() == 0
+    single = corpus_pipeline.drop_near_copies(spark, docs.where("doc_id is not null"), "").collect()
+    ids = [r.doc_id for r in single]
+    assert len(ids) == len(set(ids)) and 0 in ids and {900, 901, 902} & set(ids) == {900}
