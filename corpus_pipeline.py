@@ -28,22 +28,27 @@ def keep_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def delete_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete passages that an earlier document has; every document stays, if only with an empty text."""
-    return remove_repeats(docs).select(docs.columns)
+    """Delete passages that an earlier document has; documents that have nothing else go."""
+    count = next(name for name in ("removed", "removed_words", "__removed_words") if name not in docs.columns)
+    kept = remove_repeats(docs, count)
+    return kept.where(F.col("text").isNull() | (F.col(count) == 0) | F.col("text").rlike(r"[^ \t\n\x0b\f\r]")).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, and one row if several have that id."""
+    """Keep the document with the smallest id of each group of near copies, and one row if several have that id.
+
+    Null and empty texts are near copies of each other.
+    """
     return one_each(without(docs, near_duplicates(docs).where("component_id <> doc_id")))
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the benchmark."""
+    """Drop documents that hold a passage of the benchmark; null and empty texts hold none, and repeated rows all go or stay."""
     return without(docs, find_passages(docs, read(spark, sf_dir, "benchmark")))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace texts by their pieces, and tell whether these decode to the same text."""
+    """Replace texts by their pieces, and tell whether these decode to the same text; null and empty texts have no pieces, and every row stays."""
     return encode_texts(docs, load_vocabulary(vocabulary_path()))
 
 

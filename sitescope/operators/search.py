@@ -24,6 +24,24 @@ from sitescope.functions.patterns import category_matches, probe_keys, text_keys
 MAP_FIELDS = ["name", "stars", "latitude", "longitude"]
 
 
+#: Rows of one key that a task joins; keys with more are spread over several.
+ROWS_PER_TASK = 20_000
+
+
+def spread_join(many: DataFrame, few: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+    """Join where a key can have very many rows on the first side and few on the second.
+
+    A key's rows are spread over as many tasks as their number asks for, and its rows of the second side are
+    copied to each. Keys that need more than one task are at most one in ROWS_PER_TASK rows, so that list is broadcast.
+    """
+    crowded = many.groupBy(*keys).count().where(F.col("count") > ROWS_PER_TASK)
+    crowded = F.broadcast(crowded.select(*keys, F.ceil(F.col("count") / ROWS_PER_TASK).alias("__tasks")))
+    tasks = F.coalesce("__tasks", F.lit(1).cast("long"))
+    dealt = many.join(crowded, keys, "left").withColumn("__task", F.pmod(F.xxhash64(*many.columns), tasks)).drop("__tasks")
+    copies = few.join(crowded, keys, "left").withColumn("__task", F.explode(F.sequence(F.lit(0).cast("long"), tasks - 1))).drop("__tasks")
+    return dealt.join(copies, [*keys, "__task"], how).drop("__task")
+
+
 def pattern_join(terms: DataFrame, term_col: str, rows: DataFrame, text_col: str,
                  keys: list[tuple[str, str]] = ()) -> DataFrame:
     """Pairs of ``terms`` and ``rows`` where ``rows[text_col]`` matches ``terms[term_col]``.
@@ -43,7 +61,7 @@ def pattern_join(terms: DataFrame, term_col: str, rows: DataFrame, text_col: str
     for left, right in keys:
         cond = cond & (t[left] == index[right])
     matched = t.join(index, cond, "inner").where(category_matches(index[text_col], t[term_col]))
-    return matched.drop(t["__probe"]).drop(index["__probe"]).join(rows, text_columns)
+    return spread_join(rows, matched.drop(t["__probe"]).drop(index["__probe"]), text_columns)
 
 
 def search_pairs(requests: DataFrame) -> DataFrame:
@@ -79,15 +97,9 @@ def table_matches(pairs: DataFrame, business_rank: DataFrame) -> DataFrame:
     )
 
 
-#: Tasks over which the requests of one search are spread.
-SPREAD = 8
-
-
 def _answered(requests: DataFrame, matches: DataFrame, how: str = "inner") -> DataFrame:
     """Requests joined with what their search matches, a popular search's requests in several tasks."""
-    asked = requests.select("request_id", "zipcode", "category", F.pmod(F.xxhash64("request_id"), F.lit(SPREAD)).alias("__part"))
-    copies = matches.withColumn("__part", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SPREAD - 1).cast("long"))))
-    return asked.join(copies, ["zipcode", "category", "__part"], how).drop("__part")
+    return spread_join(requests.select("request_id", "zipcode", "category"), matches, ["zipcode", "category"], how)
 
 
 def find_businesses(requests: DataFrame, business_attr: DataFrame) -> DataFrame:

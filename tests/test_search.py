@@ -89,3 +89,13 @@ def test_lookup_gives_one_row_even_without_match(spark, sf0001):
 def test_search_demand_matches_sql(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
     assert_same_rows(q.search_demand(spark, data_dir), data_dir, q.SEARCH_DEMAND_SQL)
+
+
+def test_popular_searches_and_texts_are_spread_over_tasks(spark, monkeypatch):
+    from sitescope.operators import search
+
+    many = spark.createDataFrame([(i, "hot" if i % 4 else f"k{i}") for i in range(100)] + [(200, None)], "id long, key string")
+    few = spark.createDataFrame([("hot", 1), ("hot", 2), ("k8", 3), ("none", 4), (None, 5)], "key string, value int")
+    want = sorted(many.join(few, ["key"]).collect())
+    monkeypatch.setattr(search, "ROWS_PER_TASK", 10)
+    assert sorted(search.spread_join(many, few, ["key"]).select("key", "id", "value").collect()) == want
