@@ -12,6 +12,8 @@ found as the runs of words that they are.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,15 +24,30 @@ LEAST_WORDS = 50
 SIDE = 12
 MIDDLE = LEAST_WORDS - 2 * SIDE
 POSITION = 2**32 - 1
+#: Bytes of a word's code.
+CODE = 8
 SPACE = " \t\n\x0b\f\r"
 #: Rows with the same id and text lose the same; the hash keeps apart texts that share an id.
 ROW = ["doc_id", "version"]
 
 
 def _hashed(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``version`` and ``hashes``, one for each word."""
+    """``doc_id``, ``version``, ``hashes``, one for each word, and ``codes``, eight bytes for each word in a row."""
     words = F.split(F.btrim("text", F.lit(SPACE)), r"\s+")
-    return docs.where("doc_id is not null and text is not null").select("doc_id", F.hash("text").alias("version"), F.transform(words, lambda word: F.hash(word)).alias("hashes"))
+    hashed = docs.where("doc_id is not null and text is not null").select("doc_id", F.hash("text").alias("version"), F.transform(words, lambda word: F.hash(word)).alias("hashes"))
+    digits = F.transform("hashes", lambda word: F.hex(word.bitwiseAND(0xFFFFFFF).bitwiseOR(0x10000000)))
+    return hashed.select("*", F.array_join(digits, "").cast("binary").alias("codes"))
+
+
+def _with_codes(items: Column | str, made: Callable[[Column, Callable[[Column, Column | int], Column]], Column]) -> Column:
+    """``made(item, hash_of)`` for each item, where ``hash_of(start, words)`` hashes so many words from ``start`` on.
+
+    Bytes are cut out and hashed much faster than parts of a list. The outer list, of one entry, reads a text's codes once for all items.
+    """
+    def for_text(codes: Column) -> Column:
+        return F.transform(items, lambda item: made(item, lambda start, words: F.xxhash64(F.substring(codes, start * CODE + 1, F.lit(words) * CODE))))
+
+    return F.transform(F.array("codes"), for_text)[0]
 
 
 def _with_minima(hashed: DataFrame) -> DataFrame:
@@ -39,26 +56,25 @@ def _with_minima(hashed: DataFrame) -> DataFrame:
     Every step takes the minimum of two neighbouring stretches; it is a projection of its own, so that the one before is computed once.
     """
     placed = F.transform("hashes", lambda word, at: F.shiftleft(word.cast("long"), 32).bitwiseOR(at.cast("long")))
-    hashed = hashed.select(*ROW, "hashes", F.slice(placed, F.lit(SIDE + 1), F.greatest(F.size("hashes") - 2 * SIDE, F.lit(0))).alias("minima"))
+    hashed = hashed.select(*ROW, "hashes", "codes", F.slice(placed, F.lit(SIDE + 1), F.greatest(F.size("hashes") - 2 * SIDE, F.lit(0))).alias("minima"))
     width = 1
     while width < MIDDLE:
         step = min(width, MIDDLE - width)
-        hashed = hashed.select(*ROW, "hashes", F.zip_with("minima", F.slice("minima", F.lit(step + 1), F.size("minima")), lambda a, b: F.least(a, b)).alias("minima"))
+        hashed = hashed.select(*ROW, "hashes", "codes", F.zip_with("minima", F.slice("minima", F.lit(step + 1), F.size("minima")), lambda a, b: F.least(a, b)).alias("minima"))
         width += step
-    return hashed.select(*ROW, "hashes", F.slice("minima", F.lit(1), F.greatest(F.size("hashes") - LEAST_WORDS + 1, F.lit(0))).alias("minima"))
+    return hashed.select(*ROW, "hashes", "codes", F.slice("minima", F.lit(1), F.greatest(F.size("hashes") - LEAST_WORDS + 1, F.lit(0))).alias("minima"))
 
 
 def _marks(hashed: DataFrame) -> DataFrame:
     """The marks of all windows: hashes of ``fingerprint`` and ``stretch``, and the ``first`` and ``last`` window's first word."""
     hashed = _with_minima(hashed)
     begins = F.array_compact(F.transform("minima", lambda mark, at: F.when(~mark.eqNullSafe(F.get("minima", at - 1)), at)))
-    hashed = hashed.select(*ROW, "hashes", "minima", begins.alias("begins"))
+    hashed = hashed.select(*ROW, "hashes", "codes", "minima", begins.alias("begins"))
     marks = F.zip_with("begins", F.concat(F.slice("begins", F.lit(2), F.size("begins")), F.array(F.size("minima"))), lambda first, after: F.struct(
         F.get("minima", first).bitwiseAND(POSITION).cast("int").alias("at"), first.alias("first"), (after - 1).alias("last")))
-    hashed = hashed.select(*ROW, "hashes", F.filter(marks, lambda m: m["first"].isNotNull()).alias("marks"))
-    return hashed.select(*ROW, F.inline(F.transform("marks", lambda m: F.struct(
-        F.xxhash64(F.slice("hashes", m["at"] - SIDE + 1, 2 * SIDE + 1)).alias("fingerprint"),
-        F.xxhash64(F.slice("hashes", m["first"] + 1, m["last"] - m["first"] + LEAST_WORDS)).alias("stretch"),
+    hashed = hashed.select(*ROW, "codes", F.filter(marks, lambda m: m["first"].isNotNull()).alias("marks"))
+    return hashed.select(*ROW, F.inline(_with_codes("marks", lambda m, hash_of: F.struct(
+        hash_of(m["at"] - SIDE, 2 * SIDE + 1).alias("fingerprint"), hash_of(m["first"], m["last"] - m["first"] + LEAST_WORDS).alias("stretch"),
         m["first"].alias("first"), m["last"].alias("last")))))
 
 
@@ -88,8 +104,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     ends = stored(ends, "ends")
     opened = _hashed(docs.join(sent(ends.select("doc_id").distinct()), "doc_id", "left_semi")).join(sent(ends, F.size("ends")), ROW)
     starts = F.flatten(F.transform("ends", lambda m: F.sequence(m["first"], m["last"])))
-    windows = opened.select(*ROW, "hashes", starts.alias("starts")).select(*ROW, F.inline(F.transform(
-        "starts", lambda at: F.struct(at.alias("start"), F.xxhash64(F.slice("hashes", at + 1, LEAST_WORDS)).alias("window")))))
+    windows = opened.select(*ROW, "codes", starts.alias("starts")).select(*ROW, F.inline(_with_codes("starts", lambda at, hash_of: F.struct(at.alias("start"), hash_of(at, LEAST_WORDS).alias("window")))))
     single = _with_owner(stored(windows, "windows"), "window").where("doc_id > owner").select(*ROW, "start", (F.col("start") + LEAST_WORDS).alias("end"))
     return whole.union(single).groupBy(ROW).agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("runs"))
 
