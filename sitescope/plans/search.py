@@ -86,6 +86,18 @@ def location_lookup(spark: SparkSession, data_dir: str, zipcode: str | None, cat
     return srch.search_responses(request, attr.where(here), rank.where(here)).drop("request_id")
 
 
+def busiest_request(spark: SparkSession, data_dir: str) -> tuple[str | None, str | None]:
+    """The (zip code, category) pair requested most often, ties by zip code and category."""
+    asked = _requests(spark, data_dir).where(F.col("zipcode").isNotNull() & F.col("category").isNotNull())
+    top = asked.groupBy("zipcode", "category").count().orderBy(F.desc("count"), "zipcode", "category").first()
+    return (top["zipcode"], top["category"]) if top else (None, None)
+
+
+def location_lookup_busiest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The search that is asked most often, answered with map and table results."""
+    return location_lookup(spark, data_dir, *busiest_request(spark, data_dir))
+
+
 def search_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """What people search for: requests per zip code, term and month."""
     return srch.search_demand(_requests(spark, data_dir))
