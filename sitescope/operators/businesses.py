@@ -49,6 +49,12 @@ def category_counts(categories: DataFrame) -> DataFrame:
     )
 
 
+def has_coordinates():
+    """Whether ``latitude`` and ``longitude`` are a place on the globe; 0/0 stands for an unknown one."""
+    lat, lon = F.col("latitude"), F.col("longitude")
+    return F.coalesce(lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0) & ~((lat == 0.0) & (lon == 0.0)), F.lit(False))
+
+
 def business_geo_check(businesses: DataFrame, zip_county: DataFrame, *keep: str) -> DataFrame:
     """Flag businesses whose postal code, coordinates or state cannot place them; ``keep`` names columns to pass on.
 
@@ -62,17 +68,11 @@ def business_geo_check(businesses: DataFrame, zip_county: DataFrame, *keep: str)
         b["postal_code"].rlike("^[0-9]{5}$") & (b["postal_code"] == zip_states["zip_code"]),
         "left",
     )
-    lat, lon = F.col("latitude"), F.col("longitude")
-    coords_ok = (
-        lat.isNotNull() & lon.isNotNull()
-        & lat.between(-90.0, 90.0) & lon.between(-180.0, 180.0)
-        & ~((lat == 0.0) & (lon == 0.0))
-    )
     state_ok = F.coalesce(F.lower(F.trim(F.col("state"))) == F.lower(F.col("zip_state")), F.lit(False))
     return joined.select(
         "business_id",
         F.col("zip_code").isNotNull().alias("postal_ok"),
-        F.coalesce(coords_ok, F.lit(False)).alias("coords_ok"),
+        has_coordinates().alias("coords_ok"),
         "zip_state",
         state_ok.alias("state_ok"),
         *keep,

@@ -34,29 +34,34 @@ def _cells_around(point: list[Column], width: float) -> Column:
     return F.array(*[F.struct(*[(low[i] + (corner >> i & 1)).alias(axis) for i, axis in enumerate("xyz")]) for corner in range(8)])
 
 
-def nearest_km(searches: DataFrame, places: DataFrame, group: str) -> DataFrame:
+def nearest_km(searches: DataFrame, places: DataFrame, group: str, label: str | None = None,
+               within_km: float = math.inf, first_cell: float = FIRST_CELL) -> DataFrame:
     """Distance from each search to the nearest place of its ``group``: ``search`` and ``nearest_km``.
 
     ``searches`` has a key ``search``, ``group``, ``latitude`` and ``longitude``; ``places`` has the last three. Searches of a
-    group without places are left out.
+    group without places are left out, and those without a place ``within_km``. ``label`` names a column of the nearest place to return; of
+    equally near places it is the smallest. Smaller first cells suit places that lie closer together.
     """
-    places = cut_lineage(places.select(group, "latitude", "longitude").distinct())
+    labels = [label] if label else []
+    places = cut_lineage(places.select(group, "latitude", "longitude", *labels).distinct())
     left = cut_lineage(searches.select("search", group, "latitude", "longitude").join(places.select(group).distinct(), group, "left_semi"))
-    width, found = FIRST_CELL, None
+    width, found = first_cell, None
     while not left.isEmpty():
         cell = F.struct(*[F.floor(c / width).alias(axis) for c, axis in zip(_point(F.col("latitude"), F.col("longitude")), "xyz")])
-        there = places.select(group, cell.alias("cell"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"))
+        there = places.select(group, cell.alias("cell"), F.col("latitude").alias("lat"), F.col("longitude").alias("lon"), *labels)
         around = left.withColumn("cell", F.explode(_cells_around(_point(F.col("latitude"), F.col("longitude")), width)))
         km = haversine_km(F.col("latitude"), F.col("longitude"), F.col("lat"), F.col("lon"))
-        near = around.join(there, [group, "cell"]).groupBy("search").agg(F.min(km).alias("nearest_km"))
+        near = around.join(there, [group, "cell"]).groupBy("search").agg(F.min(F.struct(km.alias("nearest_km"), *labels)).alias("near")).select("search", "near.*")
         # Half a cell as a chord, and the distance along the ground that it spans; a chord of 2 spans half the globe.
         certain = 2 * EARTH_RADIUS_KM * math.asin(min(1.0, width / 4))
         near = cut_lineage(near if width >= 4 else near.where(F.col("nearest_km") <= certain))
         found = near if found is None else found.unionByName(near)
-        if width >= 4:
+        if width >= 4 or certain >= within_km:
             break
         left, width = cut_lineage(left.join(near, "search", "left_anti")), width * GROWTH
-    return found if found is not None else left.select("search", F.lit(None).cast("double").alias("nearest_km"))
+    if found is None:
+        return left.join(places.select(group, *labels), group).select("search", F.lit(None).cast("double").alias("nearest_km"), *labels)
+    return found.where(F.col("nearest_km") <= within_km)
 
 
 def unserved_locations(checked: DataFrame, affordability: DataFrame) -> DataFrame:

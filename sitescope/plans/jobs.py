@@ -22,6 +22,7 @@ from sitescope.operators import feed as fd
 from sitescope.operators import reviews as rv
 from sitescope.operators import search as srch
 from sitescope.operators.sentiment import fit_sentiment_model, score
+from sitescope.plans.customers import customer_reach, repaired_businesses, shared_customers
 from sitescope.plans.locations import business_rank, location_rank_history, unserved_locations
 from sitescope.plans.messages import incoming_reviews, sentiment_drift
 from sitescope.plans.sentiment import labelled_split, saved_model, score_all_reviews, trained_model, tune_model
@@ -136,6 +137,26 @@ def unserved_locations_job(spark: SparkSession, data_dir: str, output: str | Non
     return write_and_read(spark, unserved_locations(spark, data_dir), output or fresh_path(spark, "unserved_locations"), sort_key="category")
 
 
+def shared_customers_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the shared_customers table: which categories have customers in common, more than chance would have it."""
+    return write_and_read(spark, shared_customers(spark, data_dir), output or fresh_path(spark, "shared_customers"), sort_key="category")
+
+
+def customer_reach_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the customer_reach table: how far each location draws its customers from."""
+    return write_and_read(spark, customer_reach(spark, data_dir), output or fresh_path(spark, "customer_reach"), sort_key="postal_code")
+
+
+def postal_code_repair_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Write the business listing with repaired postal codes; return each business's code and where it comes from.
+
+    The listing has the columns of ``businesses``, and ``source`` and ``near_km``. Written as ``businesses.parquet`` beside the
+    other input tables of a new folder, it is what the location jobs read.
+    """
+    listing = write_and_read(spark, repaired_businesses(spark, data_dir), output or fresh_path(spark, "repaired_businesses"))
+    return listing.select("business_id", "postal_code", "source", "near_km")
+
+
 def sentiment_drift_job(spark: SparkSession, data_dir: str, output: str | None = None, model_path: str | None = None, state: str | None = None) -> DataFrame:
     """Score the incoming reviews as a stream; write how well the scores agree with the stars, day by day.
 
@@ -256,6 +277,9 @@ JOBS = {
     "location_rank_history": location_rank_history_job,
     "sentiment_drift": sentiment_drift_job,
     "unserved_locations": unserved_locations_job,
+    "shared_customers": shared_customers_job,
+    "customer_reach": customer_reach_job,
+    "postal_code_repair": postal_code_repair_job,
     "review_merge": review_merge_job,
     "sentiment_tuning": sentiment_tuning_job,
     "business_feed_replay": business_feed_replay_job,
