@@ -23,7 +23,7 @@ from sitescope.operators import reviews as rv
 from sitescope.operators import search as srch
 from sitescope.operators.sentiment import fit_sentiment_model, score
 from sitescope.plans.customers import customer_reach, repaired_businesses, shared_customers
-from sitescope.plans.locations import business_rank, location_rank_history, unserved_locations
+from sitescope.plans.locations import business_rank, location_rank_history, score_weights, unserved_locations
 from sitescope.plans.messages import incoming_reviews, sentiment_drift
 from sitescope.plans.sentiment import labelled_split, saved_model, score_all_reviews, trained_model, tune_model
 from sitescope.session import build_session, cut_lineage, fresh_path
@@ -114,15 +114,17 @@ def business_sentiment_upsert_twice(spark: SparkSession, data_dir: str) -> DataF
 
 
 def location_rank_job(spark: SparkSession, data_dir: str, output: str | None = None,
-                      business_sentiment: str | None = None, zipcode_income: str | None = None) -> DataFrame:
+                      business_sentiment: str | None = None, zipcode_income: str | None = None, score_weights: str | None = None) -> DataFrame:
     """Write the business_rank table.
 
     ``business_sentiment`` and ``zipcode_income`` name tables written by the scoring and
-    income jobs; without them the job derives both from its inputs.
+    income jobs; without them the job derives both from its inputs. ``score_weights`` names a table of learned
+    weights; without it, or if it holds none, the usual weights count.
     """
     scores = spark.read.parquet(business_sentiment) if business_sentiment else None
     income = spark.read.parquet(zipcode_income) if zipcode_income else None
-    rank = business_rank(spark, data_dir, review_scores=scores, zip_income=income)
+    learned = {r["measure"]: r["weight"] for r in spark.read.parquet(score_weights).where("weight is not null").collect()} if score_weights else None
+    rank = business_rank(spark, data_dir, review_scores=scores, zip_income=income, weights=learned)
     return write_and_read(spark, rank, output or fresh_path(spark, "business_rank"), sort_key="postal_code")
 
 
@@ -132,6 +134,15 @@ def location_rank_history_job(spark: SparkSession, data_dir: str, output: str |
     return write_and_read(spark, rows, output or fresh_path(spark, "location_rank_history"), sort_key="postal_code")
 
 
+def score_weights_job(spark: SparkSession, data_dir: str, output: str | None = None, business_rank_table: str | None = None, penalty: float = 0.005) -> DataFrame:
+    """Write the score_weights table: how much each location measure should weigh, which location_rank_job takes as its weights.
+
+    ``business_rank_table`` names the table written by location_rank_job; without it the job builds it from its inputs.
+    """
+    rank = spark.read.parquet(business_rank_table) if business_rank_table else None
+    return write_and_read(spark, score_weights(spark, data_dir, penalty, rank), output or fresh_path(spark, "score_weights"))
+
+
 def unserved_locations_job(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Write the unserved_locations table: zip codes without a business of a category, by category."""
     return write_and_read(spark, unserved_locations(spark, data_dir), output or fresh_path(spark, "unserved_locations"), sort_key="category")
@@ -276,6 +287,7 @@ JOBS = {
     "location_search": location_search_job,
     "location_rank_history": location_rank_history_job,
     "sentiment_drift": sentiment_drift_job,
+    "score_weights": score_weights_job,
     "unserved_locations": unserved_locations_job,
     "shared_customers": shared_customers_job,
     "customer_reach": customer_reach_job,
@@ -296,7 +308,8 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("--business-sentiment", help="business_sentiment table of the scoring job (location_rank)")
     parser.add_argument("--zipcode-income", help="zipcode_income table of the income job (location_rank)")
     parser.add_argument("--business-attr", help="business_attr table (location_search)")
-    parser.add_argument("--business-rank", help="business_rank table (location_search)")
+    parser.add_argument("--business-rank", help="business_rank table (location_search, score_weights)")
+    parser.add_argument("--score-weights", help="table of learned weights (location_rank)")
     parser.add_argument("--keep-running", action="store_true", help="streams: keep consuming new input")
     parser.add_argument("--checkpoint-dir", help="shared folder, used when spark.checkpoint.dir is unset")
     parser.add_argument("--checkpoint", help="stream checkpoint (business_feed_replay); beside --output by default")
@@ -332,7 +345,9 @@ def main(argv: list[str] | None = None) -> None:
     elif args.job == "review_scoring":
         kwargs.update(model_path=args.model)
     elif args.job == "location_rank":
-        kwargs.update(business_sentiment=args.business_sentiment, zipcode_income=args.zipcode_income)
+        kwargs.update(business_sentiment=args.business_sentiment, zipcode_income=args.zipcode_income, score_weights=args.score_weights)
+    elif args.job == "score_weights":
+        kwargs.update(business_rank_table=args.business_rank)
     elif args.job == "location_search":
         kwargs.update(business_attr=args.business_attr, business_rank_table=args.business_rank)
     elif args.job == "sentiment_drift":

@@ -14,6 +14,7 @@ from sitescope.operators.businesses import business_geo_check
 from sitescope.plans.demographics import zipcode_income_rows
 from sitescope.operators.sentiment import business_rollup, score
 from sitescope.operators.unserved import unserved_locations as unserved
+from sitescope.operators.weights import score_weights as learned_weights
 from sitescope.plans import sql
 from sitescope.plans.businesses import BUSINESS_GEO_CHECK_SQL
 from sitescope.plans.sentiment import business_sentiment_rollup, trained_model
@@ -26,11 +27,12 @@ def location_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def business_rank(spark: SparkSession, data_dir: str, review_scores: DataFrame | None = None,
-                  zip_income: DataFrame | None = None) -> DataFrame:
+                  zip_income: DataFrame | None = None, weights: dict[str, float] | None = None) -> DataFrame:
     """The business_rank table: per zip code and category, scaled measures, score and rank.
 
     ``review_scores`` (the business_sentiment table of the scoring job) and
     ``zip_income`` (the zipcode_income table) are computed from the inputs when absent.
+    ``weights`` of the measures in the score replace the usual ones.
     """
     zip_income = zip_income if zip_income is not None else zipcode_income_rows(spark, data_dir)
     rollup = business_rollup(review_scores) if review_scores is not None else business_sentiment_rollup(spark, data_dir)
@@ -39,9 +41,18 @@ def business_rank(spark: SparkSession, data_dir: str, review_scores: DataFrame |
         rollup,
         demo.location_affordability(zip_income),
         demo.location_highest_pop(zip_income),
+        weights,
     )
 
 
+def score_weights(spark: SparkSession, data_dir: str, penalty: float = 0.005, rank: DataFrame | None = None) -> DataFrame:
+    """How much each location measure should weigh, learned from which businesses stayed open.
+
+    ``rank`` (the business_rank table) is computed from the inputs when absent.
+    """
+    return learned_weights(read_table(spark, data_dir, "businesses"), rank if rank is not None else business_rank(spark, data_dir), penalty)
+
+
 def location_rank_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The business_rank table as it stood at the end of each month of review dates."""
     reviews = rv.distinct_reviews(read_table(spark, data_dir, "reviews").where("date is not null"), "business_id", "text", "date")
