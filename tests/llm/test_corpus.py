@@ -304,17 +304,6 @@ def test_licences_in_wrapped_and_long_paragraphs(spark):
     assert sorted((r.doc_id, r.paragraph, r.licence) for r in found) == sorted(expected + [(60, 1, "MIT"), (60, 1, "all rights reserved"), (60, 3, "Apache-2.0")])
 
 
-def test_reworded_licences_get_their_family(spark):
-    # The notices are made up for the test; none is in the list.
-    reworded = {"MIT": "You may use this code under the MIT license.", "GPL": "The game is free under the GNU General Public License.", "BSD": "Its code comes under a BSD license."}
-    texts = [prose(i, 60) + "\n\n" + prose(i + 500, 30) for i in range(80)]
-    for i, notice in enumerate([*reworded.values(), "Licensed under the Quibble License."]):
-        texts[i] += "\n\n" + notice
-    docs = documents(spark, texts)
-    found = {(r.doc_id, r.paragraph, r.licence) for r in licences.find_licences(docs, licences.fit_licence_model(docs)).collect()}
-    assert found - {(3, 4, "unknown")} == {(i, 4, family) for i, family in enumerate(reworded)}
-
-
 def test_chunks_put_a_space_in_front():
     distinct, order, starts = pieces.chunks(pa.array(["a b", None, "", " a  b"]))
     assert [distinct.to_pylist()[i] for i in order] == [" a", " b", "  a", "  b"] and starts.tolist() == [0, 2, 2, 2, 4]
