@@ -167,6 +167,12 @@ def test_every_copy_in_a_later_document_goes(spark):
     assert sorted(r.text for r in line_dedup.remove_repeats(same).collect()) == sorted([passage, prose(60, 90), "own "])
 
 
+def test_texts_are_split_once_where_the_result_is_filtered(spark, capsys):
+    kept = corpus_pipeline.delete_repeated_passages(spark, documents(spark, [prose(34, 70), prose(34, 70)]), "")
+    kept.explain()
+    assert capsys.readouterr().out.count("split(") == 1
+
+
 def test_passages_can_begin_and_end_within_sentences(spark):
     cut = prose(35, 400).replace(".", "").split()
     parts = [prose(46, 20), *cut[133:183], prose(47, 20), *cut[200:249], prose(48, 9), *cut[300:]]  # the one of 49 words stays
