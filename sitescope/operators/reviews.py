@@ -16,6 +16,8 @@ from sitescope.functions.text import clean_text, is_blank, rating_label
 VALID_STARS = [1.0, 2.0, 3.0, 4.0, 5.0]
 DEFAULT_SEED = 42
 NGRAM_ORDERS = (1, 2, 3)
+#: Reviews whose n-grams one task counts.
+REVIEWS_PER_TASK = 20_000
 
 
 def distinct_reviews(reviews: DataFrame, *columns: str) -> DataFrame:
@@ -28,6 +30,16 @@ def distinct_reviews(reviews: DataFrame, *columns: str) -> DataFrame:
     return reviews.select(*cols).distinct()
 
 
+def dealt_reviews(reviews: DataFrame) -> DataFrame:
+    """``reviews`` in as many parts as their number asks for, each review in one of them.
+
+    Tasks that count n-grams keep a table of them, many times larger than the texts, so their memory must not grow with the
+    reviews. Counts for each review need no further shuffle.
+    """
+    parts = -(-reviews.count() // REVIEWS_PER_TASK)
+    return reviews.repartition(max(parts, reviews.sparkSession.sparkContext.defaultParallelism), "review_id")
+
+
 def review_validity(reviews: DataFrame) -> DataFrame:
     """Add ``valid``: text with a non-blank character and stars exactly 1 to 5."""
     return reviews.withColumn(

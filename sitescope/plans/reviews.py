@@ -81,7 +81,7 @@ def review_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _stacked(spark, data_dir):
-    return rv.review_ngrams(rv.prepare_reviews(_reviews(spark, data_dir)))
+    return rv.review_ngrams(rv.prepare_reviews(rv.dealt_reviews(_reviews(spark, data_dir))))
 
 
 def ngram_vocabulary(spark: SparkSession, data_dir: str, size: int = voc.VOCABULARY_SIZE) -> DataFrame:

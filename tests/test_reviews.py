@@ -40,6 +40,15 @@ def test_tokenizer_keeps_inner_and_leading_empty_words(spark):
     assert grams["0"] == ["good ", " food"] and grams["2"] == []
 
 
+def test_tasks_that_count_terms_follow_the_number_of_reviews(spark, monkeypatch):
+    rows = spark.range(200).selectExpr("cast(id as string) as review_id", "concat('good food ', id % 3) as text", "5.0D as stars")
+    monkeypatch.setattr(q, "read_table", lambda *_: rows)
+    monkeypatch.setattr(rv, "REVIEWS_PER_TASK", 10)
+    counts = q.term_counts(spark, "")
+    assert counts.rdd.getNumPartitions() == 20
+    assert {r.review_id: r.terms for r in counts.groupBy("review_id").agg(F.sum("count").alias("terms")).collect()} == {str(i): 3 for i in range(200)}
+
+
 def test_vocabulary_ranks_by_occurrences_then_term(spark):
     stacked = spark.createDataFrame(
         [("d1", 1, ["z", "z", "z", "z", "b"]), ("d2", 1, ["b", "c"]), ("d3", 1, ["b", "a", "c"])],
