@@ -12,11 +12,14 @@ regression all see the train half alone.
 
 from __future__ import annotations
 
+from collections import Counter
+
+import pandas as pd
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import IDF, CountVectorizerModel, NGram, SQLTransformer, Tokenizer, VectorAssembler
+from pyspark.ml.feature import IDF, CountVectorizerModel, IDFModel, NGram, SQLTransformer, Tokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -155,9 +158,44 @@ def positive_probability(col: str = "probability"):
     return vector_to_array(F.col(col))[1]
 
 
+def term_weights(model: PipelineModel) -> dict[str, tuple[int, float, float]]:
+    """Feature number, IDF and coefficient of each term that counts; most coefficients are zero.
+
+    Words have no spaces, so terms of different orders are never equal.
+    """
+    terms = [term for stage in model.stages if isinstance(stage, CountVectorizerModel) for term in stage.vocabulary]
+    idfs = [float(idf) for stage in model.stages if isinstance(stage, IDFModel) for idf in stage.idf.toArray()]
+    coefficients = model.stages[-1].coefficients.toArray().tolist()
+    return {term: (i, idf, weight) for i, (term, idf, weight) in enumerate(zip(terms, idfs, coefficients)) if idf and weight}
+
+
 def score(model: PipelineModel, df: DataFrame, *keep: str) -> DataFrame:
-    """Score raw ``text`` (NULL as empty); keep ``keep`` columns and add probability_positive."""
-    return model.transform(df).select(*keep, positive_probability().alias("probability_positive"))
+    """Score raw ``text`` (NULL as empty); keep ``keep`` columns and add probability_positive.
+
+    The model's own stages clean and split the text. Its n-grams are then only looked up among the terms with a weight, which
+    gives the regression's result without building every n-gram column and feature vector.
+    """
+    weights, longest = term_weights(model), sum(isinstance(stage, CountVectorizerModel) for stage in model.stages)
+
+    def total(text: str | None) -> float:
+        """Sum of count x IDF x coefficient over the n-grams of ``text`` (words joined by one space), in the order of the features."""
+        words = [] if text is None else text.split(" ")
+        grams, counts = words, Counter()
+        for n in range(1, longest + 1):
+            if n > 1:
+                grams = [f"{gram} {word}" for gram, word in zip(grams, words[n - 1 :])]
+            counts.update([weights[gram] for gram in grams if gram in weights])
+        return sum((count * idf * weight for (_, idf, weight), count in sorted(counts.items())), 0.0)
+
+    @F.pandas_udf("double")
+    def margin(texts: pd.Series) -> pd.Series:
+        return pd.Series([total(text) for text in texts], dtype="float64")
+
+    words = _transformed(df, model.stages[:2])
+    # A text of separators alone has no words, an empty text one empty word.
+    joined = F.when(F.size("words") > 0, F.array_join("words", " "))
+    scored = words.select(*keep, (margin(joined) + F.lit(float(model.stages[-1].intercept))).alias("margin"))
+    return scored.select(*keep, (1 - 1 / (1 + F.exp("margin"))).alias("probability_positive"))
 
 
 def business_rollup(scores: DataFrame) -> DataFrame:

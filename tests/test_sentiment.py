@@ -53,6 +53,17 @@ def test_model_round_trip_is_exact(spark, data):
     assert rows and all(r.equal for r in rows)
 
 
+def test_scoring_looks_terms_up_without_ngram_columns(spark, data):
+    model = q.trained_model(spark, data)
+    # Made-up texts for the test: empty ones, separators alone, repeated words and capitals.
+    odd = spark.createDataFrame([("a", None), ("b", ""), ("c", " \t "), ("d", "\x0b"), ("e", "GREAT, great  great place! "), ("f", "\u0130 \u03a3\u03a3 worst")], "review_id string, text string")
+    texts = odd.unionByName(q.labelled_split(spark, data).select("review_id", "text"))
+    scored = sm.score(model, texts, "review_id")
+    assert "grams_" not in scored._jdf.queryExecution().optimizedPlan().toString()
+    expected = dict(model.transform(texts).select("review_id", sm.positive_probability()).collect())
+    assert dict(scored.collect()) == pytest.approx(expected, abs=1e-14)
+
+
 def test_label_is_target_even_when_positives_dominate(spark):
     # Made-up reviews for the test: mostly positive, with clearly separable words.
     pos = [(f"p{i}", "great tasty lovely place", 1) for i in range(30)]
