@@ -137,6 +137,11 @@ def review_ngrams(prepared: DataFrame, orders=NGRAM_ORDERS) -> DataFrame:
     return stack_ngrams(with_ngrams(tokenize(prepared), orders=orders), orders)
 
 
+def review_words(prepared: DataFrame) -> DataFrame:
+    """The words of each review, as the n-grams of order 1 in ``review_ngrams``."""
+    return tokenize(prepared).select("review_id", F.lit(1).alias("n"), F.col("words").alias("grams"))
+
+
 def unknown_business_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
     """Reviews of business ids missing from the listing, counted per business id."""
     known = businesses.select("business_id")

@@ -9,9 +9,12 @@ combining.
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sitescope.functions.grams import WordBatch
 from sitescope.operators.reviews import NGRAM_ORDERS
 from sitescope.session import cut_lineage
 
@@ -51,16 +54,71 @@ def top_terms(occurrences: DataFrame, size: int = VOCABULARY_SIZE, orders=NGRAM_
     return top
 
 
-def vocabulary(stacked: DataFrame, size: int = VOCABULARY_SIZE, orders=NGRAM_ORDERS, materialize: bool = True) -> DataFrame:
-    """The vocabulary of ``stacked`` grams.
+def _bucket_totals(stacked: DataFrame, orders, buckets: int) -> dict[int, np.ndarray]:
+    """Occurrences of the n-grams of each order in each of ``buckets`` buckets.
 
-    With ``materialize`` the occurrence table is checkpointed to the shared checkpoint
-    folder once, so the per-order limits read it instead of re-tokenizing every review.
+    The table has at most orders x buckets numbers, in every task and on the driver, however many reviews there are.
     """
-    occurrences = gram_occurrences(stacked)
-    if materialize:
-        occurrences = cut_lineage(occurrences)
-    return top_terms(occurrences, size, orders)
+
+    def count(batches):
+        totals = {n: np.zeros(buckets, "int64") for n in orders}
+        for batch in batches:
+            words = WordBatch(batch.column(0))
+            for n in orders:
+                totals[n] += np.bincount(words.buckets(n, words.starts(n), buckets), minlength=buckets)
+        for n in orders:
+            filled = np.flatnonzero(totals[n])
+            yield pa.RecordBatch.from_arrays([np.full(len(filled), n, "int32"), filled.astype("int32"), totals[n][filled]], ["n", "bucket", "occurrences"])
+
+    counted = stacked.where("n = 1").select("grams").mapInArrow(count, "n int, bucket int, occurrences bigint")
+    rows = counted.groupBy("n", "bucket").agg(F.sum("occurrences").alias("occurrences")).toArrow()
+    found = [rows[name].to_numpy() for name in ("n", "bucket", "occurrences")]
+    return {n: np.bincount(found[1][found[0] == n], found[2][found[0] == n], buckets) for n in orders}
+
+
+def _occurrences_within(stacked: DataFrame, wanted: dict[int, np.ndarray]) -> DataFrame:
+    """Total occurrences of each (order, term) whose bucket is ``wanted``."""
+
+    def count(batches):
+        for batch in batches:
+            words = WordBatch(batch.column(0))
+            for n, buckets in wanted.items():
+                starts = words.starts(n)
+                terms, counts = words.distinct(n, starts[buckets[words.buckets(n, starts, len(buckets))]])
+                yield pa.RecordBatch.from_arrays([np.full(len(terms), n, "int32"), terms, counts.astype("int64")], ["n", "term", "occurrences"])
+
+    counted = stacked.where("n = 1").select("grams").mapInArrow(count, "n int, term string, occurrences bigint")
+    return cut_lineage(counted.groupBy("n", "term").agg(F.sum("occurrences").alias("occurrences")))
+
+
+def _fullest(totals: np.ndarray, size: int) -> float:
+    """Occurrences in the last of the ``size`` fullest buckets."""
+    return float(np.partition(totals, -size)[-size]) if size <= len(totals) else 0.0
+
+
+#: Buckets of each order for the exact vocabulary: several for each occurrence of a term that just belongs to it.
+BUCKETS = 1 << 20
+
+
+def vocabulary(stacked: DataFrame, size: int = VOCABULARY_SIZE, orders=NGRAM_ORDERS) -> DataFrame:
+    """The vocabulary of ``stacked`` grams, of which only the words (n = 1) are read.
+
+    Most n-grams occur once or twice, and counting each of them takes far more room than the reviews. So n-grams are first
+    counted by hashed buckets. A term occurs at most as often as its bucket, so only terms of buckets with some least number of
+    occurrences are then counted one by one. If the last term of the vocabulary reaches that number, no other term can
+    belong to it; otherwise the terms are counted again from a lower number.
+    """
+    totals = _bucket_totals(stacked, orders, BUCKETS)
+    # What the bucket of the last term holds beside that term is about the mean; a fifth is left for chance.
+    least = {n: max(1, int(0.8 * (_fullest(totals[n], size) - totals[n].mean()))) for n in orders}
+    while True:
+        top = top_terms(_occurrences_within(stacked, {n: totals[n] >= least[n] for n in orders}), size, orders)
+        last = {r["n"]: r["last"] for r in top.where(F.col("term_index") == size - 1).select("n", F.col("occurrences").alias("last")).collect()}
+        missed = [n for n in orders if least[n] > max(1, last.get(n, 0))]
+        if not missed:
+            return top
+        for n in missed:
+            least[n] = last.get(n, least[n] // 2)
 
 
 def term_counts(stacked: DataFrame, vocab: DataFrame) -> DataFrame:

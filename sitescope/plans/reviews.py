@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from sitescope.operators import reviews as rv
@@ -84,21 +85,29 @@ def _stacked(spark, data_dir):
     return rv.review_ngrams(rv.prepare_reviews(rv.dealt_reviews(_reviews(spark, data_dir))))
 
 
+def _from_words(spark: SparkSession, data_dir: str, build) -> DataFrame:
+    """What ``build`` makes of the words of all prepared reviews, which it may read several times before it returns."""
+    prepared = rv.prepare_reviews(_reviews(spark, data_dir)).select("review_id", "text").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return build(rv.review_words(prepared))
+    finally:
+        prepared.unpersist()
+
+
 def ngram_vocabulary(spark: SparkSession, data_dir: str, size: int = voc.VOCABULARY_SIZE) -> DataFrame:
     """The most frequent terms of each order over all prepared reviews."""
-    return voc.vocabulary(_stacked(spark, data_dir), size)
+    return _from_words(spark, data_dir, lambda words: voc.vocabulary(words, size))
 
 
 def term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per review, order and vocabulary term, its count."""
-    stacked = _stacked(spark, data_dir)
-    return voc.term_counts(stacked, voc.vocabulary(stacked))
+    return voc.term_counts(_stacked(spark, data_dir), ngram_vocabulary(spark, data_dir))
 
 
 def inverse_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     """IDF of every vocabulary term over all prepared reviews."""
     stacked = _stacked(spark, data_dir)
-    vocab = voc.vocabulary(stacked)
+    vocab = ngram_vocabulary(spark, data_dir)
     documents = rv.count_prepared(_reviews(spark, data_dir))
     return voc.inverse_document_frequency(voc.term_counts(stacked, vocab), vocab, documents)
 
@@ -106,7 +115,7 @@ def inverse_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sparse TF-IDF entries of every prepared review, orders concatenated."""
     stacked = _stacked(spark, data_dir)
-    vocab = voc.vocabulary(stacked)
+    vocab = ngram_vocabulary(spark, data_dir)
     # The counts feed both the document frequencies and the features: written once, read twice.
     counts = cut_lineage(voc.term_counts(stacked, vocab))
     idf = voc.inverse_document_frequency(counts, vocab, rv.count_prepared(_reviews(spark, data_dir)))
