@@ -186,14 +186,6 @@ def approx_vocabulary(stacked: DataFrame, size: int = VOCABULARY_SIZE, error: fl
     occurrences (T: grams of that order), of which there are at most 1 / error, and in the ``size`` fullest buckets are then counted, exactly. So a term
     that is missed occurs at most error x T times, and the counts of those returned are true.
     """
-    bucket = F.pmod(F.xxhash64("term"), F.lit(int(BUCKETS_PER_HEAVY / error)))
-    grams = stacked.select("n", F.explode("grams").alias("term")).withColumn("bucket", bucket)
-    filled = cut_lineage(grams.groupBy("n", "bucket").agg(F.count(F.lit(1)).alias("occurrences")))
-    totals = filled.groupBy("n").agg(F.sum("occurrences").alias("total"))
-    wanted = filled.join(F.broadcast(totals), "n").where(F.col("occurrences") > error * F.col("total")).select("n", "bucket")
-    for n in orders:
-        fullest = filled.where(F.col("n") == n).orderBy(F.desc("occurrences"), "bucket").limit(size)
-        wanted = wanted.unionByName(fullest.select("n", "bucket"))
-    kept = grams.join(F.broadcast(wanted.distinct()), ["n", "bucket"], "left_semi")
-    occurrences = cut_lineage(kept.groupBy("n", "term").agg(F.count(F.lit(1)).alias("occurrences")))
-    return top_terms(occurrences, size, orders).select("n", "term", F.col("occurrences").alias("estimated_count"))
+    totals = _bucket_totals(stacked, orders, int(BUCKETS_PER_HEAVY / error))
+    wanted = {n: (t > 0) & ((t > error * t.sum()) | (t >= _fullest(t, size))) for n, t in totals.items()}
+    return top_terms(_occurrences_within(stacked, wanted), size, orders).select("n", "term", F.col("occurrences").alias("estimated_count"))

@@ -151,7 +151,7 @@ GROUP BY business_id
 def approx_ngram_vocabulary(spark: SparkSession, data_dir: str, size: int = voc.VOCABULARY_SIZE,
                             error: float = voc.APPROX_ERROR) -> DataFrame:
     """An approximate vocabulary within a stated count error, for very large review sets."""
-    return voc.approx_vocabulary(_stacked(spark, data_dir), size, error)
+    return _from_words(spark, data_dir, lambda words: voc.approx_vocabulary(words, size, error))
 
 
 def review_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,3 +38,8 @@ def test_vocabulary_is_exact_when_terms_share_buckets(spark, monkeypatch, bucket
     expected = Counter(" ".join(r.grams[i : i + 2]) for r in _words(spark).collect() for i in range(len(r.grams) - 1))
     top = voc.vocabulary(_words(spark), size=30, orders=(2,)).orderBy("term_index").collect()
     assert [(r.term, r.occurrences) for r in top] == sorted(expected.items(), key=lambda e: (-e[1], e[0]))[:30]
+
+
+def test_approximate_vocabulary_needs_only_the_words(spark):
+    top = voc.approx_vocabulary(_words(spark), size=5, error=0.001, orders=(2,)).collect()
+    assert {(r.term, r.estimated_count) for r in top} == {(f"x{i} y{i}", 100) for i in range(5)}
