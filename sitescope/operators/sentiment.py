@@ -12,9 +12,8 @@ regression all see the train half alone.
 
 from __future__ import annotations
 
-from collections import Counter
-
-import pandas as pd
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -24,8 +23,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sitescope.functions.grams import TermTree, WordBatch
 from sitescope.functions.text import CLEAN_SQL
-from sitescope.operators.reviews import NGRAM_ORDERS, stack_ngrams
+from sitescope.operators.reviews import NGRAM_ORDERS
 from sitescope.operators.vocabulary import MIN_DOC_FREQ, VOCABULARY_SIZE, approx_vocabulary, vocabulary
 
 REG_PARAM = 0.0001
@@ -47,19 +47,18 @@ def text_stages(orders=NGRAM_ORDERS) -> list:
     ]
 
 
-def _grams(train: DataFrame, orders) -> DataFrame:
-    """``review_id``, ``label`` and the n-grams of each order: all that the later stages read."""
-    grams = PipelineModel(text_stages(orders)).transform(train.select("review_id", "text", F.col("target").cast("double").alias("label")))
-    return grams.select("review_id", "label", *[f"grams_{n}" for n in orders])
+def _texts(train: DataFrame) -> DataFrame:
+    """``review_id``, ``text`` and ``label``: all that the stages read. N-grams take many times the room, so they are never kept."""
+    return train.select("review_id", "text", F.col("target").cast("double").alias("label")).persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def _fit_counters(grams: DataFrame, orders, vocabulary_size: int, vocabulary_error: float | None) -> list[CountVectorizerModel]:
+def _fit_counters(texts: DataFrame, orders, vocabulary_size: int, vocabulary_error: float | None) -> list[CountVectorizerModel]:
     """Term counters over the most frequent n-grams of each order."""
-    stacked = stack_ngrams(grams, orders)
+    words = _transformed(texts, text_stages(())).select("review_id", F.lit(1).alias("n"), F.col("words").alias("grams"))
     if vocabulary_error is None:
-        vocab = vocabulary(stacked, vocabulary_size, orders)
+        vocab = vocabulary(words, vocabulary_size, orders)
     else:
-        vocab = approx_vocabulary(stacked, vocabulary_size, vocabulary_error, orders).withColumnRenamed("estimated_count", "occurrences")
+        vocab = approx_vocabulary(words, vocabulary_size, vocabulary_error, orders).withColumnRenamed("estimated_count", "occurrences")
     # The vocabulary is bounded by orders x vocabulary_size terms, so it may live on the driver.
     terms = {n: [] for n in orders}
     for row in vocab.orderBy("n", F.col("occurrences").desc(), "term").collect():
@@ -74,17 +73,17 @@ def _transformed(df: DataFrame, stages: list) -> DataFrame:
 
 
 def _fit_regression(weighted: DataFrame, orders, reg_param: float, max_iter: int) -> list:
-    """Assembler and regression over the weighted terms of ``orders``."""
+    """Assembler and regression over the weighted terms of ``orders``.
+
+    The regression keeps its own copy of the rows, in blocks; a second one here would only take room from it.
+    """
     assembler = VectorAssembler(inputCols=[f"tfidf_{n}" for n in orders], outputCol="features")
-    features = _right_sized(assembler.transform(weighted).select("label", "features")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return [assembler, LogisticRegression(
-            featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_param,
-            elasticNetParam=ELASTIC_NET, tol=TOLERANCE, standardization=True, fitIntercept=True,
-            family="binomial",
-        ).fit(features)]
-    finally:
-        features.unpersist()
+    features = _right_sized(assembler.transform(weighted).select("label", "features"))
+    return [assembler, LogisticRegression(
+        featuresCol="features", labelCol="label", maxIter=max_iter, regParam=reg_param,
+        elasticNetParam=ELASTIC_NET, tol=TOLERANCE, standardization=True, fitIntercept=True,
+        family="binomial",
+    ).fit(features)]
 
 
 def fit_sentiment_model(
@@ -102,18 +101,18 @@ def fit_sentiment_model(
     share of all grams), whose shuffle does not grow with the number of distinct grams;
     use it when the train half is too large to count every distinct n-gram exactly.
     """
-    grams = _grams(train, orders).persist(StorageLevel.MEMORY_AND_DISK)
+    texts = _texts(train)
     try:
-        counters = _fit_counters(grams, orders, vocabulary_size, vocabulary_error)
-        counted = _transformed(grams, counters).select("label", *[f"tf_{n}" for n in orders]).persist(StorageLevel.MEMORY_AND_DISK)
+        counters = _fit_counters(texts, orders, vocabulary_size, vocabulary_error)
+        counted = _transformed(texts, text_stages(orders) + counters).select("label", *[f"tf_{n}" for n in orders]).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             idfs = _fit_idfs(counted, orders, min_doc_freq)
-            grams.unpersist()  # the counts are complete, and much smaller
+            texts.unpersist()  # the counts are complete
             regression = _fit_regression(_transformed(counted, idfs), orders, reg_param, max_iter)
         finally:
             counted.unpersist()
     finally:
-        grams.unpersist()
+        texts.unpersist()
     return PipelineModel(text_stages(orders) + counters + idfs + regression)
 
 
@@ -129,12 +128,13 @@ def compare_settings(fitting: DataFrame, validation: DataFrame, ngram_max: list[
     them, and a setting only takes the orders it uses. The AUC is None where ``validation`` lacks a class.
     """
     orders = tuple(range(1, max(ngram_max) + 1))
-    grams = _grams(fitting, orders).persist(StorageLevel.MEMORY_AND_DISK)
-    counters = _fit_counters(grams, orders, vocabulary_size, None)
-    counted = _transformed(grams, counters).select("label", *[f"tf_{n}" for n in orders]).persist(StorageLevel.MEMORY_AND_DISK)
+    texts = _texts(fitting)
+    counters = _fit_counters(texts, orders, vocabulary_size, None)
+    counted = _transformed(texts, text_stages(orders) + counters).select("label", *[f"tf_{n}" for n in orders]).persist(StorageLevel.MEMORY_AND_DISK)
     idfs = _fit_idfs(counted, orders, min_doc_freq)
-    grams.unpersist()
-    held = _transformed(_grams(validation, orders), counters + idfs).select("label", *[f"tfidf_{n}" for n in orders]).persist(StorageLevel.MEMORY_AND_DISK)
+    texts.unpersist()
+    labelled = validation.select("text", F.col("target").cast("double").alias("label"))
+    held = _transformed(labelled, text_stages(orders) + counters + idfs).select("label", *[f"tfidf_{n}" for n in orders]).persist(StorageLevel.MEMORY_AND_DISK)
     both = held.select("label").distinct().count() == 2
     found = []
     for longest in ngram_max:
@@ -175,26 +175,20 @@ def score(model: PipelineModel, df: DataFrame, *keep: str) -> DataFrame:
     The model's own stages clean and split the text. Its n-grams are then only looked up among the terms with a weight, which
     gives the regression's result without building every n-gram column and feature vector.
     """
-    weights, longest = term_weights(model), sum(isinstance(stage, CountVectorizerModel) for stage in model.stages)
-
-    def total(text: str | None) -> float:
-        """Sum of count x IDF x coefficient over the n-grams of ``text`` (words joined by one space), in the order of the features."""
-        words = [] if text is None else text.split(" ")
-        grams, counts = words, Counter()
-        for n in range(1, longest + 1):
-            if n > 1:
-                grams = [f"{gram} {word}" for gram, word in zip(grams, words[n - 1 :])]
-            counts.update([weights[gram] for gram in grams if gram in weights])
-        return sum((count * idf * weight for (_, idf, weight), count in sorted(counts.items())), 0.0)
-
-    @F.pandas_udf("double")
-    def margin(texts: pd.Series) -> pd.Series:
-        return pd.Series([total(text) for text in texts], dtype="float64")
+    weights = term_weights(model)
+    tree = TermTree({term: number for number, term in enumerate(weights)})
+    idfs, coefficients = np.array([(idf, weight) for _, idf, weight in weights.values()]).reshape(-1, 2).T
+
+    @F.arrow_udf("double")
+    def margin(words: pa.Array) -> pa.Array:
+        """Sum of count x IDF x coefficient over the n-grams of each text, in the order of the features."""
+        texts, terms = tree.found(WordBatch(words))
+        found, counts = np.unique(texts * len(idfs) + terms, return_counts=True)
+        texts, terms = np.divmod(found, max(len(idfs), 1))
+        return pa.array(np.bincount(texts, counts * idfs[terms] * coefficients[terms], len(words)))
 
     words = _transformed(df, model.stages[:2])
-    # A text of separators alone has no words, an empty text one empty word.
-    joined = F.when(F.size("words") > 0, F.array_join("words", " "))
-    scored = words.select(*keep, (margin(joined) + F.lit(float(model.stages[-1].intercept))).alias("margin"))
+    scored = words.select(*keep, (margin("words") + F.lit(float(model.stages[-1].intercept))).alias("margin"))
     return scored.select(*keep, (1 - 1 / (1 + F.exp("margin"))).alias("probability_positive"))
 
 
