@@ -266,19 +266,26 @@ def location_rank_history(businesses: DataFrame, scores: DataFrame, months: list
     """The business_rank table at the end of each of ``months``, from the reviews dated until then.
 
     ``scores`` has business_id, month and probability_positive. Reviews are summed per business and month, then per
-    location and month, and added up over time; no month reads the reviews again.
+    location and month, and added up over time; no month reads the reviews again. A location's months are in one row until
+    all is joined to it, so that its many copies are only moved to be scaled and ranked.
     """
     keys = ["postal_code", "category"]
     per_business = scores.groupBy("business_id", "month").agg(F.count(F.lit(1)).alias("n"), F.sum("probability_positive").alias("p"))
     added = located_categories(businesses).join(per_business, "business_id").groupBy(*keys, "month").agg(F.sum("n").alias("n"), F.sum("p").alias("p"))
-    every = _unscaled(businesses, affordability, highest_pop).withColumn("month", F.explode(F.array(*map(F.lit, months)).cast("array<date>")))
-    so_far = Window.partitionBy(*keys).orderBy("month")
-    raw = every.join(added, [*keys, "month"], "left").withColumns({
-        "review_count": F.coalesce(F.sum("n").over(so_far), F.lit(0)).cast("bigint"),
-        "sum_probability": F.sum("p").over(so_far),
-        "month_category": F.struct("month", "category"),
-    })
-    return _ranked(raw.drop("n", "p"), "month_category", weights, "month")
+    reviewed = added.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("month", "n", "p"))).alias("reviewed"))
+
+    def at_end_of(month):
+        until = F.filter(F.coalesce("reviewed", F.array()), lambda r: r["month"] <= month)
+        return F.struct(
+            month.alias("month"),
+            F.aggregate(until, F.lit(0).cast("bigint"), lambda total, r: total + r["n"]).alias("review_count"),
+            F.aggregate(until, F.lit(0.0), lambda total, r: total + r["p"]).alias("sum_probability"),
+        )
+
+    every = _unscaled(businesses, affordability, highest_pop).join(reviewed, keys, "left")
+    ends = F.transform(F.array(*map(F.lit, months)).cast("array<date>"), at_end_of)
+    raw = every.select(*[c for c in every.columns if c != "reviewed"], F.inline(ends))
+    return _ranked(raw.withColumn("month_category", F.struct("month", "category")), "month_category", weights, "month")
 
 
 def location_review_trend(businesses: DataFrame, reviews: DataFrame) -> DataFrame:

@@ -1,8 +1,10 @@
+import datetime as dt
 from collections import Counter, defaultdict
 
 import pytest
 
 from sitescope.functions.text import STOP_WORDS
+from sitescope.operators import locations as loc
 from sitescope.plans import locations as q
 from sitescope.plans import sentiment as sq
 from sitescope.sources.tables import read_table
@@ -180,3 +182,13 @@ def test_review_months_are_utc_months_in_any_session_time_zone(spark, sf0001):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert shifted == before
+
+
+def test_rank_history_copies_locations_for_each_month_only_to_rank_them(spark, sf0001, monkeypatch):
+    plans = []
+    monkeypatch.setattr(loc, "_ranked", lambda raw, *rest: plans.append(raw._jdf.queryExecution().optimizedPlan().toString()) or raw)
+    scores = spark.createDataFrame([("b", dt.date(2024, 1, 1), 0.5)], "business_id string, month date, probability_positive double")
+    income = spark.createDataFrame([], "zipcode string, mean_income double")
+    places = spark.createDataFrame([], "zipcode string, highest_pop string")
+    loc.location_rank_history(read_table(spark, sf0001, "businesses"), scores, [dt.date(2024, 1, 1), dt.date(2024, 2, 1)], income, places)
+    assert "Join" not in plans[0][: plans[0].index("Generate")] and "Window" not in plans[0]
