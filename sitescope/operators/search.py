@@ -6,7 +6,7 @@ category text contains the term as a case-insensitive LIKE pattern (see
 carries one probe key (up to three lower-cased characters every match must contain)
 and each distinct category text carries all its substrings of one to three characters,
 so the join only pairs a term with texts that can match; the pattern then filters those
-candidates. Only a term without any literal character (empty, or wildcards only)
+candidates. Substrings that no term asks for are dropped before they are moved. Only a term without any literal character (empty, or wildcards only)
 meets every text of its zip code, in many tasks, and it matches nearly all of them.
 Searches are reduced to distinct (zip code, term) pairs before matching, so a
 popular search is matched once however many requests repeat it.
@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from sitescope.functions.dates import utc_month_start
 
 from sitescope.functions.patterns import category_matches, probe_keys, text_keys
+from sitescope.session import cut_lineage
 
 MAP_FIELDS = ["name", "stars", "latitude", "longitude"]
 
@@ -56,7 +57,9 @@ def pattern_join(terms: DataFrame, term_col: str, rows: DataFrame, text_col: str
     t = t.withColumn("__probe", F.explode(probe_keys(F.col(term_col))))
     text_columns = [*[right for _, right in keys], text_col]
     texts = rows.where(F.col(text_col).isNotNull()).select(*text_columns).distinct()
-    index = texts.withColumn("__probe", F.explode(text_keys(F.col(text_col))))
+    # A text has about a hundred substrings, and terms ask for few: at most one for each three characters in use.
+    asked = F.broadcast(t.select("__probe").distinct())
+    index = texts.withColumn("__probe", F.explode(text_keys(F.col(text_col)))).join(asked, "__probe", "left_semi")
     cond = t["__probe"] == index["__probe"]
     for left, right in keys:
         cond = cond & (t[left] == index[right])
@@ -97,9 +100,30 @@ def table_matches(pairs: DataFrame, business_rank: DataFrame) -> DataFrame:
     )
 
 
-def _answered(requests: DataFrame, matches: DataFrame, how: str = "inner") -> DataFrame:
-    """Requests joined with what their search matches, a popular search's requests in several tasks."""
-    return spread_join(requests.select("request_id", "zipcode", "category"), matches, ["zipcode", "category"], how)
+#: Result rows, or entries of result arrays, that one task joins.
+RESULTS_PER_TASK = 2_000_000
+
+
+def _answered(requests: DataFrame, matches: DataFrame, how: str = "inner", results: str = "1") -> DataFrame:
+    """Requests joined with what their search matches, in as many tasks as the results ask for.
+
+    Both tables are small beside their results, as each of a popular search's requests repeats all that it matches. So a search's
+    requests are spread by the number of ``results`` that its matches give to each of them.
+    """
+    keys = ["zipcode", "category"]
+    asked = requests.select("request_id", *keys)
+    matches = cut_lineage(matches)  # matched once, for the numbers and the results
+    each = matches.groupBy(*keys).agg(F.sum(F.expr(results)).alias("__each"))
+    sizes = asked.groupBy(*keys).count().join(each, keys).withColumn("__results", F.col("count") * F.col("__each"))
+    tasks = F.least("count", F.ceil(F.col("__results") / RESULTS_PER_TASK))
+    crowded = F.broadcast(sizes.where(F.col("__results") > RESULTS_PER_TASK).select(*keys, tasks.alias("__tasks")))
+    parts = max(requests.sparkSession.sparkContext.defaultParallelism, 2 * (sizes.agg(F.sum("__results")).first()[0] or 0) // RESULTS_PER_TASK)
+
+    tasks = F.coalesce("__tasks", F.lit(1).cast("long"))
+    dealt = asked.join(crowded, keys, "left").withColumn("__task", F.pmod(F.xxhash64("request_id"), tasks)).drop("__tasks")
+    copies = matches.join(crowded, keys, "left").withColumn("__task", F.explode(F.sequence(F.lit(0).cast("long"), tasks - 1))).drop("__tasks")
+    keys = [*keys, "__task"]
+    return dealt.repartition(parts, *keys).join(copies.repartition(parts, *keys), keys, how).drop("__task")
 
 
 def find_businesses(requests: DataFrame, business_attr: DataFrame) -> DataFrame:
@@ -135,10 +159,11 @@ def result_bounds(requests: DataFrame, business_attr: DataFrame) -> DataFrame:
     )
 
 
-def search_responses(requests: DataFrame, business_attr: DataFrame, business_rank: DataFrame) -> DataFrame:
+def search_responses(requests: DataFrame, business_attr: DataFrame, business_rank: DataFrame, bulk: bool = True) -> DataFrame:
     """Per request: map and table results nested in one row; no match gives two empty arrays.
 
-    Arrays are built once per distinct (zipcode, category) pair and joined to the requests.
+    Arrays are built once per distinct (zipcode, category) pair and joined to the requests. A few requests, not in ``bulk``, are
+    answered by one plan, without counting results first.
     """
     pairs = search_pairs(requests)
     maps = map_matches(pairs, business_attr).groupBy("zipcode", "category").agg(
@@ -162,13 +187,13 @@ def search_responses(requests: DataFrame, business_attr: DataFrame, business_ran
         "affordability:double,accessibility:double,highest_pop:string>>"
     )
     keys = ["zipcode", "category"]
-    return (
-        _answered(requests, tables.join(maps, keys, "full_outer"), "left")
-        .select(
-            "request_id",
-            F.coalesce("table_results", empty_table).alias("table_results"),
-            F.coalesce("map_results", empty_map).alias("map_results"),
-        )
+    found = tables.join(maps, keys, "full_outer")
+    entries = "ifnull(array_size(table_results), 0) + ifnull(array_size(map_results), 0)"
+    answered = _answered(requests, found, "left", entries) if bulk else requests.join(found, keys, "left")
+    return answered.select(
+        "request_id",
+        F.coalesce("table_results", empty_table).alias("table_results"),
+        F.coalesce("map_results", empty_map).alias("map_results"),
     )
 
 

@@ -83,7 +83,7 @@ def location_lookup(spark: SparkSession, data_dir: str, zipcode: str | None, cat
     rank = spark.read.parquet(business_rank_table) if business_rank_table else business_rank(spark, data_dir)
     here = F.col("postal_code") == F.lit(zipcode)
     request = spark.createDataFrame([(0, zipcode, category)], "request_id bigint, zipcode string, category string")
-    return srch.search_responses(request, attr.where(here), rank.where(here)).drop("request_id")
+    return srch.search_responses(request, attr.where(here), rank.where(here), bulk=False).drop("request_id")
 
 
 def busiest_request(spark: SparkSession, data_dir: str) -> tuple[str | None, str | None]:

@@ -99,3 +99,21 @@ def test_popular_searches_and_texts_are_spread_over_tasks(spark, monkeypatch):
     want = sorted(many.join(few, ["key"]).collect())
     monkeypatch.setattr(search, "ROWS_PER_TASK", 10)
     assert sorted(search.spread_join(many, few, ["key"]).select("key", "id", "value").collect()) == want
+
+
+def test_a_popular_search_is_answered_in_many_tasks(spark, monkeypatch):
+    from pyspark.sql import functions as F
+
+    monkeypatch.setattr(srch, "RESULTS_PER_TASK", 50)
+    # Made up: 100 requests for one search, which matches 20 businesses, and one for another.
+    requests = spark.range(100).selectExpr("id request_id", "'12345' zipcode", "'bar' category").union(spark.sql("SELECT 100L, '54321', 'spa'"))
+    attr = spark.range(21).selectExpr(
+        "concat('b', id) business_id", "'' name", "1D stars", "0D latitude", "0D longitude",
+        "if(id < 20, '12345', '54321') postal_code", "if(id < 20, 'Bars', 'Spas') categories")
+    found = srch.find_businesses(requests, attr)
+    assert found.distinct().count() == found.count() == 2001
+    assert found.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] <= 500
+    nested = srch.search_responses(requests, attr, spark.sql(
+        "SELECT '' postal_code, '' categories, '' city, '' state, 0D sentiment, 0D affordability, 0D accessibility, '' highest_pop"))
+    assert sorted(r[0] for r in nested.selectExpr("size(map_results)").collect()) == [1] + [20] * 100
+    assert nested.groupBy(F.spark_partition_id()).agg(F.sum(F.size("map_results")).alias("n")).agg(F.max("n")).first()[0] <= 500
