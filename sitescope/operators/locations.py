@@ -51,13 +51,14 @@ def location_accessibility(businesses: DataFrame) -> DataFrame:
 def scale_within(df: DataFrame, group: str, columns: list[str], invert: set[str] = frozenset()) -> DataFrame:
     """Scale each column to (x - min) / (max - min) within ``group``; 0.5 when max = min; NULL stays.
 
-    Columns in ``invert`` become 1 - x', so that higher always means better.
+    Columns in ``invert`` become 1 - x', so that higher always means better. Groups are as few as categories, or categories
+    and months, so their bounds go to the rows, which stay where they are.
     """
     stats = df.groupBy(group).agg(
         *[F.min(c).alias(f"__min_{c}") for c in columns],
         *[F.max(c).alias(f"__max_{c}") for c in columns],
     )
-    out = df.join(stats, group, "left")
+    out = df.join(F.broadcast(stats), group, "left")
     for c in columns:
         lo, hi = F.col(f"__min_{c}"), F.col(f"__max_{c}")
         scaled = F.when(F.col(c).isNull(), F.lit(None).cast("double")).when(hi == lo, F.lit(0.5)).otherwise(
@@ -155,7 +156,8 @@ def rank_all(df: DataFrame, group: str, order: list, partitions: int | None = No
     takes its position within its partition; a small table of per-(partition, group)
     counts, at most partitions + groups rows, gives the number of the group's rows in
     earlier partitions. No task ever holds a whole group. The numbered rows are
-    checkpointed so the positions are fixed before the counts are taken from them.
+    checkpointed so the positions are fixed before the counts are taken from them, and
+    only the counts are moved to add them.
     """
     keys = [F.col(group).asc(), *order]
     ranged = df.repartitionByRange(partitions, *keys) if partitions else df.repartitionByRange(*keys)
@@ -167,7 +169,7 @@ def rank_all(df: DataFrame, group: str, order: list, partitions: int | None = No
     before = Window.partitionBy(group).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     runs = runs.withColumn("__offset", F.coalesce(F.sum("__n").over(before), F.lit(0)))
     return (
-        numbered.join(runs, ["__part", group])
+        numbered.join(F.broadcast(runs), ["__part", group])
         .withColumn("rank", (F.col("__row") - F.col("__first") + F.col("__offset") + 1).cast("int"))
         .drop("__pos", "__part", "__row", "__first", "__n", "__offset")
     )
@@ -242,8 +244,7 @@ def _ranked(raw: DataFrame, group: str, weights: dict[str, float] | None, *keep:
     """Scale, score and rank locations within ``group``; ``keep`` names columns to put in front."""
     mean = F.when(F.col("review_count") > 0, F.col("sum_probability") / F.col("review_count")).cast("double")
     scaled = scale_within(raw.withColumn("sentiment", mean), group, DIMENSIONS, invert=LOWER_IS_BETTER)
-    ranked = rank_within(composite_score(scaled, weights or RANK_WEIGHTS), group)
-    return ranked.select(
+    columns = [
         *keep,
         "postal_code",
         F.col("category").alias("categories"),
@@ -257,8 +258,9 @@ def _ranked(raw: DataFrame, group: str, weights: dict[str, float] | None, *keep:
         "availability",
         "highest_pop",
         "score",
-        F.col("rank").cast("int").alias("rank"),
-    )
+    ]
+    scored = composite_score(scaled, weights or RANK_WEIGHTS).select(*columns, F.col(group).alias("__group"))
+    return rank_within(scored, "__group").drop("__group")
 
 
 def location_rank_history(businesses: DataFrame, scores: DataFrame, months: list, affordability: DataFrame,

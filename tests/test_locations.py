@@ -192,3 +192,14 @@ def test_rank_history_copies_locations_for_each_month_only_to_rank_them(spark, s
     places = spark.createDataFrame([], "zipcode string, highest_pop string")
     loc.location_rank_history(read_table(spark, sf0001, "businesses"), scores, [dt.date(2024, 1, 1), dt.date(2024, 2, 1)], income, places)
     assert "Join" not in plans[0][: plans[0].index("Generate")] and "Window" not in plans[0]
+
+
+def test_ranking_moves_rows_only_to_sort_them(spark):
+    df = spark.range(20).selectExpr("string(id % 2) category", "string(id) postal_code", "id / 20 score", "double(id) distance")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as if the tables were large
+    try:
+        plans = [f._jdf.queryExecution().executedPlan().toString() for f in (loc.rank_all(df, "category", loc.rank_order()), loc.scale_within(df, "category", ["distance"]))]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert all("SortMergeJoin" not in plan and "BroadcastHashJoin" in plan for plan in plans)
