@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cached_property
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -28,9 +30,14 @@ class WordBatch:
         """Places where ``n`` words of one text begin."""
         return np.flatnonzero(self.texts[: max(len(self.texts) - n + 1, 0)] == self.texts[n - 1 :])
 
+    @cached_property
+    def hashes(self) -> np.ndarray:
+        """A hash of each word, the same one in every batch."""
+        return hash_array(self.names.to_numpy(zero_copy_only=False), categorize=False)[self.codes]
+
     def buckets(self, n: int, starts: np.ndarray, number: int) -> np.ndarray:
         """One of ``number`` buckets for each n-gram at ``starts``, the same one in every batch."""
-        hashes = hash_array(self.names.to_numpy(zero_copy_only=False), categorize=False)[self.codes]
+        hashes = self.hashes
         mixed = hashes[starts]
         for k in range(1, n):
             mixed = mixed * SPREAD + hashes[starts + k]

@@ -20,8 +20,10 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import IDF, CountVectorizerModel, IDFModel, NGram, SQLTransformer, Tokenizer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from sitescope.functions.grams import TermTree, WordBatch
 from sitescope.functions.text import CLEAN_SQL
@@ -66,6 +68,31 @@ def _fit_counters(texts: DataFrame, orders, vocabulary_size: int, vocabulary_err
     return [CountVectorizerModel.from_vocabulary(terms[n], inputCol=f"grams_{n}", outputCol=f"tf_{n}") for n in orders]
 
 
+def _counted(texts: DataFrame, counters: list[CountVectorizerModel]) -> DataFrame:
+    """``label`` and what the ``counters`` give for each text, without building its n-grams: they are looked up among the terms."""
+    names, sizes = [c.getOutputCol() for c in counters], [len(c.vocabulary) for c in counters]
+    tree = TermTree({term: number for number, term in enumerate(term for c in counters for term in c.vocabulary)})
+    first, total = np.cumsum([0, *sizes]), max(sum(sizes), 1)
+
+    @F.arrow_udf(StructType([StructField(name, VectorUDT()) for name in names]))
+    def counts(words: pa.Array) -> pa.Array:
+        texts, terms = tree.found(WordBatch(words))
+        found, times = np.unique(texts * total + terms, return_counts=True)
+        texts, terms = np.divmod(found, total)
+        vectors = []
+        for k, size in enumerate(sizes):
+            here = (terms >= first[k]) & (terms < first[k + 1])
+            ends = pa.array(np.cumsum([0, *np.bincount(texts[here], minlength=len(words))]), pa.int32())
+            vectors.append(pa.StructArray.from_arrays([
+                pa.array(np.zeros(len(words), "int8")), pa.array(np.full(len(words), size, "int32")),  # type 0: a sparse vector
+                pa.ListArray.from_arrays(ends, pa.array(terms[here] - first[k], pa.int32())),
+                pa.ListArray.from_arrays(ends, pa.array(times[here], pa.float64())),
+            ], ["type", "size", "indices", "values"]))
+        return pa.StructArray.from_arrays(vectors, names)
+
+    return _transformed(texts, text_stages(())).select("label", counts("words").alias("counts")).select("label", "counts.*")
+
+
 def _transformed(df: DataFrame, stages: list) -> DataFrame:
     for stage in stages:
         df = stage.transform(df)
@@ -104,7 +131,7 @@ def fit_sentiment_model(
     texts = _texts(train)
     try:
         counters = _fit_counters(texts, orders, vocabulary_size, vocabulary_error)
-        counted = _transformed(texts, text_stages(orders) + counters).select("label", *[f"tf_{n}" for n in orders]).persist(StorageLevel.MEMORY_AND_DISK)
+        counted = _counted(texts, counters).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             idfs = _fit_idfs(counted, orders, min_doc_freq)
             texts.unpersist()  # the counts are complete
@@ -130,7 +157,7 @@ def compare_settings(fitting: DataFrame, validation: DataFrame, ngram_max: list[
     orders = tuple(range(1, max(ngram_max) + 1))
     texts = _texts(fitting)
     counters = _fit_counters(texts, orders, vocabulary_size, None)
-    counted = _transformed(texts, text_stages(orders) + counters).select("label", *[f"tf_{n}" for n in orders]).persist(StorageLevel.MEMORY_AND_DISK)
+    counted = _counted(texts, counters).persist(StorageLevel.MEMORY_AND_DISK)
     idfs = _fit_idfs(counted, orders, min_doc_freq)
     texts.unpersist()
     labelled = validation.select("text", F.col("target").cast("double").alias("label"))

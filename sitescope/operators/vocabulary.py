@@ -54,11 +54,20 @@ def top_terms(occurrences: DataFrame, size: int = VOCABULARY_SIZE, orders=NGRAM_
     return top
 
 
+#: Buckets whose numbers are moved and added up together.
+BUCKETS_PER_ROW = 1 << 13
+
+
 def _bucket_totals(stacked: DataFrame, orders, buckets: int) -> dict[int, np.ndarray]:
     """Occurrences of the n-grams of each order in each of ``buckets`` buckets.
 
-    The table has at most orders x buckets numbers, in every task and on the driver, however many reviews there are.
+    The table has at most orders x buckets numbers, in every task and on the driver, however many reviews there are. Tasks pass it
+    on in rows of many numbers, each of as few bytes as the largest one needs.
     """
+    schema = "n int, start int, width int, totals binary"
+
+    def rows(found):
+        return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*found), (pa.int32(), pa.int32(), pa.int32(), pa.binary()))], ["n", "start", "width", "totals"])
 
     def count(batches):
         totals = {n: np.zeros(buckets, "int64") for n in orders}
@@ -67,13 +76,23 @@ def _bucket_totals(stacked: DataFrame, orders, buckets: int) -> dict[int, np.nda
             for n in orders:
                 totals[n] += np.bincount(words.buckets(n, words.starts(n), buckets), minlength=buckets)
         for n in orders:
-            filled = np.flatnonzero(totals[n])
-            yield pa.RecordBatch.from_arrays([np.full(len(filled), n, "int32"), filled.astype("int32"), totals[n][filled]], ["n", "bucket", "occurrences"])
-
-    counted = stacked.where("n = 1").select("grams").mapInArrow(count, "n int, bucket int, occurrences bigint")
-    rows = counted.groupBy("n", "bucket").agg(F.sum("occurrences").alias("occurrences")).toArrow()
-    found = [rows[name].to_numpy() for name in ("n", "bucket", "occurrences")]
-    return {n: np.bincount(found[1][found[0] == n], found[2][found[0] == n], buckets) for n in orders}
+            for start in range(0, buckets, BUCKETS_PER_ROW):
+                part = totals[n][start : start + BUCKETS_PER_ROW]
+                if part.any():
+                    part = part.astype(np.min_scalar_type(part.max()))
+                    yield rows([(n, start, part.itemsize, part.tobytes())])
+
+    def add(table: pa.Table) -> pa.Table:
+        parts = table.to_pylist()
+        total = sum(np.frombuffer(r["totals"], f"u{r['width']}").astype("int64") for r in parts)
+        return pa.Table.from_batches([rows([(parts[0]["n"], parts[0]["start"], 8, total.tobytes())])])
+
+    counted = stacked.where("n = 1").select("grams").mapInArrow(count, schema)
+    totals = {n: np.zeros(buckets, "int64") for n in orders}
+    for r in counted.groupBy("n", "start").applyInArrow(add, schema).toArrow().to_pylist():
+        part = np.frombuffer(r["totals"], "int64")
+        totals[r["n"]][r["start"] : r["start"] + len(part)] = part
+    return totals
 
 
 def _occurrences_within(stacked: DataFrame, wanted: dict[int, np.ndarray]) -> DataFrame:

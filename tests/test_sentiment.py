@@ -107,3 +107,13 @@ def test_refit_gives_same_sparse_weights(spark, data):
     model = q.trained_model(spark, data)
     features = sum(len(cv.vocabulary) for cv in model.stages if hasattr(cv, "vocabulary"))
     assert len(first) - 1 < features
+
+
+def test_training_counts_terms_as_the_model_does(spark, monkeypatch):
+    # Made-up texts with repeated, empty and unknown words.
+    texts = spark.createDataFrame([("1", "good good food", 1.0), ("2", "bad  food, good food", 0.0), ("3", None, 0.0), ("4", "other", 1.0)], "review_id string, text string, label double")
+    terms = {1: ["food", "good", ""], 2: ["good food", " food"], 3: ["good good food", "bad  food"]}
+    counters = [sm.CountVectorizerModel.from_vocabulary(terms[n], inputCol=f"grams_{n}", outputCol=f"tf_{n}") for n in terms]
+    want = sm._transformed(texts, sm.text_stages() + counters).select("label", "tf_1", "tf_2", "tf_3").collect()
+    monkeypatch.setattr(sm, "NGram", None)  # no n-gram column is built
+    assert sm._counted(texts, counters).collect() == want
